@@ -5,6 +5,11 @@ helper here keeps the work spread out instead: a range-partitioned sort, a per-p
 index, and per-partition counts (one small row per partition and group) that turn local
 indexes into global positions. A hot key is spread over several range partitions, so one
 group holding a third of the rows still splits across tasks.
+
+The sorted, indexed rows are checkpointed (written once to the session's checkpoint folder)
+before the counts are taken: partition ids and local indexes must be the same in the rows and
+in the counts, and a second evaluation of the sort may be laid out differently (adaptive
+execution coalesces partitions per query stage; a lost executor recomputes its partitions).
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import checkpoint_root
+
 _PID = "_ord_pid"
 _IDX = "_ord_idx"
 
@@ -28,10 +35,12 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
     keys = [F.col(g) for g in group] + list(order)
     # monotonically_increasing_id packs the partition index into the upper 31 bits and the
     # row's index within the partition into the lower 33 bits.
+    checkpoint_root(df.sparkSession)
     ranked = (
         df.orderBy(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+        .checkpoint(eager=True)
     )
     stats = ranked.groupBy(_PID, *group).agg(
         F.count(F.lit(1)).alias("_ord_n"), F.min(_IDX).alias("_ord_first")

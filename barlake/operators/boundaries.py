@@ -30,3 +30,18 @@ def trade_date_boundaries(events: DataFrame, ts_col: str = "ts") -> DataFrame:
         (F.month(eastern) != F.month(utc)).alias("month_differs"),
         (F.year(eastern) != F.year(utc)).alias("year_differs"),
     )
+
+
+# Reference DuckDB statement of ``trade_date_boundaries`` over the events table.
+TRADE_DATE_BOUNDARIES_SQL = """
+WITH t AS (SELECT DISTINCT ts FROM events WHERE ts IS NOT NULL),
+d AS (
+    SELECT ts, epoch_us(ts) // 1000 AS t_ms, CAST(ts AS DATE) AS utc_date,
+           CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS eastern_date
+    FROM t
+)
+SELECT ts, t_ms, utc_date, eastern_date, eastern_date <> utc_date AS differs,
+       month(eastern_date) <> month(utc_date) AS month_differs,
+       year(eastern_date) <> year(utc_date) AS year_differs
+FROM d
+"""

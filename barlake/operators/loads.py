@@ -226,3 +226,115 @@ def load_plan(candidates: DataFrame, footers: DataFrame, staged: DataFrame) -> t
 def table_conform(staged: DataFrame) -> DataFrame:
     """Every staged row converted to table types, or its reject reason."""
     return conform(staged, keep=["object_key", "file_row"])
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+UNLOADED_FILES_SQL = """
+SELECT object_key, size_bytes, last_modified FROM stage_objects s
+WHERE object_key LIKE '%.parquet'
+  AND NOT EXISTS (SELECT 1 FROM load_results r
+                  WHERE r.object_key = s.object_key AND r.target_table = 'DAILY_BARS'
+                    AND r.status IN ('LOADED', 'PARTIALLY_LOADED'))
+"""
+
+LOAD_TOTALS_SQL = """
+WITH per AS (
+    SELECT load_id, count(*) AS files, count_if(status = 'LOAD_FAILED') AS files_failed,
+           sum(rows_loaded) AS rows_loaded
+    FROM load_results GROUP BY load_id
+),
+j AS (
+    SELECT r.load_id, coalesce(p.files, 0) AS files, coalesce(p.files_failed, 0) AS files_failed,
+           coalesce(p.rows_loaded, 0) AS rows_loaded,
+           (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6 AS seconds,
+           r.rows_after - r.rows_before AS rows_delta
+    FROM load_runs r LEFT JOIN per p ON p.load_id = r.load_id
+)
+SELECT load_id, CAST(files AS BIGINT) AS files, CAST(files_failed AS BIGINT) AS files_failed,
+       CAST(rows_loaded AS BIGINT) AS rows_loaded, seconds,
+       CASE WHEN seconds > 0 THEN rows_loaded / seconds END AS rows_per_second, rows_delta
+FROM j
+"""
+
+LOAD_REPORT_SQL = """
+SELECT r.object_key, r.target_table, count(*) AS loads,
+       count_if(r.status IN ('LOADED', 'PARTIALLY_LOADED')) AS times_loaded,
+       CAST(sum(r.rows_loaded) AS BIGINT) AS rows_loaded_total,
+       CAST(sum(r.errors_seen) AS BIGINT) AS errors_total,
+       arg_max(r.status, (u.started_at, r.load_id)) AS last_status
+FROM load_results r LEFT JOIN load_runs u ON u.load_id = r.load_id
+GROUP BY r.object_key, r.target_table
+"""
+
+LOAD_COMPARE_SQL = """
+WITH l AS (
+    SELECT load_id, load_mode, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds
+    FROM load_runs
+    WHERE target_table = 'DAILY_BARS_LOADTEST' AND finished_at IS NOT NULL
+      AND load_id NOT IN (SELECT load_id FROM load_results WHERE status = 'LOAD_FAILED')
+),
+f AS (SELECT *, min(seconds) OVER () AS fastest_seconds FROM l)
+SELECT load_id, load_mode, seconds, fastest_seconds, seconds - fastest_seconds AS gap_seconds,
+       CASE WHEN fastest_seconds <> 0
+            THEN greatest((seconds - fastest_seconds) / fastest_seconds * 100, 0) END AS pct_slower,
+       CAST(rank() OVER (ORDER BY seconds) AS INTEGER) AS rank
+FROM f
+"""
+
+LOAD_FAILURES_SQL = """
+WITH r AS (
+    SELECT x.*, u.started_at FROM load_results x LEFT JOIN load_runs u ON u.load_id = x.load_id
+    WHERE x.target_table = 'DAILY_BARS'
+),
+f AS (
+    SELECT object_key, count(*) AS failures,
+           arg_max(first_error, (started_at, load_id)) AS last_error,
+           arg_max(started_at, (started_at, load_id)) AS last_failed_at,
+           max((started_at, load_id)) AS fail_at
+    FROM r WHERE status = 'LOAD_FAILED' GROUP BY object_key
+),
+ok AS (
+    SELECT object_key, max((started_at, load_id)) AS load_at FROM r
+    WHERE status IN ('LOADED', 'PARTIALLY_LOADED') GROUP BY object_key
+)
+SELECT f.object_key, f.failures, f.last_error, f.last_failed_at
+FROM f LEFT JOIN ok ON ok.object_key = f.object_key
+WHERE ok.load_at IS NULL OR ok.load_at < f.fail_at
+"""
+
+PURGE_MANIFEST_SQL = """
+SELECT object_key, CAST((row_number() OVER (ORDER BY object_key) - 1) // 1000 AS BIGINT) AS batch
+FROM stage_objects
+"""
+
+TABLE_CONFORM_SQL = """
+WITH c AS (
+    SELECT *,
+        CASE WHEN TICKER IS NULL OR OHLC_DATE IS NULL OR OPEN_PRICE IS NULL OR HIGH_PRICE IS NULL
+                  OR LOW_PRICE IS NULL OR CLOSE_PRICE IS NULL OR TRADING_VOLUME IS NULL
+                  OR OHLC_TIMESTAMP IS NULL THEN 'NULL_VALUE'
+             WHEN length(TICKER) > 10 THEN 'TICKER_TOO_LONG'
+             WHEN NOT (abs(round(CAST(CAST(OPEN_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(HIGH_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(LOW_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(CLOSE_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8)
+                  OR abs(TRADING_VOLUME) >= 9.2e18 THEN 'OUT_OF_RANGE'
+        END AS reject_reason
+    FROM staged_bars
+)
+SELECT object_key, file_row, reject_reason IS NULL AS accepted, reject_reason, TICKER, OHLC_DATE,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(OPEN_PRICE AS VARCHAR)
+           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS OPEN_PRICE,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(HIGH_PRICE AS VARCHAR)
+           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS HIGH_PRICE,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(LOW_PRICE AS VARCHAR)
+           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS LOW_PRICE,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(CLOSE_PRICE AS VARCHAR)
+           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS CLOSE_PRICE,
+       CASE WHEN reject_reason IS NULL THEN CAST(round(TRADING_VOLUME) AS BIGINT) END
+           AS TRADING_VOLUME,
+       OHLC_TIMESTAMP
+FROM c
+"""

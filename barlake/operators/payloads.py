@@ -158,3 +158,140 @@ def default_run_id(responses: DataFrame) -> int:
     """The earliest run in the landed responses."""
     row = responses.agg(F.min("run_id")).first()
     return row[0]
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+LABELLED_REQUESTS_CTE = """
+req AS (
+    SELECT * FROM api_responses
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at) = 1
+),
+chk AS (
+    SELECT *, CASE WHEN body IS NULL THEN false
+                   WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                   ELSE false END AS valid
+    FROM req
+),
+par AS (
+    SELECT *, CASE WHEN valid THEN body END AS jb FROM chk
+),
+els AS (
+    SELECT *, from_json(json_extract(jb, '$.results'), '["JSON"]') AS el,
+           json_extract_string(jb, '$.status') AS st
+    FROM par
+),
+lab AS (
+    SELECT *,
+        CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 OR NOT valid
+                  THEN 'ERROR'
+             WHEN coalesce(len(list_filter(el, lambda e: NOT list_has_all(json_keys(e),
+                      ['t', 'o', 'h', 'l', 'c', 'v']))), 0) > 0 THEN 'ERROR'
+             WHEN st IS DISTINCT FROM 'OK' OR coalesce(len(el), 0) = 0 THEN 'NO_DATA'
+             ELSE 'OK' END AS label
+    FROM els
+)"""
+
+NORMALIZED_BARS_CTE = LABELLED_REQUESTS_CTE + """,
+flat AS (
+    SELECT request_id, run_id, ticker, requested_at,
+           unnest(el) AS e, unnest(generate_series(0, len(el) - 1)) AS pos
+    FROM lab WHERE label = 'OK'
+),
+bars AS (
+    SELECT request_id, CAST(pos AS INTEGER) AS pos, run_id, requested_at,
+           ticker AS TICKER,
+           CAST(CAST(timezone('America/New_York',
+                to_timestamp(CAST(json_extract(e, '$.t') AS BIGINT) / 1000.0)) AS DATE)
+                AS TIMESTAMP) AS OHLC_DATE,
+           CAST(json_extract(e, '$.o') AS DOUBLE) AS OPEN_PRICE,
+           CAST(json_extract(e, '$.h') AS DOUBLE) AS HIGH_PRICE,
+           CAST(json_extract(e, '$.l') AS DOUBLE) AS LOW_PRICE,
+           CAST(json_extract(e, '$.c') AS DOUBLE) AS CLOSE_PRICE,
+           CAST(json_extract(e, '$.v') AS DOUBLE) AS TRADING_VOLUME,
+           epoch_ms(CAST(json_extract(e, '$.t') AS BIGINT)) AS OHLC_TIMESTAMP
+    FROM flat
+)"""
+
+PAYLOAD_GATE_SQL = "WITH " + LABELLED_REQUESTS_CTE + """
+SELECT request_id, run_id, ticker, label,
+       CAST(CASE WHEN valid THEN coalesce(len(el), 0) END AS INTEGER) AS n_results
+FROM lab
+"""
+
+PAYLOAD_PARSE_SQL = "WITH " + LABELLED_REQUESTS_CTE + """,
+flat AS (
+    SELECT request_id, ticker, st AS status, unnest(el) AS e,
+           unnest(generate_series(0, len(el) - 1)) AS pos
+    FROM lab WHERE valid
+)
+SELECT request_id, ticker, status, CAST(pos AS INTEGER) AS pos,
+       CAST(json_extract(e, '$.t') AS BIGINT) AS t,
+       CAST(json_extract(e, '$.o') AS DOUBLE) AS o,
+       CAST(json_extract(e, '$.h') AS DOUBLE) AS h,
+       CAST(json_extract(e, '$.l') AS DOUBLE) AS l,
+       CAST(json_extract(e, '$.c') AS DOUBLE) AS c,
+       CAST(json_extract(e, '$.v') AS DOUBLE) AS v
+FROM flat
+"""
+
+BAR_NORMALIZE_SQL = "WITH " + NORMALIZED_BARS_CTE + """
+SELECT request_id, pos, TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE,
+       TRADING_VOLUME, OHLC_TIMESTAMP
+FROM bars
+"""
+
+REQUEST_FAILURES_SQL = "WITH " + LABELLED_REQUESTS_CTE + """,
+why AS (
+    SELECT run_id, ticker,
+        CASE WHEN http_status IS NULL THEN 'TRANSPORT'
+             WHEN http_status NOT BETWEEN 200 AND 299 THEN 'HTTP_' || http_status
+             WHEN NOT valid THEN 'INVALID_JSON'
+             WHEN coalesce(len(list_filter(el, lambda e: NOT list_has_all(json_keys(e),
+                      ['t', 'o', 'h', 'l', 'c', 'v']))), 0) > 0 THEN 'MISSING_FIELD'
+             WHEN st IS NULL THEN 'STATUS_NULL'
+             WHEN st <> 'OK' THEN 'STATUS_' || st
+             WHEN coalesce(len(el), 0) = 0 THEN 'EMPTY'
+             ELSE 'OK' END AS reason
+    FROM lab
+)
+SELECT run_id, reason, count(*) AS requests, count(DISTINCT ticker) AS tickers
+FROM why GROUP BY run_id, reason
+"""
+
+LATEST_FEED_BARS_SQL = "WITH " + NORMALIZED_BARS_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY TICKER, OHLC_DATE
+                                 ORDER BY requested_at DESC, request_id DESC, pos ASC) AS rk,
+           count(DISTINCT (OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME))
+               OVER (PARTITION BY TICKER, OHLC_DATE) AS versions
+    FROM bars
+)
+SELECT TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME,
+       OHLC_TIMESTAMP, request_id, requested_at, versions
+FROM ranked WHERE rk = 1
+"""
+
+UNION_CHUNKS_SQL = "WITH " + NORMALIZED_BARS_CTE + """
+SELECT run_id, TICKER AS ticker, count(DISTINCT request_id) AS chunks, count(*) AS rows,
+       count(DISTINCT OHLC_DATE) AS distinct_days, min(OHLC_DATE) AS first_date,
+       max(OHLC_DATE) AS last_date
+FROM bars GROUP BY run_id, TICKER
+"""
+
+MONTH_RANGES_SQL = """
+WITH req AS (
+    SELECT DISTINCT request_id, start_date, end_date FROM api_responses
+    WHERE start_date <= end_date
+),
+months AS (
+    SELECT request_id, start_date, end_date,
+           unnest(generate_series(date_trunc('month', start_date),
+                                  date_trunc('month', end_date), INTERVAL 1 MONTH)) AS m
+    FROM req
+)
+SELECT request_id, CAST(greatest(m, start_date) AS DATE) AS piece_start,
+       CAST(least(last_day(m), end_date) AS DATE) AS piece_end
+FROM months
+"""

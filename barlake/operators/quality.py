@@ -195,3 +195,123 @@ def stage_verification(listing: DataFrame, footers: DataFrame, as_of=DEFAULT_AS_
     return statuses.select("check", "status", F.lit(None).cast("int").alias("exit_code")).unionByName(
         overall.select("check", "status", exit_code(F.col("status")).cast("int").alias("exit_code"))
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the checks return at the default instant 2025-09-13 16:00 UTC.
+
+RECENT_FILES_SQL = """
+SELECT object_key, last_modified FROM stage_objects
+WHERE last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00'
+"""
+
+CURRENT_PERIOD_FILES_SQL = """
+WITH k AS (SELECT object_key, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects),
+f AS (
+    SELECT object_key,
+           contains(object_key, '2025') AND contains(object_key, '09') AS substring_match,
+           CASE WHEN regexp_matches(base, '^.+_[0-9]{4}_[0-9]{2}\\.parquet$')
+                    THEN regexp_extract(base, '_([0-9]{4})_([0-9]{2})\\.parquet$', 1) = '2025'
+                         AND regexp_extract(base, '_([0-9]{4})_([0-9]{2})\\.parquet$', 2) = '09'
+                WHEN regexp_matches(base, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                    THEN regexp_extract(base, '([0-9]{4})-([0-9]{2})-[0-9]{2}', 1) = '2025'
+                         AND regexp_extract(base, '([0-9]{4})-([0-9]{2})-[0-9]{2}', 2) = '09'
+                ELSE false END AS exact_match
+    FROM k
+)
+SELECT * FROM f WHERE substring_match OR exact_match
+"""
+
+SAMPLE_FILES_CTE = """
+p AS (
+    SELECT object_key, row_number() OVER (ORDER BY object_key) - 1 AS position,
+           count(*) OVER () AS n
+    FROM stage_objects WHERE object_key LIKE '%.parquet'
+),
+picked AS (
+    SELECT object_key, position FROM p
+    WHERE n <= 3 OR position IN (0, n // 2, n - 1)
+)"""
+
+SAMPLE_FILES_SQL = "WITH " + SAMPLE_FILES_CTE + """
+SELECT object_key, CAST(position AS BIGINT) AS position FROM picked
+"""
+
+FORMAT_CHECK_CTE = SAMPLE_FILES_CTE + """,
+checked AS (
+    SELECT p.object_key, f.object_key IS NOT NULL AS readable, f.num_rows AS rows,
+           CAST(len(f.column_names) AS INTEGER) AS columns,
+           coalesce(list_has_all(f.column_names, ['TICKER', 'OHLC_DATE', 'OPEN_PRICE', 'HIGH_PRICE',
+               'LOW_PRICE', 'CLOSE_PRICE', 'TRADING_VOLUME', 'OHLC_TIMESTAMP']), false) AS schema_ok,
+           CASE WHEN f.object_key IS NOT NULL
+                     AND list_has_all(f.column_names, ['TICKER', 'OHLC_DATE', 'OPEN_PRICE',
+                         'HIGH_PRICE', 'LOW_PRICE', 'CLOSE_PRICE', 'TRADING_VOLUME'])
+                THEN 'PASSED' ELSE 'FAILED' END AS file_status
+    FROM picked p LEFT JOIN file_footers f ON f.object_key = p.object_key
+)"""
+
+FORMAT_CHECK_SQL = "WITH " + FORMAT_CHECK_CTE + """
+SELECT * FROM checked
+"""
+
+STAGE_CHECK_SQL = """
+WITH k AS (SELECT *, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects),
+t AS (
+    SELECT *, CASE WHEN object_key LIKE '%.parquet' AND contains(base, '_')
+                   THEN split_part(base, '_', 1) END AS ticker
+    FROM k
+)
+SELECT count(*) AS total_files, count(DISTINCT ticker) AS unique_tickers,
+       count_if(ticker IS NOT NULL AND last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00')
+           AS recent_ticker_files,
+       CASE WHEN count(*) = 0 THEN 'WARNING' ELSE 'PASSED' END AS status
+FROM t
+"""
+
+FRESHNESS_CHECK_SQL = """
+SELECT count_if(last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00') AS recent_files,
+       count_if(contains(object_key, '2025') AND contains(object_key, '09'))
+           AS current_period_files,
+       CASE WHEN count_if(last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00') > 0
+            THEN 'PASSED' ELSE 'WARNING' END AS status
+FROM stage_objects
+"""
+
+CHECK_STATUSES_CTE = FORMAT_CHECK_CTE + """,
+statuses AS (
+    SELECT 'stage_check' AS check_name,
+           CASE WHEN (SELECT count(*) FROM stage_objects) = 0 THEN 'WARNING' ELSE 'PASSED' END
+               AS status
+    UNION ALL
+    SELECT 'format_check',
+           CASE WHEN (SELECT count(*) FROM checked) = 0 THEN 'WARNING'
+                WHEN (SELECT count(*) FROM checked WHERE file_status = 'PASSED')
+                     = (SELECT count(*) FROM checked) THEN 'PASSED'
+                ELSE 'PARTIAL' END
+    UNION ALL
+    SELECT 'freshness_check',
+           CASE WHEN (SELECT count_if(last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00')
+                      FROM stage_objects) > 0 THEN 'PASSED' ELSE 'WARNING' END
+),
+rolled AS (
+    SELECT CAST(count_if(status = 'PASSED') AS INTEGER) AS passed,
+           CAST(count_if(status = 'WARNING') AS INTEGER) AS warnings,
+           CAST(count_if(status NOT IN ('PASSED', 'WARNING')) AS INTEGER) AS failed
+    FROM statuses
+),
+rollup AS (
+    SELECT *, CASE WHEN failed > 0 THEN 'FAILED' WHEN warnings > 0 THEN 'WARNING'
+                   ELSE 'PASSED' END AS overall
+    FROM rolled
+)"""
+
+QUALITY_ROLLUP_SQL = "WITH " + CHECK_STATUSES_CTE + """
+SELECT * FROM rollup
+"""
+
+STAGE_VERIFICATION_SQL = "WITH " + CHECK_STATUSES_CTE + """
+SELECT check_name AS "check", status, CAST(NULL AS INTEGER) AS exit_code FROM statuses
+UNION ALL
+SELECT 'overall', overall,
+       CASE overall WHEN 'PASSED' THEN 0 WHEN 'WARNING' THEN 1 ELSE 2 END FROM rollup
+"""

@@ -228,3 +228,160 @@ def ingest_progress(universe: DataFrame, listing: DataFrame, periods: int = 18)
         F.when(expected == 0, F.lit(0.0)).otherwise(F.col("files") / expected * 100).cast("double")
         .alias("pct_complete"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+from barlake.operators.payloads import LABELLED_REQUESTS_CTE  # noqa: E402
+
+TICKER_OUTCOME_CTE = LABELLED_REQUESTS_CTE + """,
+outcome AS (
+    SELECT run_id, ticker, count(*) AS requests, count_if(label = 'OK') AS ok_requests,
+           count_if(label = 'OK') >= 1 AS succeeded
+    FROM lab GROUP BY run_id, ticker
+)"""
+
+TICKER_OUTCOME_SQL = "WITH " + TICKER_OUTCOME_CTE + """
+SELECT * FROM outcome
+"""
+
+RUN_SUMMARY_CTE = TICKER_OUTCOME_CTE + """,
+summary AS (
+    SELECT run_id, count(*) AS tickers_due, count_if(succeeded) AS succeeded,
+           count_if(NOT succeeded) AS failed,
+           count_if(succeeded) / count(*) * 100 AS success_rate,
+           coalesce(string_agg(CASE WHEN NOT succeeded THEN ticker END, ', ' ORDER BY ticker), '')
+               AS failed_tickers,
+           CASE WHEN count_if(NOT succeeded) = 0 THEN 'ALL'
+                WHEN count_if(succeeded) = 0 THEN 'NONE' ELSE 'PARTIAL' END AS outcome
+    FROM outcome GROUP BY run_id
+)"""
+
+RUN_SUMMARY_SQL = "WITH " + RUN_SUMMARY_CTE + """
+SELECT * FROM summary
+"""
+
+LOG_PARSE_CTE = """
+b AS (
+    SELECT run_id, line_no, line,
+        regexp_matches(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2},\\d{3} - [A-Za-z]+ - ')
+            AS pre
+    FROM run_logs
+),
+m AS (
+    SELECT run_id, line_no,
+        CASE WHEN pre THEN strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+        CASE WHEN pre THEN regexp_extract(line, '^[^ ]+ [^ ]+ - ([A-Za-z]+) - ', 1) END AS level,
+        CASE WHEN pre THEN regexp_extract(line, '^[^ ]+ [^ ]+ - [A-Za-z]+ - (.*)$', 1)
+             ELSE line END AS message
+    FROM b
+),
+parsed AS (
+    SELECT run_id, line_no, ts, level, message,
+        TRY_CAST(nullif(regexp_extract(message, 'Processing ticker (\\d+)/(\\d+): (.*)$', 1), '')
+                 AS INTEGER) AS progress_i,
+        TRY_CAST(nullif(regexp_extract(message, 'Processing ticker (\\d+)/(\\d+): (.*)$', 2), '')
+                 AS INTEGER) AS progress_n,
+        CASE WHEN regexp_matches(message, 'Processing ticker (\\d+)/(\\d+): (.*)$')
+             THEN regexp_extract(message, 'Processing ticker (\\d+)/(\\d+): (.*)$', 3) END AS ticker,
+        TRY_CAST(nullif(regexp_extract(message, 'from (\\d{4}-\\d{2}-\\d{2}) to (\\d{4}-\\d{2}-\\d{2})',
+                 1), '') AS DATE) AS range_start,
+        TRY_CAST(nullif(regexp_extract(message, 'from (\\d{4}-\\d{2}-\\d{2}) to (\\d{4}-\\d{2}-\\d{2})',
+                 2), '') AS DATE) AS range_end,
+        nullif(regexp_extract(message,
+            '^(Total tickers analyzed|Successfully processed|Failed|Files uploaded): (-?\\d+)', 1), '')
+            AS counter,
+        TRY_CAST(nullif(regexp_extract(message,
+            '^(Total tickers analyzed|Successfully processed|Failed|Files uploaded): (-?\\d+)', 2), '')
+            AS BIGINT) AS counter_value
+    FROM m
+)"""
+
+LOG_PARSE_SQL = "WITH " + LOG_PARSE_CTE + """
+SELECT * FROM parsed
+"""
+
+LOG_RUN_STATS_SQL = "WITH " + LOG_PARSE_CTE + """,
+per AS (
+    SELECT run_id,
+        coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Total tickers analyzed'), 0)
+            AS total_tickers,
+        coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Successfully processed'), 0)
+            AS successful,
+        coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Failed'), 0) AS failed,
+        coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Files uploaded'), 0)
+            AS files_uploaded,
+        coalesce(arg_min(strftime(range_start, '%Y-%m-%d') || ' to ' || strftime(range_end, '%Y-%m-%d'),
+                         line_no) FILTER (WHERE range_start IS NOT NULL AND range_end IS NOT NULL),
+                 'Unknown') AS date_range,
+        arg_max(message, line_no) FILTER (WHERE progress_i IS NOT NULL) AS last_progress,
+        count_if(coalesce(counter = 'Total tickers analyzed', false)) = 0 AS failed_run
+    FROM parsed GROUP BY run_id
+),
+tails AS (
+    SELECT run_id, list(line ORDER BY line_no) AS tail FROM (
+        SELECT run_id, line_no, line,
+               row_number() OVER (PARTITION BY run_id ORDER BY line_no DESC) AS k
+        FROM run_logs
+    ) WHERE k <= 20 GROUP BY run_id
+)
+SELECT p.run_id, p.total_tickers, p.successful, p.failed, p.files_uploaded, p.date_range,
+       p.last_progress, p.failed_run,
+       CASE WHEN p.failed_run THEN t.tail ELSE [] END AS tail
+FROM per p LEFT JOIN tails t ON t.run_id = p.run_id
+"""
+
+RUN_REPORT_SQL = """
+WITH s AS (
+    SELECT run_id, line_no,
+        CASE WHEN regexp_matches(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2},\\d{3} - [A-Za-z]+ - ')
+             THEN strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
+        TRY_CAST(nullif(regexp_extract(line, 'Total tickers analyzed: (-?\\d+)', 1), '') AS BIGINT) AS tt,
+        TRY_CAST(nullif(regexp_extract(line, 'Successfully processed: (-?\\d+)', 1), '') AS BIGINT) AS sp,
+        TRY_CAST(nullif(regexp_extract(line, 'Failed: (-?\\d+)', 1), '') AS BIGINT) AS fl,
+        TRY_CAST(nullif(regexp_extract(line, 'Files uploaded: (-?\\d+)', 1), '') AS BIGINT) AS fu,
+        TRY_CAST(nullif(regexp_extract(line, 'from (\\d{4}-\\d{2}-\\d{2}) to (\\d{4}-\\d{2}-\\d{2})', 1), '')
+                 AS DATE) AS rs,
+        TRY_CAST(nullif(regexp_extract(line, 'from (\\d{4}-\\d{2}-\\d{2}) to (\\d{4}-\\d{2}-\\d{2})', 2), '')
+                 AS DATE) AS re,
+        contains(line, 'Total tickers analyzed') AS total_line
+    FROM run_logs
+),
+per AS (
+    SELECT run_id,
+        coalesce(arg_max(tt, line_no) FILTER (WHERE tt IS NOT NULL), 0) AS tt,
+        coalesce(arg_max(sp, line_no) FILTER (WHERE sp IS NOT NULL), 0) AS sp,
+        coalesce(arg_max(fl, line_no) FILTER (WHERE fl IS NOT NULL), 0) AS fl,
+        coalesce(arg_max(fu, line_no) FILTER (WHERE fu IS NOT NULL), 0) AS fu,
+        coalesce(arg_min(strftime(rs, '%Y-%m-%d') || ' to ' || strftime(re, '%Y-%m-%d'), line_no)
+                 FILTER (WHERE rs IS NOT NULL AND re IS NOT NULL), 'Unknown') AS date_range,
+        (epoch_ms(arg_max(ts, line_no) FILTER (WHERE ts IS NOT NULL))
+         - epoch_ms(arg_min(ts, line_no) FILTER (WHERE ts IS NOT NULL))) // 1000 AS secs,
+        count_if(total_line) AS totals
+    FROM s GROUP BY run_id
+)
+SELECT run_id, CAST(tt AS INTEGER) AS total_tickers, CAST(sp AS INTEGER) AS successful_tickers,
+       CAST(fl AS INTEGER) AS failed_tickers, CAST(fu AS INTEGER) AS files_uploaded, date_range,
+       coalesce(lpad(CAST(secs // 3600 AS VARCHAR), 2, '0') || ':' ||
+                lpad(CAST((secs % 3600) // 60 AS VARCHAR), 2, '0') || ':' ||
+                lpad(CAST(secs % 60 AS VARCHAR), 2, '0'), '00:00:00') AS execution_time,
+       CASE WHEN totals = 0 THEN 'FAILED' WHEN fl > 0 THEN 'PARTIAL' ELSE 'SUCCESS' END AS status,
+       CASE WHEN tt = 0 THEN 0.0 ELSE sp / tt * 100 END AS success_rate
+FROM per
+"""
+
+INGEST_PROGRESS_SQL = """
+WITH t AS (SELECT DISTINCT TICKER_SYMBOL AS ticker FROM ticker_universe),
+k AS (SELECT object_key, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects),
+p AS (
+    SELECT split_part(base, '_', 1) AS ticker, count(*) AS files FROM k
+    WHERE object_key LIKE '%.parquet' AND contains(base, '_') GROUP BY 1
+),
+j AS (SELECT t.ticker, p.files FROM t LEFT JOIN p ON p.ticker = t.ticker)
+SELECT count(*) AS universe_tickers, count_if(files > 0) AS tickers_seen,
+       CAST(coalesce(sum(files), 0) AS BIGINT) AS files, count(*) * 18 AS expected_files,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE coalesce(sum(files), 0) / (count(*) * 18) * 100 END
+           AS pct_complete
+FROM j
+"""

@@ -257,3 +257,123 @@ def stage_table_reconcile(staged: DataFrame, bars: DataFrame) -> DataFrame:
         F.count_if((F.col("s") == 1) & (F.col("t") == 0)).alias("missing_in_table"),
         F.count_if((F.col("s") == 0) & (F.col("t") == 1)).alias("extra_in_table"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+PARSED_KEYS_CTE = """
+k AS (
+    SELECT *, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects
+),
+parsed AS (
+    SELECT object_key, split_part(base, '_', 1) AS ticker, size_bytes, last_modified
+    FROM k WHERE object_key LIKE '%.parquet' AND base LIKE '%\\_%' ESCAPE '\\'
+)"""
+
+FILE_INVENTORY_SQL = """
+SELECT object_key, regexp_replace(object_key, '^.*/', '') AS base_name,
+       object_key LIKE '%.parquet' AS is_parquet, size_bytes, last_modified
+FROM stage_objects
+"""
+
+FILE_NAME_PARSE_SQL = "WITH " + PARSED_KEYS_CTE + """
+SELECT object_key, ticker FROM parsed
+"""
+
+DISTINCT_TICKERS_SQL = "WITH " + PARSED_KEYS_CTE + """
+SELECT ticker, count(*) AS files FROM parsed GROUP BY ticker
+"""
+
+LATEST_TICKERS_SQL = "WITH " + PARSED_KEYS_CTE + """
+SELECT ticker, count(*) AS files FROM parsed GROUP BY ticker ORDER BY ticker DESC LIMIT 10
+"""
+
+UNREADABLE_OBJECTS_SQL = """
+SELECT object_key, size_bytes, last_modified, size_bytes = 0 AS zero_bytes
+FROM stage_objects
+WHERE object_key LIKE '%.parquet'
+  AND object_key NOT IN (SELECT object_key FROM file_footers)
+"""
+
+FILE_NAME_SQL = """
+SELECT TICKER, TICKER || '_' || strftime(min(OHLC_DATE), '%Y_%m') || '.parquet' AS object_key,
+       count(*) AS rows
+FROM daily_bars GROUP BY TICKER, strftime(OHLC_DATE, '%Y-%m')
+"""
+
+MONTH_GUARD_SQL = """
+WITH m AS (
+    SELECT object_key, OHLC_DATE,
+           regexp_extract(regexp_replace(object_key, '^.*/', ''),
+                          '^(.+)_([0-9]{4})_([0-9]{2})\\.parquet$', ['t', 'y', 'm']) AS p
+    FROM staged_bars
+    WHERE regexp_matches(regexp_replace(object_key, '^.*/', ''),
+                         '^(.+)_([0-9]{4})_([0-9]{2})\\.parquet$')
+)
+SELECT object_key,
+       count_if(year(OHLC_DATE) = CAST(p.y AS INTEGER) AND month(OHLC_DATE) = CAST(p.m AS INTEGER))
+           AS rows_kept,
+       count_if(NOT (year(OHLC_DATE) = CAST(p.y AS INTEGER)
+                     AND month(OHLC_DATE) = CAST(p.m AS INTEGER))) AS rows_dropped
+FROM m GROUP BY object_key
+"""
+
+PARQUET_SCAN_SQL = """
+SELECT object_key, file_row, TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE,
+       TRADING_VOLUME, OHLC_TIMESTAMP
+FROM staged_bars WHERE object_key LIKE '%.parquet'
+"""
+
+FILE_PROFILE_SQL = """
+SELECT object_key, count(*) AS rows, arg_min(TICKER, file_row) AS first_ticker,
+       min(OHLC_DATE) AS first_date, max(OHLC_DATE) AS last_date,
+       min(least(OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE)) AS price_min,
+       max(greatest(OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE)) AS price_max,
+       min(TRADING_VOLUME) AS volume_min, max(TRADING_VOLUME) AS volume_max
+FROM staged_bars GROUP BY object_key
+"""
+
+DESCRIBE_BARS_SQL = """
+WITH v AS (
+    UNPIVOT (SELECT OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME
+             FROM staged_bars)
+    ON OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME
+    INTO NAME "column" VALUE value
+)
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM v GROUP BY "column"
+"""
+
+HEAVY_TICKERS_SQL = """
+SELECT TICKER, count(*) AS rows, count(DISTINCT object_key) AS files,
+       count(*) / (SELECT count(*) FROM staged_bars) AS share
+FROM staged_bars GROUP BY TICKER ORDER BY rows DESC, TICKER LIMIT 10
+"""
+
+BASIS_DRIFT_SQL = """
+SELECT TICKER, OHLC_DATE, count(DISTINCT object_key) AS files,
+       count(DISTINCT CLOSE_PRICE) AS versions, min(CLOSE_PRICE) AS min_close,
+       max(CLOSE_PRICE) AS max_close, max(CLOSE_PRICE) / min(CLOSE_PRICE) AS ratio
+FROM staged_bars WHERE CLOSE_PRICE > 0
+GROUP BY TICKER, OHLC_DATE HAVING count(DISTINCT CLOSE_PRICE) >= 2
+"""
+
+STAGE_TABLE_RECONCILE_SQL = """
+WITH s AS (SELECT DISTINCT TICKER AS ticker, CAST(OHLC_DATE AS DATE) AS d FROM staged_bars),
+t AS (SELECT DISTINCT TICKER AS ticker, CAST(OHLC_DATE AS DATE) AS d FROM daily_bars),
+tk AS (SELECT ticker FROM s UNION SELECT ticker FROM t)
+SELECT tk.ticker,
+       (SELECT count(*) FROM s WHERE s.ticker = tk.ticker) AS staged_days,
+       (SELECT count(*) FROM t WHERE t.ticker = tk.ticker) AS stored_days,
+       (SELECT count(*) FROM s WHERE s.ticker = tk.ticker
+           AND NOT EXISTS (SELECT 1 FROM t WHERE t.ticker = s.ticker AND t.d = s.d))
+           AS missing_in_table,
+       (SELECT count(*) FROM t WHERE t.ticker = tk.ticker
+           AND NOT EXISTS (SELECT 1 FROM s WHERE s.ticker = t.ticker AND s.d = t.d))
+           AS extra_in_table
+FROM tk
+"""
+

@@ -64,11 +64,18 @@ def split_by_year(bars: DataFrame) -> DataFrame:
 
 
 def range_volume_stats(bars: DataFrame) -> DataFrame:
-    """Average daily range (high minus low) and average volume per ticker."""
+    """Average daily range (high minus low) and average volume per ticker.
+
+    Means divide the exact decimal and integer sums by the row count, so they are not cut to
+    the scale of a decimal average.
+    """
+    days = F.count(F.lit(1))
     return bars.groupBy("TICKER").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.avg(F.col("HIGH_PRICE") - F.col("LOW_PRICE")).cast("double").alias("avg_range"),
-        F.avg("TRADING_VOLUME").cast("double").alias("avg_volume"),
+        days.alias("days"),
+        (F.sum(F.col("HIGH_PRICE") - F.col("LOW_PRICE")).cast("double") / days).alias("avg_range"),
+        (F.sum(F.col("TRADING_VOLUME").cast("decimal(38,0)")).cast("double") / days).alias(
+            "avg_volume"
+        ),
     )
 
 
@@ -170,3 +177,113 @@ def gap_fill_requests(bars: DataFrame, holidays: DataFrame) -> DataFrame:
         F.max("missing_date").alias("end_date"),
         F.count(F.lit(1)).alias("days"),
     ).select("TICKER", "start_date", "end_date", "days")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+TABLE_STATS_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT TICKER) AS tickers,
+       CAST(min(OHLC_DATE) AS DATE) AS first_date, CAST(max(OHLC_DATE) AS DATE) AS last_date
+FROM daily_bars
+"""
+
+TICKER_COUNTS_SQL = """
+SELECT TICKER, count(*) AS rows FROM daily_bars GROUP BY TICKER ORDER BY TICKER LIMIT 5
+"""
+
+SPLIT_BY_MONTH_SQL = """
+SELECT TICKER, strftime(OHLC_DATE, '%Y-%m') AS period, count(*) AS bars,
+       count(DISTINCT OHLC_DATE) AS distinct_days
+FROM daily_bars GROUP BY ALL
+"""
+
+SPLIT_BY_YEAR_SQL = """
+SELECT TICKER, CAST(year(OHLC_DATE) AS INTEGER) AS year, count(*) AS bars,
+       count(DISTINCT OHLC_DATE) AS distinct_days
+FROM daily_bars GROUP BY ALL
+"""
+
+RANGE_VOLUME_STATS_SQL = """
+SELECT TICKER, count(*) AS days, avg(CAST(HIGH_PRICE - LOW_PRICE AS DOUBLE)) AS avg_range,
+       avg(CAST(TRADING_VOLUME AS DOUBLE)) AS avg_volume
+FROM daily_bars GROUP BY TICKER
+"""
+
+BAR_RULES_SQL = """
+WITH f AS (
+    SELECT TICKER,
+        coalesce(OPEN_PRICE <= 0, false) OR coalesce(HIGH_PRICE <= 0, false)
+            OR coalesce(LOW_PRICE <= 0, false) OR coalesce(CLOSE_PRICE <= 0, false) AS np,
+        coalesce(LOW_PRICE > OPEN_PRICE, false) OR coalesce(LOW_PRICE > CLOSE_PRICE, false)
+            OR coalesce(OPEN_PRICE > HIGH_PRICE, false)
+            OR coalesce(CLOSE_PRICE > HIGH_PRICE, false) AS inc,
+        coalesce(TRADING_VOLUME < 0, false) AS nv,
+        TICKER IS NULL OR OHLC_DATE IS NULL OR OPEN_PRICE IS NULL OR HIGH_PRICE IS NULL
+            OR LOW_PRICE IS NULL OR CLOSE_PRICE IS NULL OR TRADING_VOLUME IS NULL
+            OR OHLC_TIMESTAMP IS NULL AS nul
+    FROM daily_bars
+)
+SELECT TICKER, count(*) AS rows, CAST(count_if(np) AS BIGINT) AS nonpositive_price,
+       CAST(count_if(inc) AS BIGINT) AS ohlc_inconsistent,
+       CAST(count_if(nv) AS BIGINT) AS negative_volume, CAST(count_if(nul) AS BIGINT) AS null_values,
+       CAST(count_if(np OR inc OR nv OR nul) AS BIGINT) AS rows_failing
+FROM f GROUP BY TICKER
+"""
+
+DUPLICATE_BARS_SQL = """
+SELECT TICKER, OHLC_DATE, count(*) AS copies,
+       count(DISTINCT (OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME,
+                       OHLC_TIMESTAMP)) AS versions,
+       count(DISTINCT (OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME,
+                       OHLC_TIMESTAMP)) = 1 AS agree
+FROM daily_bars GROUP BY TICKER, OHLC_DATE HAVING count(*) > 1
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM daily_bars
+ORDER BY TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME,
+         OHLC_TIMESTAMP
+LIMIT 10
+"""
+
+SORT_BARS_SQL = """
+SELECT row_number() OVER (PARTITION BY TICKER ORDER BY OHLC_DATE, OPEN_PRICE, HIGH_PRICE,
+           LOW_PRICE, CLOSE_PRICE, TRADING_VOLUME, OHLC_TIMESTAMP) AS seq, *
+FROM daily_bars
+"""
+
+DATE_GAPS_CTE = """
+d AS (SELECT DISTINCT TICKER, CAST(OHLC_DATE AS DATE) AS day FROM daily_bars),
+p AS (
+    SELECT TICKER, lag(day) OVER (PARTITION BY TICKER ORDER BY day) AS prev_date,
+           day AS next_date
+    FROM d
+),
+g AS (
+    SELECT TICKER, prev_date, next_date,
+           CAST(unnest(generate_series(prev_date + 1, next_date - 1, INTERVAL 1 DAY)) AS DATE)
+               AS missing_date
+    FROM p WHERE next_date - prev_date > 1
+),
+gaps AS (
+    SELECT TICKER, missing_date, prev_date, next_date FROM g
+    WHERE isodow(missing_date) <= 5
+      AND missing_date NOT IN (SELECT holiday_date FROM market_holidays WHERE NOT early_close)
+)"""
+
+DATE_GAPS_SQL = "WITH " + DATE_GAPS_CTE + """
+SELECT * FROM gaps
+"""
+
+GAP_FILL_REQUESTS_SQL = "WITH " + DATE_GAPS_CTE + """
+SELECT TICKER, min(missing_date) AS start_date, max(missing_date) AS end_date,
+       count(*) AS days
+FROM gaps GROUP BY TICKER, prev_date, next_date
+"""
+
+APPROX_TABLE_STATS_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT TICKER) AS tickers_approx,
+       CAST(min(OHLC_DATE) AS DATE) AS first_date, CAST(max(OHLC_DATE) AS DATE) AS last_date
+FROM daily_bars
+"""

@@ -87,3 +87,43 @@ def request_estimate(universe: DataFrame, start=ESTIMATE_START, end=ESTIMATE_END
         calls.cast("long").alias("calls"),
         (calls * F.lit(float(seconds_per_call)) / F.lit(3600.0)).cast("double").alias("hours"),
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the operators above return, over the tables registered as views.
+
+UNIVERSE_SCAN_SQL = """
+SELECT ticker, CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT TICKER_SYMBOL AS ticker FROM ticker_universe)
+"""
+
+EXPECTED_TICKERS_SQL = """
+WITH expected(ticker) AS (VALUES ('AAPL'), ('MSFT'), ('GOOGL'), ('AMZN'), ('TSLA'))
+SELECT DISTINCT e.ticker,
+       EXISTS (SELECT 1 FROM ticker_universe u WHERE u.TICKER_SYMBOL = e.ticker) AS found
+FROM expected e
+"""
+
+SECTOR_COUNTS_SQL = """
+WITH c AS (SELECT SP_SECTOR AS sector, count(*) AS rows FROM ticker_universe GROUP BY SP_SECTOR)
+SELECT sector, rows,
+       CAST(row_number() OVER (ORDER BY rows DESC, sector ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+REQUEST_GRID_SQL = """
+WITH t AS (SELECT DISTINCT TICKER_SYMBOL AS ticker FROM ticker_universe),
+m AS (
+    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 MONTH)) AS m
+)
+SELECT ticker, CAST(greatest(m, DATE '2024-01-01') AS DATE) AS start_date,
+       CAST(least(last_day(m), DATE '2025-07-31') AS DATE) AS end_date
+FROM t, m
+"""
+
+REQUEST_ESTIMATE_SQL = """
+WITH t AS (SELECT count(DISTINCT TICKER_SYMBOL) AS tickers FROM ticker_universe)
+SELECT tickers, CAST(25 AS INTEGER) AS months, tickers * 25 AS calls,
+       tickers * 25 * 12.5 / 3600.0 AS hours
+FROM t
+"""
