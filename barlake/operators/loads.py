@@ -309,8 +309,8 @@ SELECT object_key, CAST((row_number() OVER (ORDER BY object_key) - 1) // 1000 AS
 FROM stage_objects
 """
 
-TABLE_CONFORM_SQL = """
-WITH c AS (
+CONFORMED_CTE = """
+c AS (
     SELECT *,
         CASE WHEN TICKER IS NULL OR OHLC_DATE IS NULL OR OPEN_PRICE IS NULL OR HIGH_PRICE IS NULL
                   OR LOW_PRICE IS NULL OR CLOSE_PRICE IS NULL OR TRADING_VOLUME IS NULL
@@ -323,18 +323,67 @@ WITH c AS (
                   OR abs(TRADING_VOLUME) >= 9.2e18 THEN 'OUT_OF_RANGE'
         END AS reject_reason
     FROM staged_bars
+),
+conformed AS (
+    SELECT object_key, file_row, reject_reason IS NULL AS accepted, reject_reason, TICKER,
+           OHLC_DATE,
+           CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(OPEN_PRICE AS VARCHAR)
+               AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS OPEN_PRICE,
+           CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(HIGH_PRICE AS VARCHAR)
+               AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS HIGH_PRICE,
+           CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(LOW_PRICE AS VARCHAR)
+               AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS LOW_PRICE,
+           CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(CLOSE_PRICE AS VARCHAR)
+               AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS CLOSE_PRICE,
+           CASE WHEN reject_reason IS NULL THEN CAST(round(TRADING_VOLUME) AS BIGINT) END
+               AS TRADING_VOLUME,
+           OHLC_TIMESTAMP
+    FROM c
+)"""
+
+TABLE_CONFORM_SQL = "WITH " + CONFORMED_CTE + """
+SELECT * FROM conformed
+"""
+
+# Files a load checks: readable footers with all eight exact names and no millisecond type.
+LOAD_VERDICT_CTE = """
+verdict AS (
+    SELECT s.object_key, f.num_rows,
+           coalesce(f.object_key IS NOT NULL
+                    AND list_has_all(f.column_names, ['TICKER', 'OHLC_DATE', 'OPEN_PRICE',
+                        'HIGH_PRICE', 'LOW_PRICE', 'CLOSE_PRICE', 'TRADING_VOLUME',
+                        'OHLC_TIMESTAMP'])
+                    AND NOT list_contains(f.column_types, 'timestamp[ms]'), false) AS loadable
+    FROM stage_objects s LEFT JOIN file_footers f ON f.object_key = s.object_key
+    WHERE s.object_key LIKE '%.parquet'
+)"""
+
+RELOADED_ROWS_SQL = "WITH " + CONFORMED_CTE + ", " + LOAD_VERDICT_CTE + """
+SELECT c.TICKER, c.OHLC_DATE, c.OPEN_PRICE, c.HIGH_PRICE, c.LOW_PRICE, c.CLOSE_PRICE,
+       c.TRADING_VOLUME, c.OHLC_TIMESTAMP
+FROM conformed c JOIN verdict v ON v.object_key = c.object_key
+WHERE v.loadable AND c.accepted
+"""
+
+BULK_LOAD_SQL = "WITH " + CONFORMED_CTE + ", " + LOAD_VERDICT_CTE + """,
+todo AS (
+    SELECT * FROM verdict v
+    WHERE NOT EXISTS (SELECT 1 FROM load_results r
+                      WHERE r.object_key = v.object_key AND r.target_table = 'DAILY_BARS'
+                        AND r.status IN ('LOADED', 'PARTIALLY_LOADED'))
+),
+counts AS (
+    SELECT object_key, count(*) AS parsed, count_if(accepted) AS loaded
+    FROM conformed GROUP BY object_key
 )
-SELECT object_key, file_row, reject_reason IS NULL AS accepted, reject_reason, TICKER, OHLC_DATE,
-       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(OPEN_PRICE AS VARCHAR)
-           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS OPEN_PRICE,
-       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(HIGH_PRICE AS VARCHAR)
-           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS HIGH_PRICE,
-       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(LOW_PRICE AS VARCHAR)
-           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS LOW_PRICE,
-       CASE WHEN reject_reason IS NULL THEN CAST(round(CAST(CAST(CLOSE_PRICE AS VARCHAR)
-           AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4)) END AS CLOSE_PRICE,
-       CASE WHEN reject_reason IS NULL THEN CAST(round(TRADING_VOLUME) AS BIGINT) END
-           AS TRADING_VOLUME,
-       OHLC_TIMESTAMP
-FROM c
+SELECT t.object_key,
+       CASE WHEN NOT t.loadable THEN 'LOAD_FAILED'
+            WHEN coalesce(k.parsed, 0) = coalesce(k.loaded, 0) THEN 'LOADED'
+            ELSE 'PARTIALLY_LOADED' END AS status,
+       CAST(CASE WHEN t.loadable THEN coalesce(k.parsed, 0) ELSE coalesce(t.num_rows, 0) END
+            AS BIGINT) AS rows_parsed,
+       CAST(CASE WHEN t.loadable THEN coalesce(k.loaded, 0) ELSE 0 END AS BIGINT) AS rows_loaded,
+       CAST(CASE WHEN t.loadable THEN coalesce(k.parsed, 0) - coalesce(k.loaded, 0) ELSE 1 END
+            AS BIGINT) AS errors_seen
+FROM todo t LEFT JOIN counts k ON k.object_key = t.object_key
 """

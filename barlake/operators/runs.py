@@ -15,6 +15,8 @@ from barlake.operators.payloads import labelled
 from barlake.operators.stage import file_name_parse
 from barlake.operators.universe import universe_tickers
 from barlake.schema import ERROR, FAILED, OK
+from barlake.operators.payloads import LABELLED_REQUESTS_CTE
+from barlake.operators.quality import QUALITY_ROLLUP_SQL
 
 RULES = ("produced", "requested", "any")
 
@@ -233,7 +235,6 @@ def ingest_progress(universe: DataFrame, listing: DataFrame, periods: int = 18)
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
-from barlake.operators.payloads import LABELLED_REQUESTS_CTE  # noqa: E402
 
 TICKER_OUTCOME_CTE = LABELLED_REQUESTS_CTE + """,
 outcome AS (
@@ -385,3 +386,12 @@ SELECT count(*) AS universe_tickers, count_if(files > 0) AS tickers_seen,
            AS pct_complete
 FROM j
 """
+
+RUN_VERDICT_SQL = "WITH " + RUN_SUMMARY_CTE + """
+SELECT run_id, outcome AS ingest_outcome, v.overall AS verification,
+       CAST(CASE v.overall WHEN 'PASSED' THEN 0 WHEN 'WARNING' THEN 1 ELSE 2 END AS INTEGER)
+           AS exit_code,
+       (outcome = 'ALL' AND v.overall <> 'PASSED') OR (outcome <> 'ALL' AND v.overall = 'PASSED')
+           AS disagrees
+FROM summary, (""" + QUALITY_ROLLUP_SQL + """) v
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barlake.operators.payloads import labelled, normalized
 from barlake.plans.staging import StagedRun, read_back, stage
 from barlake.schema import ERROR, OK
+from barlake.plans.staging import WRITE_MONTHLY_SQL
 
 
 @dataclass
@@ -53,3 +54,7 @@ def backfill(responses: DataFrame, run_id: int, stage_root: str,
     )
     problems = labels.filter(F.col("label") != OK)
     return BackfillResult(staged=staged, outcomes=outcomes, problems=problems)
+
+
+# Reference DuckDB statement of the rows a backfill of the earliest run stages (monthly files).
+BACKFILL_SQL = WRITE_MONTHLY_SQL

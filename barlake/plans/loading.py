@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barlake.operators.loads import load_candidates, load_plan
 from barlake.schema import BAR_TABLE, FILE_COLUMNS
 from barlake.sinks import table as TB
+from barlake.operators.loads import RELOADED_ROWS_SQL
 
 
 @dataclass
@@ -72,3 +73,10 @@ def truncate_reload(listing: DataFrame, footers: DataFrame, staged: DataFrame,
     TB.write_ledger(report, ledger_root, load_id, target, replace_ledger=True)
     candidates.unpersist()
     return LoadResult(load_id, report, TB.read_loads(spark, table_root))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the loads return, over the tables registered as views.
+
+
+TRUNCATE_RELOAD_SQL = RELOADED_ROWS_SQL

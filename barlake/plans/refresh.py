@@ -38,6 +38,8 @@ from barlake.plans.staging import stage
 from barlake.schema import BAR_TABLE, FILE_COLUMNS, LOADED
 from barlake.sinks import table as TB
 from barlake.sources.stage import list_stage, read_footers
+from barlake.operators.incremental import INCREMENTAL_RANGES_CTE
+from barlake.operators.payloads import NORMALIZED_BARS_CTE
 
 
 def newest_feed(responses: DataFrame) -> DataFrame:
@@ -153,3 +155,45 @@ def weekly_catchup(universe: DataFrame, bars: DataFrame, responses: DataFrame,
     if result is None:
         return accepted_rows(feed.limit(0)).withColumn("run_as_of", F.lit(None).cast("date"))
     return result.select("run_as_of", *FILE_COLUMNS)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statement of the rows one refresh at 2025-09-13 appends.
+
+
+INCREMENTAL_REFRESH_SQL = "WITH " + INCREMENTAL_RANGES_CTE + ",\n" + NORMALIZED_BARS_CTE + """,
+inside AS (
+    SELECT b.* FROM bars b JOIN ranges r ON r.ticker = b.TICKER
+    WHERE CAST(b.OHLC_DATE AS DATE) BETWEEN r.start_date AND r.end_date
+),
+newest AS (
+    SELECT * FROM inside
+    QUALIFY row_number() OVER (PARTITION BY TICKER, OHLC_DATE
+                               ORDER BY requested_at DESC, request_id DESC, pos) = 1
+),
+c AS (
+    SELECT *,
+        CASE WHEN TICKER IS NULL OR OHLC_DATE IS NULL OR OPEN_PRICE IS NULL OR HIGH_PRICE IS NULL
+                  OR LOW_PRICE IS NULL OR CLOSE_PRICE IS NULL OR TRADING_VOLUME IS NULL
+                  OR OHLC_TIMESTAMP IS NULL THEN 'NULL_VALUE'
+             WHEN length(TICKER) > 10 THEN 'TICKER_TOO_LONG'
+             WHEN NOT (abs(round(CAST(CAST(OPEN_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(HIGH_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(LOW_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8
+                       AND abs(round(CAST(CAST(CLOSE_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4)) < 1e8)
+                  OR abs(TRADING_VOLUME) >= 9.2e18 THEN 'OUT_OF_RANGE'
+        END AS reject_reason
+    FROM newest
+)
+SELECT TICKER, OHLC_DATE,
+       CAST(round(CAST(CAST(OPEN_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4))
+           AS OPEN_PRICE,
+       CAST(round(CAST(CAST(HIGH_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4))
+           AS HIGH_PRICE,
+       CAST(round(CAST(CAST(LOW_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4))
+           AS LOW_PRICE,
+       CAST(round(CAST(CAST(CLOSE_PRICE AS VARCHAR) AS DECIMAL(38, 10)), 4) AS DECIMAL(12, 4))
+           AS CLOSE_PRICE,
+       CAST(round(TRADING_VOLUME) AS BIGINT) AS TRADING_VOLUME, OHLC_TIMESTAMP
+FROM c WHERE reject_reason IS NULL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barlake.functions import keys as K
 from barlake.sinks.files import read_named_files, write_named_files
 from barlake.schema import FILE_COLUMNS
+from barlake.operators.payloads import NORMALIZED_BARS_CTE
 
 
 @dataclass
@@ -59,3 +60,32 @@ def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:
             (F.col("_row") + 1).cast("int").alias("row_in_file"), *cols
         )
     return run.rows.select(*cols)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the rows each layout stages for the earliest run, as read back.
+
+
+_RUN_BARS = "WITH " + NORMALIZED_BARS_CTE + """,
+run AS (SELECT * FROM bars WHERE run_id = (SELECT min(run_id) FROM api_responses))
+"""
+_FILE_COLUMNS_SQL = ("TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE, "
+                     "TRADING_VOLUME, OHLC_TIMESTAMP")
+
+WRITE_MONTHLY_SQL = _RUN_BARS + f"""
+SELECT TICKER || '_' || strftime(OHLC_DATE, '%Y_%m') || '.parquet' AS object_key, {_FILE_COLUMNS_SQL}
+FROM run
+"""
+
+WRITE_YEARLY_SQL = _RUN_BARS + f"""
+SELECT TICKER || '_' || strftime(OHLC_DATE, '%Y') || '.parquet' AS object_key, {_FILE_COLUMNS_SQL}
+FROM run
+"""
+
+WRITE_INCREMENT_SQL = _RUN_BARS + f"""
+SELECT TICKER || '_' || strftime(min(OHLC_DATE) OVER w, '%Y-%m-%d') || '_'
+           || strftime(max(OHLC_DATE) OVER w, '%Y-%m-%d') || '.parquet' AS object_key,
+       {_FILE_COLUMNS_SQL}
+FROM run
+WINDOW w AS (PARTITION BY TICKER, strftime(OHLC_DATE, '%Y-%m'))
+"""

@@ -19,6 +19,9 @@ from barlake.operators.runs import log_parse
 from barlake.schema import BAR_TABLE, FILE_COLUMNS
 from barlake.sinks import table as TB
 from barlake.streaming import run_available
+from barlake.operators.loads import RELOADED_ROWS_SQL
+from barlake.operators.payloads import BAR_NORMALIZE_SQL
+from barlake.operators.runs import LOG_PARSE_CTE
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -167,3 +170,32 @@ def stream_stage_progress(listing_stream: DataFrame, out_root: str, checkpoint:
     builder = agg.writeStream.outputMode("update").foreachBatch(_upsert_log(out_root))
     return run_available(builder, checkpoint)
 
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the final result of each stream over the whole table.
+
+
+STREAM_LOAD_SQL = RELOADED_ROWS_SQL
+STREAM_PAYLOAD_BARS_SQL = BAR_NORMALIZE_SQL
+
+STREAM_RUN_STATS_SQL = "WITH " + LOG_PARSE_CTE + """
+SELECT run_id, count(*) AS lines,
+    coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Total tickers analyzed'), 0)
+        AS total_tickers,
+    coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Successfully processed'), 0)
+        AS successful,
+    coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Failed'), 0) AS failed,
+    coalesce(arg_max(counter_value, line_no) FILTER (WHERE counter = 'Files uploaded'), 0)
+        AS files_uploaded,
+    coalesce(arg_min(strftime(range_start, '%Y-%m-%d') || ' to ' || strftime(range_end, '%Y-%m-%d'),
+                     line_no) FILTER (WHERE range_start IS NOT NULL AND range_end IS NOT NULL),
+             'Unknown') AS date_range
+FROM parsed GROUP BY run_id
+"""
+
+STREAM_STAGE_PROGRESS_SQL = """
+WITH k AS (SELECT *, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects)
+SELECT split_part(base, '_', 1) AS ticker, count(*) AS files, max(last_modified) AS last_file_at
+FROM k WHERE object_key LIKE '%.parquet' AND contains(base, '_') GROUP BY 1
+"""
