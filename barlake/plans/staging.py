@@ -7,6 +7,7 @@ replaces exactly the files it writes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -44,12 +45,15 @@ def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "202
           mode: str = "replace") -> StagedRun:
     """Write ``bars`` under ``root`` in ``layout``; return the manifest and the rows read back.
 
-    The manifest is computed (and the files written) before this returns.
+    The files are written before this returns. The manifest of this run is stored under
+    ``<root>/_manifests/<run token>`` (folders starting with '_' are not read as data), which
+    runs the writes exactly once and keeps a record of what each run wrote.
     """
-    manifest = write_named_files(keyed_rows(bars, layout, label), root, mode).persist()
-    manifest.count()
     spark = bars.sparkSession
-    return StagedRun(manifest=manifest, rows=read_named_files(spark, root))
+    token = uuid.uuid4().hex
+    path = f"{root.rstrip('/')}/_manifests/{token}"
+    write_named_files(keyed_rows(bars, layout, label), root, mode, token).write.parquet(path)
+    return StagedRun(manifest=spark.read.parquet(path), rows=read_named_files(spark, root))
 
 
 def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:

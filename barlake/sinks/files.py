@@ -28,7 +28,7 @@ WRITTEN = "WRITTEN"
 EXISTS = "EXISTS"
 
 
-def _writer(root: str, mode: str):
+def _writer(root: str, mode: str, token: str):
     """The per-group function: write one file, return one manifest row.
 
     It refers to nothing outside itself but plain values, so executors need not import this
@@ -36,6 +36,7 @@ def _writer(root: str, mode: str):
     """
     columns = list(FILE_COLUMNS)
     written, exists = WRITTEN, EXISTS
+    temp_prefix = f".{token}-"
 
     def write(table):
         import uuid
@@ -60,7 +61,7 @@ def _writer(root: str, mode: str):
         body = table.take(order).select(columns)
         folder = target.rsplit("/", 1)[0]
         fs.create_dir(folder, recursive=True)
-        temp = f"{folder}/.{uuid.uuid4().hex}.inprogress"
+        temp = f"{folder}/{temp_prefix}{uuid.uuid4().hex}.inprogress"
         pq.write_table(body, temp, filesystem=fs, compression="snappy")
         fs.move(temp, target)
         return pa.table(
@@ -72,16 +73,21 @@ def _writer(root: str, mode: str):
     return write
 
 
-def write_named_files(rows: DataFrame, root: str, mode: str = "replace") -> DataFrame:
+def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
+                      token: str = "") -> DataFrame:
     """Write ``rows`` (``object_key`` plus the eight file columns) as one file per key under
-    ``root``; returns the manifest (object_key, rows, status). The write runs when the manifest
-    is evaluated, so callers persist or collect it once."""
+    ``root``; returns the manifest (object_key, rows, status).
+
+    The write runs when the manifest is evaluated, so callers evaluate it once (for example by
+    writing it out). ``token`` names the run; it also keeps two runs' plans apart, so a cached
+    manifest of an earlier run is never mistaken for this one's.
+    """
     if mode not in ("replace", "create"):
         raise ValueError("mode must be 'replace' or 'create'")
     typed = rows.select(
         "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA]
     )
-    return typed.groupBy("object_key").applyInArrow(_writer(root, mode), MANIFEST_SCHEMA)
+    return typed.groupBy("object_key").applyInArrow(_writer(root, mode, token), MANIFEST_SCHEMA)
 
 
 def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
