@@ -1,9 +1,10 @@
 """Expressions over landed API response bodies.
 
 A body is JSON text ``{status, results: [{t, o, h, l, c, v, ...}], ...}``. ``with_parsed``
-parses each body once, with fixed schemas (never inferred), into three columns: whether it is
-a JSON object, the typed bar values, and each results element's field names (which tells a
-missing field apart from a JSON null). The labelling expressions read those columns.
+parses each body once with a fixed schema (never inferred), keeping every results element as
+a map from field name to its JSON text: that tells a missing field apart from a JSON null, and
+the bar values are typed from the map. A separate tokenizer pass tells whether the body is a
+complete JSON object at all. The labelling expressions read these columns.
 """
 
 from __future__ import annotations
@@ -16,11 +17,7 @@ from barlake.schema import ERROR, NO_DATA, OK
 # Fields every results element must carry.
 BAR_FIELDS = ["t", "o", "h", "l", "c", "v"]
 
-TYPED_SCHEMA = (
-    "status string, "
-    "results array<struct<t:bigint, o:double, h:double, l:double, c:double, v:double>>"
-)
-KEYED_SCHEMA = "results array<map<string,string>>"
+BODY_SCHEMA = "status string, results array<map<string,string>>"
 
 VALID = "_body_is_object"
 TYPED = "_body_typed"
@@ -30,13 +27,26 @@ FIELDS = "_body_fields"
 def with_parsed(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed body columns ``_body_is_object``, ``_body_typed``, ``_body_fields``."""
     b = F.col(body)
-    return df.withColumns(
+    parsed = df.withColumns(
         {
             VALID: F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False)),
-            TYPED: F.from_json(b, TYPED_SCHEMA),
-            FIELDS: F.transform(F.from_json(b, KEYED_SCHEMA).getField("results"), F.map_keys),
+            "_body_doc": F.from_json(b, BODY_SCHEMA),
         }
     )
+    elements = F.col("_body_doc").getField("results")
+    typed = F.struct(
+        F.col("_body_doc").getField("status").alias("status"),
+        F.transform(
+            elements,
+            lambda e: F.struct(
+                e.getItem("t").try_cast("bigint").alias("t"),
+                *[e.getItem(f).try_cast("double").alias(f) for f in BAR_FIELDS[1:]],
+            ),
+        ).alias("results"),
+    )
+    return parsed.withColumns({TYPED: typed, FIELDS: F.transform(elements, F.map_keys)}).drop(
+        "_body_doc"
+    )
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:
