@@ -19,8 +19,8 @@ PARQUET_SUFFIX = ".parquet"
 
 # Base name of a monthly file: ticker, four-digit year, two-digit month.
 MONTHLY_NAME = r"^(.+)_(\d{4})_(\d{2})\.parquet$"
-# First ISO date inside a name.
-ISO_DATE = r"(\d{4})-(\d{2})-\d{2}"
+# A date part inside a name: YYYY_MM, or an ISO date YYYY-MM-DD.
+DATE_PART = r"(\d{4})(?:_(\d{2})|-(\d{2})-\d{2})"
 
 LAYOUTS = ("monthly", "nested", "yearly", "consolidated", "range")
 
@@ -62,17 +62,20 @@ def monthly_period(key: Column) -> Column:
 def first_period(key: Column) -> Column:
     """``struct(year, month)`` of the base name's first date part, null if it has none.
 
-    The date part is the ``YYYY_MM`` of a monthly name, otherwise the first ISO date.
+    A date part is ``YYYY_MM`` or an ISO date ``YYYY-MM-DD``; the leftmost one counts.
     """
     name = base_name(key)
-    iso = F.when(
-        name.rlike(ISO_DATE),
+    month = F.coalesce(
+        F.nullif(F.regexp_extract(name, DATE_PART, 2), F.lit("")),
+        F.nullif(F.regexp_extract(name, DATE_PART, 3), F.lit("")),
+    )
+    return F.when(
+        name.rlike(DATE_PART),
         F.struct(
-            F.regexp_extract(name, ISO_DATE, 1).cast("int").alias("year"),
-            F.regexp_extract(name, ISO_DATE, 2).cast("int").alias("month"),
+            F.regexp_extract(name, DATE_PART, 1).cast("int").alias("year"),
+            month.cast("int").alias("month"),
         ),
     )
-    return F.coalesce(monthly_period(key), iso)
 
 
 def layout_key(layout: str, ticker: Column, date: Column, first: Column = None,

@@ -207,17 +207,18 @@ WHERE last_modified > TIMESTAMPTZ '2025-09-12 16:00:00+00'
 
 CURRENT_PERIOD_FILES_SQL = """
 WITH k AS (SELECT object_key, regexp_replace(object_key, '^.*/', '') AS base FROM stage_objects),
+p AS (
+    SELECT object_key, base,
+           regexp_extract(base, '([0-9]{4})(_([0-9]{2})|-([0-9]{2})-[0-9]{2})', 1) AS y,
+           coalesce(nullif(regexp_extract(base, '([0-9]{4})(_([0-9]{2})|-([0-9]{2})-[0-9]{2})', 3), ''),
+                    regexp_extract(base, '([0-9]{4})(_([0-9]{2})|-([0-9]{2})-[0-9]{2})', 4)) AS m
+    FROM k
+),
 f AS (
     SELECT object_key,
            contains(object_key, '2025') AND contains(object_key, '09') AS substring_match,
-           CASE WHEN regexp_matches(base, '^.+_[0-9]{4}_[0-9]{2}\\.parquet$')
-                    THEN regexp_extract(base, '_([0-9]{4})_([0-9]{2})\\.parquet$', 1) = '2025'
-                         AND regexp_extract(base, '_([0-9]{4})_([0-9]{2})\\.parquet$', 2) = '09'
-                WHEN regexp_matches(base, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                    THEN regexp_extract(base, '([0-9]{4})-([0-9]{2})-[0-9]{2}', 1) = '2025'
-                         AND regexp_extract(base, '([0-9]{4})-([0-9]{2})-[0-9]{2}', 2) = '09'
-                ELSE false END AS exact_match
-    FROM k
+           coalesce(y = '2025' AND m = '09', false) AS exact_match
+    FROM p
 )
 SELECT * FROM f WHERE substring_match OR exact_match
 """
