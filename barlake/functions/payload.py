@@ -27,11 +27,14 @@ FIELDS = "_body_fields"
 def with_parsed(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed body columns ``_body_is_object``, ``_body_typed``, ``_body_fields``."""
     b = F.col(body)
-    parsed = df.withColumns(
-        {
-            VALID: F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False)),
-            "_body_doc": F.from_json(b, BODY_SCHEMA),
-        }
+    # The parse is produced by a one-element generator: predicates and projections above it
+    # cannot be rewritten to repeat the parse, so each body is parsed exactly once.
+    parsed = df.select(
+        "*",
+        F.inline(F.array(F.struct(
+            F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False)).alias(VALID),
+            F.from_json(b, BODY_SCHEMA).alias("_body_doc"),
+        ))),
     )
     elements = F.col("_body_doc").getField("results")
     typed = F.struct(

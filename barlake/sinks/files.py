@@ -1,11 +1,12 @@
 """Staged bar files with exact object names.
 
 Spark's own writer names files ``part-...``; staged objects instead carry names that encode the
-ticker and period (``T_YYYY_MM.parquet`` and friends). ``write_named_files`` shuffles rows by
-object key so each key lands in exactly one group, and each group is written by its task as a
-single Snappy Parquet file with the eight file columns in order, rows sorted by date,
-timestamps as zone-less microseconds. A group is one ticker and one period, bounded by the
-trading days of that period, so no group is ever large.
+ticker and period (``T_YYYY_MM.parquet`` and friends). ``write_named_files`` hash-partitions
+rows by object key and sorts them by (key, date) inside each partition, so each key's rows
+reach exactly one task already in date order; the task streams them, batch by batch, into a
+single Snappy Parquet file with the eight file columns in order and zone-less microsecond
+timestamps. Memory per task is one Arrow batch, not one group, so even a key holding a large
+share of the rows is written without gathering it in memory.
 
 Files are written to a temporary name and moved into place, so a retried task replaces its
 own output and readers never see half a file. ``mode='replace'`` overwrites an existing key
@@ -16,7 +17,9 @@ untouched and reports them as ``EXISTS``.
 from __future__ import annotations
 
 import re
+from typing import Iterator, Tuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,46 +32,52 @@ EXISTS = "EXISTS"
 
 
 def _writer(root: str, mode: str, token: str):
-    """The per-group function: write one file, return one manifest row.
+    """The per-group function: stream one key's batches into one file, return one manifest row.
 
-    It refers to nothing outside itself but plain values, so executors need not import this
-    package to run it.
+    It refers to nothing outside itself but plain values and the Arrow module, so executors
+    need not import this package to run it.
     """
     columns = list(FILE_COLUMNS)
     written, exists = WRITTEN, EXISTS
     temp_prefix = f".{token}-"
 
-    def write(table):
+    def write(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+              ) -> Iterator[pa.RecordBatch]:
         import uuid
 
-        import pyarrow as pa
-        import pyarrow.compute as pc
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        key = table.column("object_key")[0].as_py()
+        object_key = key[0].as_py()
         if "://" in root:
             fs, base = pafs.FileSystem.from_uri(root)
         else:
             fs, base = pafs.LocalFileSystem(), root
-        base = base.rstrip("/")
-        target = f"{base}/{key}"
+        target = f"{base.rstrip('/')}/{object_key}"
+        out_schema = pa.schema([("object_key", pa.string()), ("rows", pa.int64()),
+                                ("status", pa.string())])
         if mode == "create" and fs.get_file_info(target).type != pafs.FileType.NotFound:
-            return pa.table({"object_key": [key], "rows": [0], "status": [exists]},
-                            schema=pa.schema([("object_key", pa.string()), ("rows", pa.int64()),
-                                              ("status", pa.string())]))
-        order = pc.sort_indices(table, sort_keys=[("OHLC_DATE", "ascending")])
-        body = table.take(order).select(columns)
+            for _ in batches:
+                pass
+            yield pa.RecordBatch.from_pydict(
+                {"object_key": [object_key], "rows": [0], "status": [exists]}, schema=out_schema)
+            return
         folder = target.rsplit("/", 1)[0]
         fs.create_dir(folder, recursive=True)
         temp = f"{folder}/{temp_prefix}{uuid.uuid4().hex}.inprogress"
-        pq.write_table(body, temp, filesystem=fs, compression="snappy")
-        fs.move(temp, target)
-        return pa.table(
-            {"object_key": [key], "rows": [body.num_rows], "status": [written]},
-            schema=pa.schema([("object_key", pa.string()), ("rows", pa.int64()),
-                              ("status", pa.string())]),
-        )
+        rows = 0
+        writer = None
+        for batch in batches:
+            body = batch.select(columns)
+            if writer is None:
+                writer = pq.ParquetWriter(temp, body.schema, filesystem=fs, compression="snappy")
+            writer.write_batch(body)
+            rows += body.num_rows
+        if writer is not None:
+            writer.close()
+            fs.move(temp, target)
+        yield pa.RecordBatch.from_pydict(
+            {"object_key": [object_key], "rows": [rows], "status": [written]}, schema=out_schema)
 
     return write
 
@@ -87,7 +96,8 @@ def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
     typed = rows.select(
         "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA]
     )
-    return typed.groupBy("object_key").applyInArrow(_writer(root, mode, token), MANIFEST_SCHEMA)
+    ordered = typed.repartition("object_key").sortWithinPartitions("object_key", "OHLC_DATE")
+    return ordered.groupBy("object_key").applyInArrow(_writer(root, mode, token), MANIFEST_SCHEMA)
 
 
 def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
