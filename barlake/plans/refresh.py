@@ -20,26 +20,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions import keys as K
 from barlake.functions import time as TM
-from barlake.functions.conform import accepted_rows
+from barlake.functions.conform import accepted_rows, conform
 from barlake.operators import quality as Q
 from barlake.operators.incremental import (
     DEFAULT_AS_OF,
+    INCREMENTAL_RANGES_CTE,
     high_water_mark,
     in_ranges,
     incremental_ranges,
     latest_per_day,
     ranges_for,
 )
-from barlake.operators.payloads import normalized
+from barlake.operators.payloads import NORMALIZED_BARS_CTE, normalized
 from barlake.operators.runs import run_verdict, summarize_outcomes
 from barlake.operators.universe import universe_tickers
 from barlake.plans.staging import stage
-from barlake.schema import BAR_TABLE, FILE_COLUMNS, LOADED
+from barlake.schema import BAR_TABLE, FILE_COLUMNS, LOADED, LOADED_STATUSES, PARTIALLY_LOADED
 from barlake.sinks import table as TB
 from barlake.sources.stage import list_stage, read_footers
-from barlake.operators.incremental import INCREMENTAL_RANGES_CTE
-from barlake.operators.payloads import NORMALIZED_BARS_CTE
 
 
 def newest_feed(responses: DataFrame) -> DataFrame:
@@ -77,23 +77,35 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
     feed = in_ranges(newest_feed(responses), ranges)
     # Stage: one new range-named file per ticker-month; existing files stay untouched.
     staged = stage(feed.select(*FILE_COLUMNS), stage_root, layout="range", mode="create")
-    # Load: only staged files the ledger has not seen; the ledger row is written last.
+    # Load: staged Parquet files the ledger has not seen, found from the listing alone; the
+    # new rows are conformed once, and the table rows and ledger counts both come from that.
+    listing = list_stage(spark, stage_root).persist()
     ledger = TB.read_ledger(spark, ledger_root)
-    done = ledger.filter(F.col("status") == LOADED).select("object_key")
-    new_files = staged.rows.join(done, on="object_key", how="left_anti")
-    load_id = TB.load_id_for(new_files.select("object_key").distinct())
+    done = ledger.filter(F.col("status").isin(*LOADED_STATUSES)).select("object_key")
+    new_keys = (
+        listing.filter(K.is_parquet(F.col("object_key")))
+        .select("object_key")
+        .join(done, on="object_key", how="left_anti")
+    )
+    load_id = TB.load_id_for(new_keys)
+    table_path = f"{table_root.rstrip('/')}/load-{load_id if load_id is not None else 'none'}"
     if load_id is not None:
-        conformed = accepted_rows(new_files.select(*FILE_COLUMNS))
-        TB.write_load(conformed, table_root, load_id)
-        per_file = new_files.groupBy("object_key").agg(F.count(F.lit(1)).alias("rows_parsed"))
+        new_rows = staged.rows.join(new_keys, on="object_key", how="left_semi")
+        conformed = conform(new_rows, keep=["object_key"]).persist()
+        TB.write_load(conformed.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
+        per_file = conformed.groupBy("object_key").agg(
+            F.count(F.lit(1)).alias("rows_parsed"), F.count_if(F.col("accepted")).alias("rows_loaded")
+        )
         report = per_file.select(
-            "object_key", F.lit(LOADED).alias("status"), "rows_parsed",
-            F.col("rows_parsed").alias("rows_loaded"), F.lit(0).cast("long").alias("errors_seen"),
+            "object_key",
+            F.when(F.col("rows_parsed") == F.col("rows_loaded"), F.lit(LOADED))
+            .otherwise(F.lit(PARTIALLY_LOADED)).alias("status"),
+            "rows_parsed", "rows_loaded",
+            (F.col("rows_parsed") - F.col("rows_loaded")).alias("errors_seen"),
         )
         TB.write_ledger(report, ledger_root, load_id, BAR_TABLE)
-        appended = TB.read_loads(spark, f"{table_root.rstrip('/')}/load-{load_id}")
-    else:
-        appended = TB.read_loads(spark, f"{table_root.rstrip('/')}/load-none")
+        conformed.unpersist()
+    appended = TB.read_loads(spark, table_path)
     # Report: a due ticker succeeds when it got at least one bar.
     got = appended.select(F.col("TICKER").alias("ticker")).distinct().withColumn("got", F.lit(True))
     outcomes = ranges.join(got, on="ticker", how="left").select(
@@ -101,8 +113,7 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
         F.coalesce(F.col("got"), F.lit(False)).alias("succeeded"),
     )
     summary = summarize_outcomes(outcomes)
-    # Verify the stage this run wrote to.
-    listing = list_stage(spark, stage_root).persist()
+    # Verify the stage this run wrote to, from the same listing.
     footers = read_footers(listing, stage_root)
     if verify_at is None:
         verify_at = dt.datetime.combine(as_of, dt.time(16), dt.timezone.utc)
