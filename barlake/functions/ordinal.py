@@ -24,12 +24,14 @@ _IDX = "_ord_idx"
 
 
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
-                 group: list[str] | None = None) -> DataFrame:
+                 group: list[str] | None = None, few_groups: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (within ``group``).
 
     Rows that tie on every ``order`` column take consecutive positions in an unspecified
     order. The offsets table has one row per (sort partition, group) pair, which stays far
-    below the row count as long as groups are large on average (tickers, column names).
+    below the row count as long as groups are large on average (tickers, column names). It
+    is broadcast when its size is bounded by the partition count: without groups, or with
+    ``few_groups`` (a fixed handful such as column names); otherwise Spark picks the join.
     """
     group = group or []
     keys = [F.col(g) for g in group] + list(order)
@@ -52,8 +54,9 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
         F.col("_ord_first"),
         F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_offset"),
     )
-    # One row per (partition, group): small by construction, so it is broadcast.
-    joined = ranked.join(F.broadcast(offsets), on=[_PID, *group], how="inner")
+    bounded = not group or few_groups
+    joined = ranked.join(F.broadcast(offsets) if bounded else offsets, on=[_PID, *group],
+                         how="inner")
     position = F.col("_ord_offset") + (F.col(_IDX) - F.col("_ord_first")) + 1
     return joined.withColumn(name, position.cast("long")).drop(
         _PID, _IDX, "_ord_offset", "_ord_first"

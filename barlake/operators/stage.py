@@ -149,7 +149,7 @@ def describe_bars(staged: DataFrame) -> DataFrame:
     """
     values = _long_values(staged)
     moments = _moments(values)
-    ranked = with_ordinal(values, [F.col("value")], name="pos", group=["column"])
+    ranked = with_ordinal(values, [F.col("value")], name="pos", group=["column"], few_groups=True)
     targets = moments.select(
         "column",
         F.explode(
