@@ -212,6 +212,10 @@ def unreadable_objects(spark, folder):
     return ST.unreadable_objects(_t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"))
 
 
+def stage_redundancy(spark, folder):
+    return ST.stage_redundancy(_t(spark, folder, "staged_bars"))
+
+
 def file_profile(spark, folder):
     return ST.file_profile(_t(spark, folder, "staged_bars"))
 
@@ -333,6 +337,11 @@ def load_compare(spark, folder, target: str = "DAILY_BARS_LOADTEST"):
     return LD.load_compare(_t(spark, folder, "load_runs"), _t(spark, folder, "load_results"), target)
 
 
+def load_latency(spark, folder):
+    return LD.load_latency(_t(spark, folder, "stage_objects"), _t(spark, folder, "load_results"),
+                           _t(spark, folder, "load_runs"))
+
+
 def load_failures(spark, folder):
     return LD.load_failures(_t(spark, folder, "load_results"), _t(spark, folder, "load_runs"))
 

@@ -387,3 +387,47 @@ SELECT t.object_key,
             AS BIGINT) AS errors_seen
 FROM todo t LEFT JOIN counts k ON k.object_key = t.object_key
 """
+
+
+# ----------------------------------------------------------------------------- latency and copies
+
+
+def load_latency(listing: DataFrame, ledger: DataFrame, runs: DataFrame,
+                 target: str = BAR_TABLE) -> DataFrame:
+    """Per staged Parquet object: when it landed, when a load first put it into ``target``,
+    and the seconds in between (null while it was never loaded).
+
+    A load may start before a file's recorded modification time when the file was copied in
+    late; the latency is then negative, which is what the report should show.
+    """
+    started = runs.select("load_id", "started_at")
+    loaded = (
+        ledger.filter((F.col("target_table") == target) & F.col("status").isin(*LOADED_STATUSES))
+        .join(started, on="load_id", how="left")
+        .groupBy("object_key")
+        .agg(F.min("started_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("loads"))
+    )
+    parquet = listing.filter(K.is_parquet(F.col("object_key"))).select("object_key", "last_modified")
+    joined = parquet.join(loaded, on="object_key", how="left")
+    return joined.select(
+        "object_key",
+        "last_modified",
+        "first_loaded_at",
+        _seconds(F.col("last_modified"), F.col("first_loaded_at")).alias("latency_seconds"),
+        F.coalesce(F.col("loads"), F.lit(0)).cast("long").alias("loads"),
+    )
+
+
+LOAD_LATENCY_SQL = """
+WITH l AS (
+    SELECT r.object_key, min(u.started_at) AS first_loaded_at, count(*) AS loads
+    FROM load_results r LEFT JOIN load_runs u ON u.load_id = r.load_id
+    WHERE r.target_table = 'DAILY_BARS' AND r.status IN ('LOADED', 'PARTIALLY_LOADED')
+    GROUP BY r.object_key
+)
+SELECT s.object_key, s.last_modified, l.first_loaded_at,
+       (epoch_us(l.first_loaded_at) - epoch_us(s.last_modified)) / 1e6 AS latency_seconds,
+       CAST(coalesce(l.loads, 0) AS BIGINT) AS loads
+FROM stage_objects s LEFT JOIN l ON l.object_key = s.object_key
+WHERE s.object_key LIKE '%.parquet'
+"""

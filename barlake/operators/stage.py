@@ -377,3 +377,38 @@ SELECT tk.ticker,
 FROM tk
 """
 
+
+
+# ----------------------------------------------------------------------------- duplicate files
+
+
+def stage_redundancy(staged: DataFrame) -> DataFrame:
+    """Per staged object: rows, rows whose eight values also appear in another object, and
+    whether every row does (the file adds nothing and can be purged before a reload).
+
+    Rows are grouped by their value tuple to count the distinct objects holding it; a tuple
+    staged in many files (a canary bar in every probe file) is counted by a distinct
+    aggregation, never gathered into one list.
+    """
+    value = F.struct(*[F.col(c) for c in FILE_COLUMNS]).alias("_v")
+    holders = staged.groupBy(value).agg(F.count_distinct("object_key").alias("_holders"))
+    tagged = staged.select("object_key", value).join(holders, on="_v", how="inner")
+    per_file = tagged.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_holders") > 1).alias("shared_rows"),
+    )
+    return per_file.withColumn("redundant", F.col("shared_rows") == F.col("rows"))
+
+
+STAGE_REDUNDANCY_SQL = """
+WITH v AS (
+    SELECT object_key, (TICKER, OHLC_DATE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, CLOSE_PRICE,
+                        TRADING_VOLUME, OHLC_TIMESTAMP) AS val
+    FROM staged_bars
+),
+h AS (SELECT val, count(DISTINCT object_key) AS holders FROM v GROUP BY val)
+SELECT v.object_key, count(*) AS rows, count_if(h.holders > 1) AS shared_rows,
+       count_if(h.holders > 1) = count(*) AS redundant
+FROM v JOIN h ON h.val IS NOT DISTINCT FROM v.val
+GROUP BY v.object_key
+"""
