@@ -17,8 +17,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     once on the session so every later call agrees.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if root and not context.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder; make it the named one.
+        context.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
