@@ -190,3 +190,22 @@ def test_layout_reads_back_whole_and_prunes(spark, small_dir, scratch_dir):
     plan = LY.read_layout(spark, root).filter("year = 2025 AND month = 9")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
+
+
+def test_run_stats_stream_handles_lines_in_any_order(spark, small_dir, scratch_dir):
+    logs = t(spark, small_dir, "run_logs")
+    arrivals = f"{scratch_dir}/runs-stream/arrivals"
+    work = f"{scratch_dir}/runs-stream"
+    # Later lines arrive first: the batch with the highest line numbers lands before the rest.
+    late, early = logs.filter("line_no > 10"), logs.filter("line_no <= 10")
+    for i, part in enumerate([late, early]):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{arrivals}/tmp{i}")
+        for f in glob.glob(f"{arrivals}/tmp{i}/*.parquet"):
+            os.replace(f, f"{arrivals}/run_logs-{i}.parquet")
+        SJ.stream_run_stats(table_stream(spark, arrivals, "run_logs", logs.schema),
+                            f"{work}/out", f"{work}/checkpoint")
+    got = SJ.latest_rows(spark, f"{work}/out", "run_id", SJ.RUN_STATS_SCHEMA)
+    from barlake.operators.runs import log_parse
+
+    expected = SJ.run_stats_aggregate(log_parse(logs)).select(*got.columns)
+    assert multiset(got) == multiset(expected)
