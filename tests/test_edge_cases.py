@@ -263,3 +263,34 @@ def test_log_lines_without_prefix_keep_the_whole_line(spark):
     stats = RN.log_run_stats(logs).first()
     assert stats["failed_run"] and stats["date_range"] == "2025-03-01 to 2025-03-07"
     assert len(stats["tail"]) == 3
+
+
+def test_purge_manifest_batches_and_leftovers(spark):
+    from barlake.operators import loads as LD
+
+    at = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    keys = [f"K{i:05d}_2024_01.parquet" for i in range(2503)]
+    listing = spark.createDataFrame([(k, 1, at) for k in keys], LISTING_SCHEMA)
+    ledger = spark.createDataFrame([], "object_key string, target_table string, status string")
+    manifest = LD.purge_manifest(listing, ledger)
+    batches = {r["object_key"]: r["batch"] for r in manifest.collect()}
+    assert batches[keys[0]] == 0 and batches[keys[999]] == 0 and batches[keys[1000]] == 1
+    assert batches[keys[2502]] == 2 and len(batches) == len(keys)
+    after = listing.filter(F.col("object_key") >= keys[2500])
+    assert sorted(r["object_key"] for r in LD.purge_leftovers(manifest, after).collect()) == keys[2500:]
+
+
+def test_run_report_renders_one_json_document_per_run(spark):
+    logs = spark.createDataFrame([
+        (7, 1, "2025-03-01 09:00:00,000 - INFO - Processing ticker 1/1: ABC"),
+        (7, 2, "2025-03-01 09:00:01,000 - INFO - ABC: fetching from 2025-02-22 to 2025-02-28"),
+        (7, 3, "2025-03-01 10:02:03,500 - INFO - Total tickers analyzed: 1"),
+        (7, 4, "2025-03-01 10:02:03,600 - INFO - Successfully processed: 1"),
+        (7, 5, "2025-03-01 10:02:03,700 - INFO - Failed: 0"),
+        (7, 6, "2025-03-01 10:02:04,900 - INFO - Files uploaded: 1"),
+    ], "run_id bigint, line_no int, line string")
+    report = RN.run_report(logs).first()
+    assert (report["status"], report["execution_time"], report["success_rate"]) == (
+        "SUCCESS", "01:02:04", 100.0)
+    doc = json.loads(RN.run_report_json(RN.run_report(logs)).first()["json"])
+    assert doc["date_range"] == "2025-02-22 to 2025-02-28" and doc["files_uploaded"] == 1
