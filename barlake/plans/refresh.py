@@ -74,7 +74,10 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
     spark = universe.sparkSession
     as_of = TM.to_date_py(as_of)
     ranges = incremental_ranges(universe, bars, as_of).persist()
-    feed = in_ranges(newest_feed(responses), ranges)
+    # Only responses for tickers with a range are parsed, and bars are cut to the ranges
+    # before the newest response per ticker-day is picked.
+    due = responses.join(ranges.select("ticker"), on="ticker", how="left_semi")
+    feed = latest_per_day(in_ranges(normalized(due, keep=["requested_at"]), ranges))
     # Stage: one new range-named file per ticker-month; existing files stay untouched.
     staged = stage(feed.select(*FILE_COLUMNS), stage_root, layout="range", mode="create")
     # Load: staged Parquet files the ledger has not seen, found from the listing alone; the

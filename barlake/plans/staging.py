@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import keys as K
@@ -30,14 +30,15 @@ class StagedRun:
 def keyed_rows(bars: DataFrame, layout: str, label: str = "2023_2025") -> DataFrame:
     """``bars`` with the ``object_key`` each row is staged under in ``layout``.
 
-    The range layout names a ticker-month file after its own first and last dates, taken with
-    a window over the ticker-month (bounded by the trading days of one month).
+    The range layout names a ticker-month file after its own first and last dates, which are
+    only known once the month's rows are together; its ``object_key`` is the ticker-month, and
+    the writer names the file from the date-sorted rows it receives.
     """
     t, d = F.col("TICKER"), F.col("OHLC_DATE")
     if layout == "range":
-        month = Window.partitionBy("TICKER", F.date_format(d, "yyyy-MM"))
-        first, last = F.min(d).over(month), F.max(d).over(month)
-        return bars.withColumn("object_key", K.layout_key("range", t, d, first, last))
+        return bars.withColumn(
+            "object_key", F.concat(t, F.lit("\u0000"), F.date_format(d, "yyyy-MM"))
+        )
     return bars.withColumn("object_key", K.layout_key(layout, t, d, label=label))
 
 
@@ -52,7 +53,8 @@ def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "202
     spark = bars.sparkSession
     token = uuid.uuid4().hex
     path = f"{root.rstrip('/')}/_manifests/{token}"
-    write_named_files(keyed_rows(bars, layout, label), root, mode, token).write.parquet(path)
+    write_named_files(keyed_rows(bars, layout, label), root, mode, token,
+                      range_names=layout == "range").write.parquet(path)
     return StagedRun(manifest=spark.read.parquet(path), rows=read_named_files(spark, root))
 
 

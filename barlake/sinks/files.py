@@ -31,7 +31,7 @@ WRITTEN = "WRITTEN"
 EXISTS = "EXISTS"
 
 
-def _writer(root: str, mode: str, token: str):
+def _writer(root: str, mode: str, token: str, range_names: bool):
     """The per-group function: stream one key's batches into one file, return one manifest row.
 
     It refers to nothing outside itself but plain values and the Arrow module, so executors
@@ -48,48 +48,69 @@ def _writer(root: str, mode: str, token: str):
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        object_key = key[0].as_py()
         if "://" in root:
             fs, base = pafs.FileSystem.from_uri(root)
         else:
             fs, base = pafs.LocalFileSystem(), root
-        target = f"{base.rstrip('/')}/{object_key}"
+        base = base.rstrip("/")
         out_schema = pa.schema([("object_key", pa.string()), ("rows", pa.int64()),
                                 ("status", pa.string())])
-        if mode == "create" and fs.get_file_info(target).type != pafs.FileType.NotFound:
+
+        def done(object_key, rows, status):
+            return pa.RecordBatch.from_pydict(
+                {"object_key": [object_key], "rows": [rows], "status": [status]}, schema=out_schema)
+
+        def present(path):
+            return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+        object_key = None if range_names else key[0].as_py()
+        if object_key is not None and mode == "create" and present(f"{base}/{object_key}"):
             for _ in batches:
                 pass
-            yield pa.RecordBatch.from_pydict(
-                {"object_key": [object_key], "rows": [0], "status": [exists]}, schema=out_schema)
+            yield done(object_key, 0, exists)
             return
-        folder = target.rsplit("/", 1)[0]
-        fs.create_dir(folder, recursive=True)
-        temp = f"{folder}/{temp_prefix}{uuid.uuid4().hex}.inprogress"
-        rows = 0
-        writer = None
+        fs.create_dir(base, recursive=True)
+        temp = f"{base}/{temp_prefix}{uuid.uuid4().hex}.inprogress"
+        rows, writer, ticker, first, last = 0, None, None, None, None
         for batch in batches:
             body = batch.select(columns)
+            if body.num_rows == 0:
+                continue
             if writer is None:
                 writer = pq.ParquetWriter(temp, body.schema, filesystem=fs, compression="snappy")
+                ticker = body.column("TICKER")[0].as_py()
+                first = body.column("OHLC_DATE")[0].as_py()
+            last = body.column("OHLC_DATE")[body.num_rows - 1].as_py()
             writer.write_batch(body)
             rows += body.num_rows
-        if writer is not None:
-            writer.close()
-            fs.move(temp, target)
-        yield pa.RecordBatch.from_pydict(
-            {"object_key": [object_key], "rows": [rows], "status": [written]}, schema=out_schema)
+        if writer is None:
+            return
+        writer.close()
+        if range_names:
+            # Rows arrive in date order: the first and last rows carry the group's date range.
+            object_key = f"{ticker}_{first:%Y-%m-%d}_{last:%Y-%m-%d}.parquet"
+        target = f"{base}/{object_key}"
+        if mode == "create" and present(target):
+            fs.delete_file(temp)
+            yield done(object_key, 0, exists)
+            return
+        fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        fs.move(temp, target)
+        yield done(object_key, rows, written)
 
     return write
 
 
 def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
-                      token: str = "") -> DataFrame:
+                      token: str = "", range_names: bool = False) -> DataFrame:
     """Write ``rows`` (``object_key`` plus the eight file columns) as one file per key under
     ``root``; returns the manifest (object_key, rows, status).
 
     The write runs when the manifest is evaluated, so callers evaluate it once (for example by
     writing it out). ``token`` names the run; it also keeps two runs' plans apart, so a cached
-    manifest of an earlier run is never mistaken for this one's.
+    manifest of an earlier run is never mistaken for this one's. With ``range_names`` the
+    ``object_key`` column only groups rows, and each file is named
+    ``<ticker>_<first date>_<last date>.parquet`` from the rows it receives.
     """
     if mode not in ("replace", "create"):
         raise ValueError("mode must be 'replace' or 'create'")
@@ -97,7 +118,8 @@ def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
         "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA]
     )
     ordered = typed.repartition("object_key").sortWithinPartitions("object_key", "OHLC_DATE")
-    return ordered.groupBy("object_key").applyInArrow(_writer(root, mode, token), MANIFEST_SCHEMA)
+    writer = _writer(root, mode, token, range_names)
+    return ordered.groupBy("object_key").applyInArrow(writer, MANIFEST_SCHEMA)
 
 
 def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
