@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import keys as K
-from barlake.sinks.files import read_named_files, write_named_files
+from barlake.session import fresh_folder
+from barlake.sinks.files import read_named_files, remove_leftovers, write_named_files
 from barlake.schema import FILE_COLUMNS
 from barlake.operators.payloads import NORMALIZED_BARS_CTE
 
@@ -46,15 +47,17 @@ def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "202
           mode: str = "replace") -> StagedRun:
     """Write ``bars`` under ``root`` in ``layout``; return the manifest and the rows read back.
 
-    The files are written before this returns. The manifest of this run is stored under
-    ``<root>/_manifests/<run token>`` (folders starting with '_' are not read as data), which
-    runs the writes exactly once and keeps a record of what each run wrote.
+    The files are written before this returns. The manifest of this run is stored in a fresh
+    folder below the checkpoint folder, which runs the writes exactly once and keeps a record
+    of what each run wrote without adding objects to the stage. Temporary files that a failed
+    task attempt of this run left behind are removed afterwards.
     """
     spark = bars.sparkSession
     token = uuid.uuid4().hex
-    path = f"{root.rstrip('/')}/_manifests/{token}"
+    path = fresh_folder(spark, "manifests")
     write_named_files(keyed_rows(bars, layout, label), root, mode, token,
                       range_names=layout == "range").write.parquet(path)
+    remove_leftovers(spark, root, token)
     return StagedRun(manifest=spark.read.parquet(path), rows=read_named_files(spark, root))
 
 

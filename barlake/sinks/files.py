@@ -122,6 +122,37 @@ def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
     return ordered.groupBy("object_key").applyInArrow(writer, MANIFEST_SCHEMA)
 
 
+def remove_leftovers(spark, root: str, token: str) -> int:
+    """Delete the temporary files run ``token`` left under ``root`` (from task attempts that
+    failed before moving their file into place); returns how many were removed.
+
+    Only names this run made are touched: ``.<token>-<uuid>.inprogress``. The scan runs in a
+    task, so the stage listing never passes through the driver.
+    """
+    prefix = f".{token}-"
+
+    def sweep(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        if "://" in root:
+            fs, base = pafs.FileSystem.from_uri(root)
+        else:
+            fs, base = pafs.LocalFileSystem(), root
+        removed = 0
+        for _ in batches:
+            infos = fs.get_file_info(pafs.FileSelector(base.rstrip("/"), allow_not_found=True))
+            for info in infos:
+                if info.base_name.startswith(prefix) and info.base_name.endswith(".inprogress"):
+                    fs.delete_file(info.path)
+                    removed += 1
+        yield pa.RecordBatch.from_pydict({"removed": [removed]})
+
+    one = spark.createDataFrame([(1,)], "x int")
+    row = one.mapInArrow(sweep, "removed bigint").first()
+    return int(row[0]) if row else 0
+
+
 def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
     """Rows of every Parquet file under ``root`` (recursively) with the key relative to it."""
     path = root.rstrip("/")

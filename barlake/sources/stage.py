@@ -1,9 +1,11 @@
 """A stage folder read as tables: its object listing and the footers of its Parquet objects.
 
-The listing uses Spark's ``binaryFile`` source with only path, length and modification time
-selected, so file contents are never read. Footers are read on executors: the listing of
-Parquet paths is spread over tasks and each task opens only the footers of its paths with
-Arrow, so checking every file of a large stage is as parallel as the cluster.
+The listing runs on executors with Arrow's filesystem layer: one task lists the entries at the
+top of the stage, and every subfolder is then listed recursively by its own task. Unlike a
+Spark file scan it keeps zero-byte objects and names starting with '_' or '.', which are
+exactly the broken objects verification must see. Footers are read on executors too: the
+Parquet keys are spread over tasks and each task opens only the footers of its keys, so
+checking every file of a large stage is as parallel as the cluster.
 """
 
 from __future__ import annotations
@@ -24,19 +26,52 @@ def _relative(path_col, root: str):
     return F.url_decode(F.element_at(F.split(path_col, re.escape(plain + "/"), 2), 2))
 
 
-def list_stage(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key, size_bytes, last_modified`` of every file below ``root``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    return files.select(
-        _relative(F.col("path"), root).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+LISTING_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp, is_dir boolean"
+
+
+def _lister(root: str, recursive: bool):
+    """Per task: list the given relative paths (a folder's own entries, or everything below)."""
+
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        if "://" in root:
+            fs, base = pafs.FileSystem.from_uri(root)
+        else:
+            fs, base = pafs.LocalFileSystem(), root
+        base = base.rstrip("/")
+        schema = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64()),
+                            ("last_modified", pa.timestamp("us", tz="UTC")),
+                            ("is_dir", pa.bool_())])
+        for batch in batches:
+            for rel in batch.column("object_key").to_pylist():
+                where = f"{base}/{rel}" if rel else base
+                infos = fs.get_file_info(pafs.FileSelector(where, recursive=recursive))
+                rows = {n: [] for n in schema.names}
+                for info in infos:
+                    rows["object_key"].append(info.path[len(base) + 1:])
+                    rows["size_bytes"].append(info.size or 0)
+                    rows["last_modified"].append(info.mtime)
+                    rows["is_dir"].append(info.type == pafs.FileType.Directory)
+                yield pa.RecordBatch.from_pydict(rows, schema=schema)
+
+    return run
+
+
+def list_stage(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
+    """``object_key, size_bytes, last_modified`` of every file below ``root``, empty ones too.
+
+    Folders themselves are not listed (an object store has no folder objects unless a marker
+    was written, and a marker is then a file).
+    """
+    start = spark.createDataFrame([("",)], "object_key string")
+    top = start.mapInArrow(_lister(root, recursive=False), LISTING_SCHEMA)
+    parts = parallelism or spark.sparkContext.defaultParallelism
+    folders = top.filter("is_dir").select("object_key").repartition(parts)
+    below = folders.mapInArrow(_lister(root, recursive=True), LISTING_SCHEMA)
+    files = top.filter(~F.col("is_dir")).unionByName(below.filter(~F.col("is_dir")))
+    return files.select("object_key", "size_bytes", "last_modified")
 
 
 def _footer_reader(root: str):
@@ -79,3 +114,30 @@ def read_footers(listing: DataFrame, root: str) -> DataFrame:
     """Footers of the readable Parquet objects of a listing of ``root``."""
     parquet = listing.filter(F.col("object_key").endswith(".parquet")).select("object_key")
     return parquet.mapInArrow(_footer_reader(root), FOOTER_SCHEMA)
+
+
+def read_stage_rows(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """Rows of staged Parquet objects below ``root`` as ``object_key, file_row`` plus the eight
+    file columns; only the objects named in ``keys`` when given.
+
+    Columns are resolved by name against the bar file schema; callers pass only objects whose
+    footers passed the loader's checks.
+    """
+    from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS
+
+    base = root.rstrip("/")
+    reader = spark.read.schema(BAR_FILE_SCHEMA)
+    if keys is None:
+        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
+            .parquet(base)
+    elif keys:
+        df = reader.parquet(*[f"{base}/{k}" for k in keys])
+    else:
+        return spark.createDataFrame(
+            [], "object_key string, file_row int, " + ", ".join(
+                f"{f.name} {f.dataType.simpleString()}" for f in BAR_FILE_SCHEMA))
+    return df.select(
+        _relative(F.col("_metadata.file_path"), root).alias("object_key"),
+        F.col("_metadata.row_index").cast("int").alias("file_row"),
+        *FILE_COLUMNS,
+    )

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from barlake.functions import logs as L
 from barlake.functions import keys as K
-from barlake.operators.loads import load_plan
+from barlake.operators.loads import footer_verdict, load_plan
 from barlake.operators.payloads import labelled, normalized
 from barlake.operators.runs import log_parse
 from barlake.schema import BAR_TABLE, FILE_COLUMNS
 from barlake.sinks import table as TB
+from barlake.sources.stage import read_footers, read_stage_rows
 from barlake.streaming import run_available
 from barlake.operators.loads import RELOADED_ROWS_SQL
 from barlake.operators.payloads import BAR_NORMALIZE_SQL
@@ -40,13 +41,20 @@ def _read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
 # ----------------------------------------------------------------------------- stream_load
 
 
-def stream_load(listing_stream: DataFrame, footers: DataFrame, staged: DataFrame,
-                table_root: str, ledger_root: str, checkpoint: str, target: str = BAR_TABLE):
+def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
+                table_root: str, ledger_root: str, checkpoint: str, target: str = BAR_TABLE,
+                stage_root: str | None = None):
     """Load each newly listed Parquet object once; runs over what is available and stops.
 
     Per micro-batch: the batch's Parquet keys, less keys an earlier batch already recorded in
     the ledger, are checked and conformed as a bulk load does; accepted rows go to the table
     folder of the batch and one ledger row per file (load id = batch id) is written last.
+
+    With ``stage_root`` the objects are read from the stage itself: the footers of the batch's
+    new objects are read on executors, and only the loadable objects are read, by path, so a
+    batch costs what its own files cost however large the stage grows (a batch holds at most
+    ``maxFilesPerTrigger`` objects). Otherwise ``footers`` and ``staged`` are tables of the
+    stage's footers and rows.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +67,16 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame, staged: DataFrame
         if fresh.isEmpty():
             fresh.unpersist()
             return
-        report, rows = load_plan(fresh, footers, staged)
+        if stage_root is None:
+            batch_footers, batch_rows = footers, staged
+        else:
+            batch_footers = read_footers(fresh, stage_root).persist()
+            loadable = fresh.join(
+                footer_verdict(batch_footers).filter("loadable"), on="object_key", how="left_semi"
+            )
+            paths = [r["object_key"] for r in loadable.collect()]
+            batch_rows = read_stage_rows(spark, stage_root, paths)
+        report, rows = load_plan(fresh, batch_footers, batch_rows)
         TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS),
                       table_root, batch_id)
         TB.write_ledger(report, ledger_root, batch_id, target)

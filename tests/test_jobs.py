@@ -209,3 +209,35 @@ def test_run_stats_stream_handles_lines_in_any_order(spark, small_dir, scratch_d
 
     expected = SJ.run_stats_aggregate(log_parse(logs)).select(*got.columns)
     assert multiset(got) == multiset(expected)
+
+
+def test_stream_load_reads_a_real_stage_by_path(spark, small_dir, scratch_dir):
+    from barlake.sources.stage import list_stage
+
+    responses = t(spark, small_dir, "api_responses")
+    stage_root = f"{scratch_dir}/real-stage/objects"
+    run = SG.stage(PL.run_bars(responses, PL.default_run_id(responses)), stage_root, "monthly")
+    # A zero-byte object and a file without the OPEN_PRICE column, made up for the test: both
+    # must be reported as failed loads and contribute no rows.
+    open(f"{stage_root}/EMPTY_2024_01.parquet", "wb").close()
+    good = SG.read_back(run)
+    good.filter(F.col("object_key") == F.lit(good.first()["object_key"])).drop(
+        "object_key", "OPEN_PRICE").coalesce(1).write.parquet(f"{scratch_dir}/real-stage/tmp")
+    for f in glob.glob(f"{scratch_dir}/real-stage/tmp/*.parquet"):
+        os.replace(f, f"{stage_root}/NOOPEN_2024_01.parquet")
+    listing = list_stage(spark, stage_root)
+    arrivals = f"{scratch_dir}/real-stage/arrivals"
+    listing.coalesce(1).write.parquet(f"{arrivals}/tmp")
+    for f in glob.glob(f"{arrivals}/tmp/*.parquet"):
+        os.replace(f, f"{arrivals}/stage_objects-0.parquet")
+    work = f"{scratch_dir}/real-stage"
+    SJ.stream_load(table_stream(spark, arrivals, "stage_objects", listing.schema), None, None,
+                   f"{work}/table", f"{work}/ledger", f"{work}/checkpoint",
+                   stage_root=stage_root)
+    ledger = {r["object_key"]: r["status"] for r in TB.read_ledger(spark, f"{work}/ledger").collect()}
+    assert ledger["EMPTY_2024_01.parquet"] == "LOAD_FAILED"
+    assert ledger["NOOPEN_2024_01.parquet"] == "LOAD_FAILED"
+    from barlake.functions.conform import accepted_rows
+
+    expected = accepted_rows(good.drop("object_key"))
+    assert multiset(TB.read_loads(spark, f"{work}/table")) == multiset(expected)
