@@ -14,10 +14,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.loads import load_candidates, load_plan
+from barlake.operators.loads import RELOADED_ROWS_SQL, footer_verdict, load_candidates, load_plan
 from barlake.schema import BAR_TABLE, FILE_COLUMNS
 from barlake.sinks import table as TB
-from barlake.operators.loads import RELOADED_ROWS_SQL
+from barlake.sources.stage import read_footers, read_stage_rows
+
+
+def from_stage(candidates: DataFrame, stage_root: str) -> tuple[DataFrame, DataFrame]:
+    """(footers, rows) of the candidate objects of a real stage folder.
+
+    Footers are read on executors; rows are read by path from the loadable candidates only,
+    so a file the loader rejects (wrong types, missing columns, not Parquet) is never opened
+    by the row scan. The paths of the loadable candidates are the one list the driver holds:
+    the files this load reads.
+    """
+    spark = candidates.sparkSession
+    footers = read_footers(candidates, stage_root).persist()
+    loadable = candidates.join(
+        footer_verdict(footers).filter("loadable"), on="object_key", how="left_semi"
+    )
+    return footers, read_stage_rows(spark, stage_root, [r["object_key"] for r in loadable.collect()])
 
 
 @dataclass
@@ -27,13 +43,15 @@ class LoadResult:
     rows: DataFrame
 
 
-def bulk_load(listing: DataFrame, footers: DataFrame, staged: DataFrame, ledger: DataFrame,
-              table_root: str, ledger_root: str, force: bool = False,
-              target: str = BAR_TABLE) -> LoadResult:
+def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
+              ledger: DataFrame, table_root: str, ledger_root: str, force: bool = False,
+              target: str = BAR_TABLE, stage_root: str | None = None) -> LoadResult:
     """Load every staged Parquet object not yet loaded into ``target``.
 
     ``ledger`` is the load history so far (earlier ledgers plus ``ledger_root``'s rows).
-    Returns the per-file report of this load and the rows it appended.
+    ``footers`` and ``staged`` are the stage's footer and row tables; with ``stage_root`` they
+    are read from the stage folder instead (see ``from_stage``). Returns the per-file report
+    of this load and the rows it appended.
     """
     spark = listing.sparkSession
     candidates = load_candidates(listing, ledger, force, target).persist()
@@ -42,6 +60,8 @@ def bulk_load(listing: DataFrame, footers: DataFrame, staged: DataFrame, ledger:
         empty = spark.createDataFrame([], "object_key string, status string, rows_parsed bigint, "
                                           "rows_loaded bigint, errors_seen bigint")
         return LoadResult(None, empty, TB.read_loads(spark, f"{table_root}/load-none"))
+    if stage_root is not None:
+        footers, staged = from_stage(candidates, stage_root)
     report, rows = load_plan(candidates, footers, staged)
     accepted = rows.filter(F.col("accepted")).select(*FILE_COLUMNS)
     TB.write_load(accepted, table_root, load_id)
@@ -52,8 +72,9 @@ def bulk_load(listing: DataFrame, footers: DataFrame, staged: DataFrame, ledger:
     return LoadResult(load_id, report, appended)
 
 
-def truncate_reload(listing: DataFrame, footers: DataFrame, staged: DataFrame,
-                    table_root: str, ledger_root: str, target: str = BAR_TABLE) -> LoadResult:
+def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
+                    table_root: str, ledger_root: str, target: str = BAR_TABLE,
+                    stage_root: str | None = None) -> LoadResult:
     """Empty the table and its ledger, then load every staged Parquet object again.
 
     The table folder is written with Spark's overwrite mode, which clears it before the new
@@ -66,6 +87,8 @@ def truncate_reload(listing: DataFrame, footers: DataFrame, staged: DataFrame,
     no_history = spark.createDataFrame([], "object_key string, target_table string, status string")
     candidates = load_candidates(listing, no_history, force=True, target=target).persist()
     load_id = TB.load_id_for(candidates) or 1
+    if stage_root is not None:
+        footers, staged = from_stage(candidates, stage_root)
     report, rows = load_plan(candidates, footers, staged)
     accepted = rows.filter(F.col("accepted")).select(*FILE_COLUMNS)
     TB.write_load(accepted, table_root, load_id, replace_table=True)

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions import logs as L
 from barlake.functions import keys as K
-from barlake.operators.loads import footer_verdict, load_plan
-from barlake.operators.payloads import labelled, normalized
-from barlake.operators.runs import log_parse
+from barlake.functions import logs as L
+from barlake.operators.loads import RELOADED_ROWS_SQL, load_plan
+from barlake.operators.payloads import BAR_NORMALIZE_SQL, labelled, normalized
+from barlake.operators.runs import LOG_PARSE_CTE, log_parse
+from barlake.plans.loading import from_stage
 from barlake.schema import BAR_TABLE, FILE_COLUMNS
 from barlake.sinks import table as TB
-from barlake.sources.stage import read_footers, read_stage_rows
 from barlake.streaming import run_available
-from barlake.operators.loads import RELOADED_ROWS_SQL
-from barlake.operators.payloads import BAR_NORMALIZE_SQL
-from barlake.operators.runs import LOG_PARSE_CTE
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -70,12 +67,7 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
         if stage_root is None:
             batch_footers, batch_rows = footers, staged
         else:
-            batch_footers = read_footers(fresh, stage_root).persist()
-            loadable = fresh.join(
-                footer_verdict(batch_footers).filter("loadable"), on="object_key", how="left_semi"
-            )
-            paths = [r["object_key"] for r in loadable.collect()]
-            batch_rows = read_stage_rows(spark, stage_root, paths)
+            batch_footers, batch_rows = from_stage(fresh, stage_root)
         report, rows = load_plan(fresh, batch_footers, batch_rows)
         TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS),
                       table_root, batch_id)

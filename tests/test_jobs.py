@@ -241,3 +241,29 @@ def test_stream_load_reads_a_real_stage_by_path(spark, small_dir, scratch_dir):
 
     expected = accepted_rows(good.drop("object_key"))
     assert multiset(TB.read_loads(spark, f"{work}/table")) == multiset(expected)
+
+
+def test_bulk_load_and_reload_read_a_real_stage(spark, small_dir, scratch_dir):
+    from barlake.functions.conform import accepted_rows
+    from barlake.sources.stage import list_stage
+
+    responses = t(spark, small_dir, "api_responses")
+    stage_root = f"{scratch_dir}/real-load/objects"
+    run = SG.stage(PL.run_bars(responses, PL.default_run_id(responses)), stage_root, "yearly")
+    # A zero-byte object, made up for the test: it must be reported and contribute nothing.
+    open(f"{stage_root}/BROKEN_2024.parquet", "wb").close()
+    listing = list_stage(spark, stage_root)
+    none = spark.createDataFrame([], "object_key string, target_table string, status string")
+    work = f"{scratch_dir}/real-load"
+    first = LOAD.bulk_load(listing, None, None, none, f"{work}/table", f"{work}/ledger",
+                           stage_root=stage_root)
+    report = {r["object_key"]: r for r in first.report.collect()}
+    assert report["BROKEN_2024.parquet"]["status"] == "LOAD_FAILED"
+    expected = multiset(accepted_rows(SG.read_back(run).drop("object_key")))
+    assert multiset(first.rows) == expected
+    again = LOAD.bulk_load(listing, None, None, TB.read_ledger(spark, f"{work}/ledger"),
+                           f"{work}/table", f"{work}/ledger", stage_root=stage_root)
+    assert again.rows.count() == 0
+    reload = LOAD.truncate_reload(listing, None, None, f"{work}/r-table", f"{work}/r-ledger",
+                                  stage_root=stage_root)
+    assert multiset(reload.rows) == expected
