@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import logs as L
-from barlake.operators.payloads import labelled
+from barlake.operators.payloads import LABELLED_REQUESTS_CTE, labelled
+from barlake.operators.quality import QUALITY_ROLLUP_SQL
 from barlake.operators.stage import file_name_parse
 from barlake.operators.universe import universe_tickers
 from barlake.schema import ERROR, FAILED, OK
-from barlake.operators.payloads import LABELLED_REQUESTS_CTE
-from barlake.operators.quality import QUALITY_ROLLUP_SQL
 
 RULES = ("produced", "requested", "any")
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.payloads import labelled, normalized
-from barlake.plans.staging import StagedRun, read_back, stage
+from barlake.plans.staging import WRITE_MONTHLY_SQL, StagedRun, read_back, stage
 from barlake.schema import ERROR, OK
-from barlake.plans.staging import WRITE_MONTHLY_SQL
 
 
 @dataclass
