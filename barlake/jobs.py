@@ -299,6 +299,7 @@ def run_summary(spark, folder):
 
 
 def run_verdict(spark, folder, as_of=Q.DEFAULT_AS_OF):
+    """Per run: verification's verdict (computed once) against ingestion's own outcome."""
     verification = scalar(
         Q.quality_rollup(_t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
                          as_of).select("overall")
@@ -359,12 +360,14 @@ def _run_id(responses: DataFrame, run_id):
 
 
 def backfill(spark, folder, run_id=None):
+    """Stage one run's bars as monthly files (earliest run by default); rows read back."""
     responses = _t(spark, folder, "api_responses")
     result = BF.backfill(responses, _run_id(responses, run_id), fresh_folder(spark, "stage"))
     return result.rows
 
 
 def write_monthly(spark, folder, run_id=None, nested: bool = False):
+    """Stage one run's bars as one file per ticker and month, flat or in ticker folders."""
     responses = _t(spark, folder, "api_responses")
     bars = PL.run_bars(responses, _run_id(responses, run_id))
     run = SG.stage(bars, fresh_folder(spark, "stage"), layout="nested" if nested else "monthly")
@@ -372,12 +375,14 @@ def write_monthly(spark, folder, run_id=None, nested: bool = False):
 
 
 def write_yearly(spark, folder, run_id=None):
+    """Stage one run's bars as one file per ticker and calendar year."""
     responses = _t(spark, folder, "api_responses")
     bars = PL.run_bars(responses, _run_id(responses, run_id))
     return SG.read_back(SG.stage(bars, fresh_folder(spark, "stage"), layout="yearly"))
 
 
 def write_per_ticker(spark, folder, run_id=None, label: str = "2023_2025"):
+    """Stage one run's bars as one date-sorted file per ticker, with each row's position."""
     responses = _t(spark, folder, "api_responses")
     bars = PL.run_bars(responses, _run_id(responses, run_id))
     run = SG.stage(bars, fresh_folder(spark, "stage"), layout="consolidated", label=label)
@@ -385,6 +390,7 @@ def write_per_ticker(spark, folder, run_id=None, label: str = "2023_2025"):
 
 
 def write_increment(spark, folder, run_id=None):
+    """Stage one run's bars as new first-to-last-date files per ticker-month, never overwriting."""
     responses = _t(spark, folder, "api_responses")
     bars = PL.run_bars(responses, _run_id(responses, run_id))
     run = SG.stage(bars, fresh_folder(spark, "stage"), layout="range", mode="create")
@@ -392,10 +398,12 @@ def write_increment(spark, folder, run_id=None):
 
 
 def table_layout(spark, folder):
+    """Store the bar table by year and month, clustered by ticker and date; summary read back."""
     return LY.table_layout(_t(spark, folder, "daily_bars"), fresh_folder(spark, "layout"))
 
 
 def bulk_load(spark, folder, force: bool = False):
+    """Load the staged objects the ledger has not loaded; the per-file report of this load."""
     work = fresh_folder(spark, "load")
     result = LOAD.bulk_load(
         _t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
@@ -406,6 +414,7 @@ def bulk_load(spark, folder, force: bool = False):
 
 
 def truncate_reload(spark, folder):
+    """Empty a bar table and its ledger and load every staged object; the table afterwards."""
     work = fresh_folder(spark, "reload")
     result = LOAD.truncate_reload(
         _t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
@@ -415,6 +424,7 @@ def truncate_reload(spark, folder):
 
 
 def incremental_refresh(spark, folder, as_of=INC.DEFAULT_AS_OF):
+    """Stage, load and verify the bars each ticker is missing; the rows appended."""
     work = fresh_folder(spark, "refresh")
     result = RF.incremental_refresh(
         _t(spark, folder, "ticker_universe"), _t(spark, folder, "daily_bars"),
@@ -425,6 +435,7 @@ def incremental_refresh(spark, folder, as_of=INC.DEFAULT_AS_OF):
 
 
 def weekly_catchup(spark, folder, first=dt.date(2025, 8, 16), last=dt.date(2025, 9, 13)):
+    """Refresh once per Saturday, each run seeing the last one's rows; all rows appended."""
     return RF.weekly_catchup(
         _t(spark, folder, "ticker_universe"), _t(spark, folder, "daily_bars"),
         _t(spark, folder, "api_responses"), first, last, fresh_folder(spark, "catchup"),
@@ -435,6 +446,7 @@ def weekly_catchup(spark, folder, first=dt.date(2025, 8, 16), last=dt.date(2025,
 
 
 def stream_load(spark, folder):
+    """Load the stage listing as a file stream, each object once; the table it builds."""
     work = fresh_folder(spark, "stream-load")
     listing = _t(spark, folder, "stage_objects")
     SJ.stream_load(
@@ -448,6 +460,7 @@ def stream_load(spark, folder):
 
 
 def stream_payload_bars(spark, folder):
+    """Parse landed responses as a stream, each request once; the bars it produced."""
     work = fresh_folder(spark, "stream-payloads")
     responses = _t(spark, folder, "api_responses")
     SJ.stream_payload_bars(
@@ -458,6 +471,7 @@ def stream_payload_bars(spark, folder):
 
 
 def stream_run_stats(spark, folder):
+    """Keep per-run log counters current as lines stream in; the latest row per run."""
     work = fresh_folder(spark, "stream-runs")
     logs = _t(spark, folder, "run_logs")
     SJ.stream_run_stats(table_stream(spark, folder, "run_logs", logs.schema), f"{work}/out",
@@ -466,6 +480,7 @@ def stream_run_stats(spark, folder):
 
 
 def stream_stage_progress(spark, folder):
+    """Keep files per ticker current as objects stream in; the latest row per ticker."""
     work = fresh_folder(spark, "stream-stage")
     listing = _t(spark, folder, "stage_objects")
     SJ.stream_stage_progress(table_stream(spark, folder, "stage_objects", listing.schema),

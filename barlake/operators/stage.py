@@ -120,15 +120,20 @@ def file_profile(staged: DataFrame) -> DataFrame:
 
 
 def _long_values(staged: DataFrame) -> DataFrame:
-    """Non-null numeric values as (column, value) rows."""
-    stack = ", ".join(f"'{c}', `{c}`" for c in NUMERIC_COLUMNS)
-    return staged.selectExpr(f"stack({len(NUMERIC_COLUMNS)}, {stack}) as (column, value)").filter(
+    """Non-null numeric values as (column index, value) rows; the index keeps the long form
+    narrow (it is sorted and checkpointed for exact quartiles)."""
+    stack = ", ".join(f"{i}, `{c}`" for i, c in enumerate(NUMERIC_COLUMNS))
+    return staged.selectExpr(f"stack({len(NUMERIC_COLUMNS)}, {stack}) as (col_idx, value)").filter(
         F.col("value").isNotNull()
     )
 
 
+def _column_name(idx: F.Column) -> F.Column:
+    return F.element_at(F.array(*[F.lit(c) for c in NUMERIC_COLUMNS]), idx + 1)
+
+
 def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column").agg(
+    return values.groupBy("col_idx").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
@@ -149,9 +154,9 @@ def describe_bars(staged: DataFrame) -> DataFrame:
     """
     values = _long_values(staged)
     moments = _moments(values)
-    ranked = with_ordinal(values, [F.col("value")], name="pos", group=["column"], few_groups=True)
+    ranked = with_ordinal(values, [F.col("value")], name="pos", group=["col_idx"], few_groups=True)
     targets = moments.select(
-        "column",
+        "col_idx",
         F.explode(
             F.array(
                 *[
@@ -163,24 +168,24 @@ def describe_bars(staged: DataFrame) -> DataFrame:
                 ]
             )
         ).alias("t"),
-    ).select("column", "t.q", "t.at")
+    ).select("col_idx", "t.q", "t.at")
     bounds = targets.select(
-        "column", "q", "at",
+        "col_idx", "q", "at",
         F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("k"),
     )
     picked = bounds.join(
-        ranked.select("column", (F.col("pos") - 1).alias("k"), "value"), on=["column", "k"]
+        ranked.select("col_idx", (F.col("pos") - 1).alias("k"), "value"), on=["col_idx", "k"]
     )
-    interp = picked.groupBy("column", "q", "at").agg(
+    interp = picked.groupBy("col_idx", "q", "at").agg(
         F.min_by("value", "k").alias("lo"), F.max_by("value", "k").alias("hi"),
         F.min("k").alias("k0"),
     ).select(
-        "column", "q",
+        "col_idx", "q",
         (F.col("lo") + (F.col("at") - F.col("k0")) * (F.col("hi") - F.col("lo"))).alias("v"),
     )
-    wide = interp.groupBy("column").pivot("q", list(QUANTILES)).agg(F.first("v"))
-    return moments.join(wide, on="column", how="left").select(
-        "column", "count", "mean", "stddev", "min",
+    wide = interp.groupBy("col_idx").pivot("q", list(QUANTILES)).agg(F.first("v"))
+    return moments.join(wide, on="col_idx", how="left").select(
+        _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min",
         F.col("q25").cast("double").alias("q25"),
         F.col("median").cast("double").alias("median"),
         F.col("q75").cast("double").alias("q75"),
@@ -191,7 +196,7 @@ def describe_bars(staged: DataFrame) -> DataFrame:
 def approx_describe_bars(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``describe_bars`` with Greenwald-Khanna quartiles (rank error at most n / accuracy)."""
     values = _long_values(staged)
-    return values.groupBy("column").agg(
+    return values.groupBy("col_idx").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
@@ -199,7 +204,7 @@ def approx_describe_bars(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("qs"),
         F.max("value").alias("max"),
     ).select(
-        "column", "count", "mean", "stddev", "min",
+        _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min",
         F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q75"),
         "max",
     )
