@@ -52,10 +52,6 @@ def with_parsed(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def drop_parsed(df: DataFrame) -> DataFrame:
-    return df.drop(VALID, TYPED, FIELDS)
-
-
 def status() -> Column:
     return F.col(TYPED).getField("status")
 

@@ -15,10 +15,6 @@ from barlake.functions import payload as P
 from barlake.functions import time as TM
 from barlake.schema import OK
 
-REQUEST_COLUMNS = ["request_id", "run_id", "ticker", "start_date", "end_date", "requested_at",
-                   "http_status", "body", "error"]
-
-
 def distinct_requests(responses: DataFrame) -> DataFrame:
     """One row per request id; rows repeating a request id are copies, so any one is kept."""
     return responses.dropDuplicates(["request_id"])

@@ -281,9 +281,3 @@ SELECT TICKER, min(missing_date) AS start_date, max(missing_date) AS end_date,
        count(*) AS days
 FROM gaps GROUP BY TICKER, prev_date, next_date
 """
-
-APPROX_TABLE_STATS_SQL = """
-SELECT count(*) AS row_count, count(DISTINCT TICKER) AS tickers_approx,
-       CAST(min(OHLC_DATE) AS DATE) AS first_date, CAST(max(OHLC_DATE) AS DATE) AS last_date
-FROM daily_bars
-"""

@@ -109,9 +109,15 @@ def stream_payload_bars(responses_stream: DataFrame, out_root: str, checkpoint:
 
 
 def read_payload_bars(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every bar the payload stream has produced so far."""
     return _read_or_empty(spark, f"{out_root}/bars", BARS_SCHEMA)
 
 
+def read_payload_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every ERROR request the payload stream has set aside, with its reason."""
+    return _read_or_empty(spark, f"{out_root}/rejects", REJECTS_SCHEMA)
+
+
 # ----------------------------------------------------------------------------- running aggregates
 
 

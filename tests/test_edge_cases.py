@@ -294,3 +294,14 @@ def test_run_report_renders_one_json_document_per_run(spark):
         "SUCCESS", "01:02:04", 100.0)
     doc = json.loads(RN.run_report_json(RN.run_report(logs)).first()["json"])
     assert doc["date_range"] == "2025-02-22 to 2025-02-28" and doc["files_uploaded"] == 1
+
+
+def test_guarded_file_keeps_only_its_month(spark):
+    rows = [("X_2024_02.parquet", 0, "X", dt.datetime(2024, 2, 1), 1.0, 2.0, 0.5, 1.5, 9.0,
+             dt.datetime(2024, 2, 1, 5)),
+            ("X_2024_02.parquet", 1, "X", dt.datetime(2024, 1, 31), 1.0, 2.0, 0.5, 1.5, 9.0,
+             dt.datetime(2024, 1, 31, 5)),
+            ("X_2024.parquet", 0, "X", dt.datetime(2024, 1, 31), 1.0, 2.0, 0.5, 1.5, 9.0,
+             dt.datetime(2024, 1, 31, 5))]
+    kept = ST.guarded_rows(staged(spark, rows)).collect()
+    assert [(r["object_key"], r["file_row"]) for r in kept] == [("X_2024_02.parquet", 0)]

@@ -153,6 +153,9 @@ def test_stream_payloads_count_each_request_once(spark, small_dir, scratch_dir):
                                f"{work}/out", f"{work}/checkpoint")
     got = SJ.read_payload_bars(spark, f"{work}/out")
     assert multiset(got) == multiset(PL.bar_normalize(responses))
+    rejects = SJ.read_payload_rejects(spark, f"{work}/out")
+    errors = PL.payload_gate(responses).filter("label = 'ERROR'")
+    assert rejects.count() == errors.count()
 
 
 def test_refresh_then_refresh_again_appends_nothing(spark, small_dir, scratch_dir):
