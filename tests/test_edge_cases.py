@@ -305,3 +305,43 @@ def test_guarded_file_keeps_only_its_month(spark):
              dt.datetime(2024, 1, 31, 5))]
     kept = ST.guarded_rows(staged(spark, rows)).collect()
     assert [(r["object_key"], r["file_row"]) for r in kept] == [("X_2024_02.parquet", 0)]
+
+
+def make_fake_transport():
+    """A stand-in for the market-data API, made up for the test: one ticker times out, one
+    fails with a message that carries a made-up credential, the rest answer with one bar."""
+
+    def transport(ticker, start, end):
+        if ticker == "SLOW":
+            raise TimeoutError("Read timed out. (read timeout=30)")
+        if ticker == "KEY":
+            raise ConnectionError("GET https://api.example.test/v2?apiKey=not-a-real-key failed")
+        doc = {"status": "OK", "results": [{"t": 1704171600000, "o": 1, "h": 2, "l": 0.5,
+                                            "c": 1.5, "v": 10}]}
+        return 200, json.dumps(doc), None
+
+    return transport
+
+
+def test_fetch_lands_every_request_and_keeps_errors(spark, scratch_dir):
+    from barlake.operators.incremental import request_pieces
+    from barlake.sources.fetch import fetch_bars, land_responses
+
+    ranges = spark.createDataFrame(
+        [("OK1", dt.date(2024, 1, 15), dt.date(2024, 3, 10)),
+         ("SLOW", dt.date(2024, 1, 1), dt.date(2024, 1, 31)),
+         ("KEY", dt.date(2024, 1, 1), dt.date(2024, 1, 31))],
+        "ticker string, start_date date, end_date date")
+    planned = request_pieces(ranges)
+    assert planned.count() == 5
+    fetched = fetch_bars(planned, make_fake_transport(), calls_per_second=1000.0, partitions=2,
+                         run_id=42)
+    landed = land_responses(fetched, f"{scratch_dir}/landed")
+    rows = {(r["ticker"], r["start_date"]): r for r in landed.collect()}
+    assert len(rows) == 5 and {r["run_id"] for r in rows.values()} == {42}
+    assert rows[("SLOW", dt.date(2024, 1, 1))]["http_status"] is None
+    assert "not-a-real-key" not in rows[("KEY", dt.date(2024, 1, 1))]["error"]
+    labels = {r["ticker"]: r["label"] for r in PL.payload_gate(landed).collect()}
+    assert labels == {"OK1": "OK", "SLOW": "ERROR", "KEY": "ERROR"}
+    again = land_responses(fetched, f"{scratch_dir}/landed")
+    assert PL.payload_gate(again).count() == 5
