@@ -17,21 +17,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     once on the session so every later call agrees.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    context = spark.sparkContext
-    if root and not context.getCheckpointDir():
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local context handle (Spark Connect)
+        context = None
+    if context is not None and root and not context.getCheckpointDir():
         # DataFrame.checkpoint() writes below the context's folder; make it the named one.
         context.setCheckpointDir(root)
-    if not root:
+    if not root and context is not None:
         root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    master = spark.conf.get("spark.master", "") or ""
+    if context is None or not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barlake-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barlake-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
