@@ -228,7 +228,7 @@ def table_conform(staged: DataFrame) -> DataFrame:
     return conform(staged, keep=["object_key", "file_row"])
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 UNLOADED_FILES_SQL = """

@@ -156,7 +156,7 @@ def default_run_id(responses: DataFrame) -> int:
     return row[0]
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 LABELLED_REQUESTS_CTE = """

@@ -197,7 +197,7 @@ def stage_verification(listing: DataFrame, footers: DataFrame, as_of=DEFAULT_AS_
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the checks return at the default instant 2025-09-13 16:00 UTC.
 
 RECENT_FILES_SQL = """

@@ -231,7 +231,7 @@ def ingest_progress(universe: DataFrame, listing: DataFrame, periods: int = 18)
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 

@@ -264,7 +264,7 @@ def stage_table_reconcile(staged: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 PARSED_KEYS_CTE = """

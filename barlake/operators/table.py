@@ -179,7 +179,7 @@ def gap_fill_requests(bars: DataFrame, holidays: DataFrame) -> DataFrame:
     ).select("TICKER", "start_date", "end_date", "days")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 TABLE_STATS_SQL = """

@@ -89,7 +89,7 @@ def request_estimate(universe: DataFrame, start=ESTIMATE_START, end=ESTIMATE_END
     )
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the operators above return, over the tables registered as views.
 
 UNIVERSE_SCAN_SQL = """

@@ -98,7 +98,7 @@ def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataF
     return LoadResult(load_id, report, TB.read_loads(spark, table_root))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of what the loads return, over the tables registered as views.
 
 

@@ -171,7 +171,7 @@ def weekly_catchup(universe: DataFrame, bars: DataFrame, responses: DataFrame,
     return result.select("run_as_of", *FILE_COLUMNS)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statement of the rows one refresh at 2025-09-13 appends.
 
 

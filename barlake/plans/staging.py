@@ -71,7 +71,7 @@ def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:
     return run.rows.select(*cols)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of the rows each layout stages for the earliest run, as read back.
 
 

@@ -187,7 +187,7 @@ def stream_stage_progress(listing_stream: DataFrame, out_root: str, checkpoint:
 
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------------------- result SQL
 # DuckDB statements of the final result of each stream over the whole table.
 
 
