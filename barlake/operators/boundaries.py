@@ -32,7 +32,7 @@ def trade_date_boundaries(events: DataFrame, ts_col: str = "ts") -> DataFrame:
     )
 
 
-# Reference DuckDB statement of ``trade_date_boundaries`` over the events table.
+# DuckDB statement of ``trade_date_boundaries`` over the events table.
 TRADE_DATE_BOUNDARIES_SQL = """
 WITH t AS (SELECT DISTINCT ts FROM events WHERE ts IS NOT NULL),
 d AS (

@@ -55,5 +55,5 @@ def backfill(responses: DataFrame, run_id: int, stage_root: str,
     return BackfillResult(staged=staged, outcomes=outcomes, problems=problems)
 
 
-# Reference DuckDB statement of the rows a backfill of the earliest run stages (monthly files).
+# DuckDB statement of the rows a backfill of the earliest run stages (monthly files).
 BACKFILL_SQL = WRITE_MONTHLY_SQL

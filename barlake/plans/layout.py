@@ -60,7 +60,7 @@ def table_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_layout(spark, root).select(*FILE_COLUMNS)
 
 
-# Reference DuckDB statement of the per-partition summary of the stored layout.
+# DuckDB statement of the per-partition summary of the stored layout.
 TABLE_LAYOUT_SQL = """
 SELECT CAST(year(OHLC_DATE) AS INTEGER) AS year, CAST(month(OHLC_DATE) AS INTEGER) AS month,
        count(*) AS rows, count(DISTINCT TICKER) AS tickers
