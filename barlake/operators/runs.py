@@ -143,14 +143,22 @@ def log_run_stats(logs: DataFrame) -> DataFrame:
     )
 
 
-def failed_tails(logs: DataFrame, runs: DataFrame, n: int = TAIL_LINES) -> DataFrame:
+def failed_tails(logs: DataFrame, runs: DataFrame, n: int = TAIL_LINES, buckets: int = 64
+                 ) -> DataFrame:
     """Last ``n`` lines, in line order, of each run in ``runs``.
 
-    Only failed runs are windowed, and the window keeps ``n`` rows per run.
+    A two-phase top-n: lines are first spread over ``buckets`` salt buckets per run (by line
+    number) and each bucket keeps its last ``n``; the last ``n`` of a run are among those
+    candidates (at most ``n * buckets`` per run). No window ever holds a whole run, however
+    long its log.
     """
-    lines = logs.join(runs, on="run_id", how="left_semi")
-    w = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
-    last = lines.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= n)
+    lines = logs.join(runs, on="run_id", how="left_semi").withColumn(
+        "_salt", F.pmod(F.col("line_no"), F.lit(buckets))
+    )
+    by_bucket = Window.partitionBy("run_id", "_salt").orderBy(F.col("line_no").desc())
+    candidates = lines.withColumn("_k", F.row_number().over(by_bucket)).filter(F.col("_k") <= n)
+    by_run = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
+    last = candidates.withColumn("_k", F.row_number().over(by_run)).filter(F.col("_k") <= n)
     return last.groupBy("run_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s.getField("line")
