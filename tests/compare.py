@@ -34,7 +34,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
@@ -51,17 +51,28 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Sort key; floats are coarsened so that values equal within tolerance sort together."""
+    return tuple(
+        (x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def diff(spark_df, con, sql: str, max_show: int = 5) -> str | None:
-    """None when equal; otherwise a short description of the difference."""
+    """None when equal (floats within a relative 1e-9); otherwise a short description."""
     names, expected = rows_of_duck(con, sql)
     if [n.lower() for n in names] != [n.lower() for n in spark_df.columns]:
         return f"columns differ: spark={spark_df.columns} sql={names}"
     got = rows_of_spark(spark_df)
     a, b = sorted(got, key=_key), sorted(expected, key=_key)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_spark = [r for r in a if r not in sb][:max_show]
