@@ -164,7 +164,9 @@ def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
     )
     plain = path.split("://", 1)[-1]
     rel = F.element_at(F.split(F.col("_metadata.file_path"), re.escape(plain + "/"), 2), 2)
-    keyed = df.select(F.url_decode(rel).alias("object_key"), *FILE_COLUMNS,
+    # '+' is a plain character in a path: protect it from decoding as a space.
+    key = F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
+    keyed = df.select(key.alias("object_key"), *FILE_COLUMNS,
                       F.col("_metadata.row_index").alias("_row"))
     if prefix:
         keyed = keyed.filter(F.col("object_key").startswith(prefix))

@@ -22,8 +22,11 @@ FOOTER_SCHEMA = (
 
 
 def _relative(path_col, root: str):
+    """Key of a file relative to ``root`` from Spark's URL-encoded file path ('+' is a plain
+    character in a path, so it is protected from decoding as a space)."""
     plain = root.rstrip("/").split("://", 1)[-1]
-    return F.url_decode(F.element_at(F.split(path_col, re.escape(plain + "/"), 2), 2))
+    rel = F.element_at(F.split(path_col, re.escape(plain + "/"), 2), 2)
+    return F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
 
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp, is_dir boolean"

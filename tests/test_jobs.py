@@ -270,3 +270,22 @@ def test_bulk_load_and_reload_read_a_real_stage(spark, small_dir, scratch_dir):
     reload = LOAD.truncate_reload(listing, None, None, f"{work}/r-table", f"{work}/r-ledger",
                                   stage_root=stage_root)
     assert multiset(reload.rows) == expected
+
+
+def test_odd_tickers_survive_staging_and_listing(spark, scratch_dir):
+    from barlake.sources.stage import list_stage, read_stage_rows
+
+    # Made-up tickers with characters that paths and URL encoding treat specially.
+    tickers = ["abc ", "BRK+B", "X%2", "ÆØÅ", "LONGTICKERNAME11"]
+    bars = spark.createDataFrame(
+        [(tk, dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10.0, dt.datetime(2024, 1, 2, 5))
+         for tk in tickers],
+        "TICKER string, OHLC_DATE timestamp_ntz, OPEN_PRICE double, HIGH_PRICE double, "
+        "LOW_PRICE double, CLOSE_PRICE double, TRADING_VOLUME double, OHLC_TIMESTAMP timestamp_ntz")
+    root = f"{scratch_dir}/odd-tickers"
+    run = SG.stage(bars, root, layout="monthly")
+    expected = {f"{tk}_2024_01.parquet" for tk in tickers}
+    assert {r["object_key"] for r in SG.read_back(run).collect()} == expected
+    assert {r["object_key"] for r in list_stage(spark, root).collect()} == expected
+    assert {r["object_key"] for r in read_stage_rows(spark, root, sorted(expected)).collect()} \
+        == expected
