@@ -15,6 +15,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_GLOB_CHARS = re.compile(r"[*?\[\]{}\\]")
+
+
+def _escape_glob(key: str) -> str:
+    """Paths given to a reader are patterns: escape the pattern characters a key may hold."""
+    return _GLOB_CHARS.sub(lambda m: "\\" + m.group(0), key)
+
+
 FOOTER_SCHEMA = (
     "object_key string, num_rows bigint, column_names array<string>, "
     "column_types array<string>, compression string"
@@ -134,7 +142,7 @@ def read_stage_rows(spark: SparkSession, root: str, keys: list[str] | None = Non
         df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
             .parquet(base)
     elif keys:
-        df = reader.parquet(*[f"{base}/{k}" for k in keys])
+        df = reader.parquet(*[f"{base}/{_escape_glob(k)}" for k in keys])
     else:
         return spark.createDataFrame(
             [], "object_key string, file_row int, " + ", ".join(

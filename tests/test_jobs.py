@@ -276,7 +276,7 @@ def test_odd_tickers_survive_staging_and_listing(spark, scratch_dir):
     from barlake.sources.stage import list_stage, read_stage_rows
 
     # Made-up tickers with characters that paths and URL encoding treat specially.
-    tickers = ["abc ", "BRK+B", "X%2", "ÆØÅ", "LONGTICKERNAME11"]
+    tickers = ["abc ", "BRK+B", "X%2", "ÆØÅ", "LONGTICKERNAME11", "W[1]*"]
     bars = spark.createDataFrame(
         [(tk, dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10.0, dt.datetime(2024, 1, 2, 5))
          for tk in tickers],
