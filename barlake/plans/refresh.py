@@ -39,6 +39,7 @@ from barlake.operators.universe import universe_tickers
 from barlake.plans.staging import stage
 from barlake.schema import BAR_TABLE, FILE_COLUMNS, LOADED, LOADED_STATUSES, PARTIALLY_LOADED
 from barlake.sinks import table as TB
+from barlake.sinks.files import read_named_files
 from barlake.sources.stage import list_stage, read_footers
 
 
@@ -79,7 +80,7 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
     due = responses.join(ranges.select("ticker"), on="ticker", how="left_semi")
     feed = latest_per_day(in_ranges(normalized(due, keep=["requested_at"]), ranges))
     # Stage: one new range-named file per ticker-month; existing files stay untouched.
-    staged = stage(feed.select(*FILE_COLUMNS), stage_root, layout="range", mode="create")
+    stage(feed.select(*FILE_COLUMNS), stage_root, layout="range", mode="create")
     # Load: staged Parquet files the ledger has not seen, found from the listing alone; the
     # new rows are conformed once, and the table rows and ledger counts both come from that.
     listing = list_stage(spark, stage_root).persist()
@@ -93,7 +94,8 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
     load_id = TB.load_id_for(new_keys)
     table_path = f"{table_root.rstrip('/')}/load-{load_id if load_id is not None else 'none'}"
     if load_id is not None:
-        new_rows = staged.rows.join(new_keys, on="object_key", how="left_semi")
+        new_rows = read_named_files(spark, stage_root).join(new_keys, on="object_key",
+                                                              how="left_semi")
         conformed = conform(new_rows, keep=["object_key"]).persist()
         TB.write_load(conformed.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
         per_file = conformed.groupBy("object_key").agg(

@@ -17,12 +17,13 @@ from barlake.functions import keys as K
 from barlake.operators.payloads import NORMALIZED_BARS_CTE
 from barlake.schema import FILE_COLUMNS
 from barlake.session import fresh_folder
-from barlake.sinks.files import read_named_files, remove_leftovers, write_named_files
+from barlake.sinks.files import WRITTEN, read_named_files, remove_leftovers, write_named_files
 
 
 @dataclass
 class StagedRun:
-    """What a staging write produced: the manifest of keys and the rows read back."""
+    """What a staging write produced: the manifest of keys and the rows of the files this run
+    wrote, read back (files of earlier runs in the same stage are not included)."""
 
     manifest: DataFrame
     rows: DataFrame
@@ -58,7 +59,10 @@ def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "202
     write_named_files(keyed_rows(bars, layout, label), root, mode, token,
                       range_names=layout == "range").write.parquet(path)
     remove_leftovers(spark, root, token)
-    return StagedRun(manifest=spark.read.parquet(path), rows=read_named_files(spark, root))
+    manifest = spark.read.parquet(path)
+    written = manifest.filter(F.col("status") == WRITTEN).select("object_key")
+    rows = read_named_files(spark, root).join(written, on="object_key", how="left_semi")
+    return StagedRun(manifest=manifest, rows=rows)
 
 
 def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:
