@@ -315,6 +315,10 @@ def log_run_stats(spark, folder):
     return RN.log_run_stats(_t(spark, folder, "run_logs"))
 
 
+def run_eta(spark, folder):
+    return RN.run_eta(_t(spark, folder, "run_logs"))
+
+
 def run_report(spark, folder):
     return RN.run_report(_t(spark, folder, "run_logs"))
 

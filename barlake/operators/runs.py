@@ -402,3 +402,72 @@ SELECT run_id, outcome AS ingest_outcome, v.overall AS verification,
            AS disagrees
 FROM summary, (""" + QUALITY_ROLLUP_SQL + """) v
 """
+
+
+# ----------------------------------------------------------------------------- time left
+
+# Seconds per ticker assumed before a run has shown its own pace (one call per 15 s).
+DEFAULT_SECONDS_PER_TICKER = 15.0
+
+
+def run_eta(logs: DataFrame, default_seconds: float = DEFAULT_SECONDS_PER_TICKER) -> DataFrame:
+    """Per run with progress lines: tickers done and total (from the last progress line by line
+    number), seconds per ticker observed between the first and last progress lines, tickers
+    left and the estimated seconds left, and whether the run has finished (its summary exists).
+    """
+    parsed = log_parse(logs)
+    progress = F.col("progress_i").isNotNull() & F.col("progress_n").isNotNull()
+    timed = progress & F.col("ts").isNotNull()
+    per_run = parsed.groupBy("run_id").agg(
+        F.max_by(F.when(progress, F.struct("progress_i", "progress_n")),
+                 F.when(progress, F.col("line_no"))).alias("_last"),
+        F.min_by(F.when(timed, F.struct("progress_i", "ts")), F.when(timed, F.col("line_no")))
+        .alias("_t0"),
+        F.max_by(F.when(timed, F.struct("progress_i", "ts")), F.when(timed, F.col("line_no")))
+        .alias("_t1"),
+        F.count_if(F.col("counter") == "Total tickers analyzed").alias("_totals"),
+    ).filter(F.col("_last").isNotNull())
+    steps = F.col("_t1.progress_i") - F.col("_t0.progress_i")
+    elapsed = F.timestamp_diff("MILLISECOND", F.col("_t0.ts"), F.col("_t1.ts")) / F.lit(1000.0)
+    pace = F.when(steps > 0, elapsed / steps)
+    left = F.greatest(F.col("_last.progress_n") - F.col("_last.progress_i"), F.lit(0))
+    return per_run.select(
+        "run_id",
+        F.col("_last.progress_i").alias("tickers_done"),
+        F.col("_last.progress_n").alias("tickers_total"),
+        left.alias("tickers_left"),
+        pace.cast("double").alias("seconds_per_ticker"),
+        (left * F.coalesce(pace, F.lit(float(default_seconds)))).cast("double").alias("eta_seconds"),
+        (F.col("_totals") > 0).alias("finished"),
+    )
+
+
+RUN_ETA_SQL = "WITH " + LOG_PARSE_CTE + """,
+per AS (
+    SELECT run_id,
+        arg_max(progress_i, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL)
+            AS done,
+        arg_max(progress_n, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL)
+            AS total,
+        arg_min(progress_i, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL
+                                              AND ts IS NOT NULL) AS i0,
+        arg_min(ts, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL
+                                     AND ts IS NOT NULL) AS t0,
+        arg_max(progress_i, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL
+                                              AND ts IS NOT NULL) AS i1,
+        arg_max(ts, line_no) FILTER (WHERE progress_i IS NOT NULL AND progress_n IS NOT NULL
+                                     AND ts IS NOT NULL) AS t1,
+        count_if(coalesce(counter = 'Total tickers analyzed', false)) AS totals
+    FROM parsed GROUP BY run_id
+),
+p AS (
+    SELECT *, CASE WHEN i1 - i0 > 0 THEN (epoch_ms(t1) - epoch_ms(t0)) / 1000.0 / (i1 - i0) END
+                  AS pace,
+           greatest(total - done, 0) AS left_
+    FROM per WHERE done IS NOT NULL
+)
+SELECT run_id, done AS tickers_done, total AS tickers_total, left_ AS tickers_left,
+       pace AS seconds_per_ticker, left_ * coalesce(pace, 15.0) AS eta_seconds,
+       totals > 0 AS finished
+FROM p
+"""
