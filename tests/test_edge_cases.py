@@ -345,3 +345,18 @@ def test_fetch_lands_every_request_and_keeps_errors(spark, scratch_dir):
     assert labels == {"OK1": "OK", "SLOW": "ERROR", "KEY": "ERROR"}
     again = land_responses(fetched, f"{scratch_dir}/landed")
     assert PL.payload_gate(again).count() == 5
+
+
+def test_run_eta_uses_observed_pace_or_the_default(spark):
+    logs = spark.createDataFrame([
+        (1, 1, "2025-03-01 09:00:00,000 - INFO - Processing ticker 1/10: AAA"),
+        (1, 2, "2025-03-01 09:00:20,000 - INFO - Processing ticker 2/10: BBB"),
+        (1, 3, "2025-03-01 09:00:40,000 - INFO - Processing ticker 3/10: CCC"),
+        (2, 1, "2025-03-01 09:00:00,000 - INFO - Processing ticker 1/4: AAA"),
+    ], "run_id bigint, line_no int, line string")
+    got = {r["run_id"]: r for r in RN.run_eta(logs).collect()}
+    assert (got[1]["tickers_left"], got[1]["seconds_per_ticker"], got[1]["eta_seconds"]) == (
+        7, 20.0, 140.0)
+    assert (got[2]["tickers_left"], got[2]["seconds_per_ticker"], got[2]["eta_seconds"]) == (
+        3, None, 45.0)
+    assert not got[1]["finished"]
