@@ -289,3 +289,25 @@ def test_odd_tickers_survive_staging_and_listing(spark, scratch_dir):
     assert {r["object_key"] for r in list_stage(spark, root).collect()} == expected
     assert {r["object_key"] for r in read_stage_rows(spark, root, sorted(expected)).collect()} \
         == expected
+
+
+def test_stage_progress_stream_counts_each_object_once(spark, small_dir, scratch_dir):
+    from barlake.operators.stage import distinct_tickers, file_name_parse
+
+    listing = t(spark, small_dir, "stage_objects")
+    arrivals = f"{scratch_dir}/progress-stream/arrivals"
+    work = f"{scratch_dir}/progress-stream"
+    # Newer objects arrive first, then the older ones.
+    cut = listing.agg(F.expr("percentile_approx(last_modified, 0.5)")).first()[0]
+    for i, part in enumerate([listing.filter(F.col("last_modified") >= F.lit(cut)),
+                              listing.filter(F.col("last_modified") < F.lit(cut))]):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{arrivals}/tmp{i}")
+        for f in glob.glob(f"{arrivals}/tmp{i}/*.parquet"):
+            os.replace(f, f"{arrivals}/stage_objects-{i}.parquet")
+        SJ.stream_stage_progress(table_stream(spark, arrivals, "stage_objects", listing.schema),
+                                 f"{work}/out", f"{work}/checkpoint")
+    got = SJ.latest_rows(spark, f"{work}/out", "ticker", SJ.STAGE_PROGRESS_SCHEMA)
+    newest = file_name_parse(listing).join(listing, "object_key").groupBy("ticker").agg(
+        F.max("last_modified").alias("last_file_at"))
+    expected = distinct_tickers(listing).join(newest, "ticker")
+    assert multiset(got) == multiset(expected.select(*got.columns))
