@@ -19,6 +19,7 @@ from barlake.operators import quality as Q
 from barlake.operators import runs as RN
 from barlake.operators import stage as ST
 from barlake.operators import table as TBL
+from barlake.operators import times as TI
 from barlake.operators import universe as UV
 from barlake.plans import backfill as BF
 from barlake.plans import layout as LY
@@ -189,6 +190,26 @@ def gap_fill_requests(spark, folder):
                                  _t(spark, folder, "market_holidays"))
 
 
+def schema_enforce(spark, folder):
+    return ST.schema_enforce(_t(spark, folder, "staged_bars"))
+
+
+def bar_timestamp(spark, folder):
+    return TI.bar_timestamps(_t(spark, folder, "api_responses"))
+
+
+def trade_date(spark, folder):
+    return TI.trade_dates(_t(spark, folder, "api_responses"))
+
+
+def last_complete_day(spark, folder):
+    return TI.last_complete_days(_t(spark, folder, "api_responses"))
+
+
+def lookback_window(spark, folder):
+    return TI.lookback_windows(_t(spark, folder, "api_responses"))
+
+
 def file_name(spark, folder, layout: str = "monthly"):
     return ST.file_name(_t(spark, folder, "daily_bars"), layout)
 
@@ -417,6 +438,17 @@ def bulk_load(spark, folder, force: bool = False):
     return result.report
 
 
+def load_by_name(spark, folder):
+    """Append the staged objects not yet loaded, columns matched by exact name; rows appended."""
+    work = fresh_folder(spark, "load-by-name")
+    result = LOAD.bulk_load(
+        _t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
+        _t(spark, folder, "staged_bars"), _t(spark, folder, "load_results"),
+        f"{work}/table", f"{work}/ledger",
+    )
+    return result.rows
+
+
 def truncate_reload(spark, folder):
     """Empty a bar table and its ledger and load every staged object; the table afterwards."""
     work = fresh_folder(spark, "reload")

@@ -431,3 +431,15 @@ SELECT s.object_key, s.last_modified, l.first_loaded_at,
 FROM stage_objects s LEFT JOIN l ON l.object_key = s.object_key
 WHERE s.object_key LIKE '%.parquet'
 """
+
+
+# Rows a load by exact column names appends: accepted rows of loadable files not yet loaded.
+LOAD_BY_NAME_SQL = "WITH " + CONFORMED_CTE + ", " + LOAD_VERDICT_CTE + """
+SELECT c.TICKER, c.OHLC_DATE, c.OPEN_PRICE, c.HIGH_PRICE, c.LOW_PRICE, c.CLOSE_PRICE,
+       c.TRADING_VOLUME, c.OHLC_TIMESTAMP
+FROM conformed c JOIN verdict v ON v.object_key = c.object_key
+WHERE v.loadable AND c.accepted
+  AND NOT EXISTS (SELECT 1 FROM load_results r
+                  WHERE r.object_key = v.object_key AND r.target_table = 'DAILY_BARS'
+                    AND r.status IN ('LOADED', 'PARTIALLY_LOADED'))
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barlake.functions import keys as K
 from barlake.functions.ordinal import with_ordinal
 from barlake.session import scalar
-from barlake.schema import FILE_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
+from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
 
 
 def file_inventory(listing: DataFrame) -> DataFrame:
@@ -417,3 +417,25 @@ SELECT v.object_key, count(*) AS rows, count_if(h.holders > 1) AS shared_rows,
 FROM v JOIN h ON h.val IS NOT DISTINCT FROM v.val
 GROUP BY v.object_key
 """
+
+
+# ----------------------------------------------------------------------------- file schema
+
+
+def schema_enforce(rows: DataFrame) -> DataFrame:
+    """Staged rows forced to the eight-column file schema, in file order, with zone-less
+    microsecond timestamps; the object key and row position are kept."""
+    return rows.select(
+        "object_key", "file_row",
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA],
+    )
+
+
+SCHEMA_ENFORCE_SQL = """
+SELECT object_key, file_row, CAST(TICKER AS VARCHAR) AS TICKER,
+       CAST(OHLC_DATE AS TIMESTAMP) AS OHLC_DATE, CAST(OPEN_PRICE AS DOUBLE) AS OPEN_PRICE,
+       CAST(HIGH_PRICE AS DOUBLE) AS HIGH_PRICE, CAST(LOW_PRICE AS DOUBLE) AS LOW_PRICE,
+       CAST(CLOSE_PRICE AS DOUBLE) AS CLOSE_PRICE, CAST(TRADING_VOLUME AS DOUBLE) AS TRADING_VOLUME,
+       CAST(OHLC_TIMESTAMP AS TIMESTAMP) AS OHLC_TIMESTAMP
+FROM staged_bars
+"""
