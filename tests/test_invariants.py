@@ -11,7 +11,7 @@ PARTITION_SENSITIVE = ["universe_scan", "sort_bars", "purge_manifest", "sample_f
                        "describe_bars", "latest_feed_bars", "date_gaps", "log_run_stats"]
 ZONE_SENSITIVE = ["recent_files", "stage_check", "freshness_check", "load_totals",
                   "load_compare", "log_parse", "run_report", "trade_date_boundaries",
-                  "bar_normalize", "file_inventory"]
+                  "bar_normalize", "file_inventory", "last_complete_day", "trade_date"]
 
 
 def result(spark, name, folder):
