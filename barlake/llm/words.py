@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 SLICE_BYTES = 2 << 20
 
-_WORD_BASE = 0x9E3779B97F4A7C15
-_GRAM_BASE = 0xD6E8FEB86659FD93
+WORD_BASE = 0x9E3779B97F4A7C15
+GRAM_BASE = 0xD6E8FEB86659FD93
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_values(lower: bool, letters_only: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=U64) * U64(_WORD_BASE))
+    values = mix(np.arange(1, 257, dtype=U64) * U64(WORD_BASE))
     if lower:
         values[65:91] = values[97:123]
     if letters_only:  # bytes that add nothing to a hash: ASCII other than letters and digits
@@ -62,7 +62,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for every pair, equal for equal contents at any place."""
     total = np.empty(len(values) + 1, dtype=U64)
     total[0] = 0
@@ -89,11 +89,11 @@ class Words:
         if len(self.hashes) < n:
             return np.empty(0, np.int64), np.empty(0, U64)
         at = np.flatnonzero(self.row[: len(self.row) - n + 1] == self.row[n - 1:])
-        return at, _range_hashes(self.hashes, at, at + n, _GRAM_BASE)
+        return at, range_hashes(self.hashes, at, at + n, GRAM_BASE)
 
     def sequences(self) -> np.ndarray:
         """One hash per row over all its words."""
-        return _range_hashes(self.hashes, self.first[:-1], self.first[1:], _GRAM_BASE)
+        return range_hashes(self.hashes, self.first[:-1], self.first[1:], GRAM_BASE)
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = BYTES) -> Words:
@@ -111,7 +111,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = BYTES
     end = np.flatnonzero(inside & ~after[1:]) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
     first = np.searchsorted(start, offsets)
-    return Words(start, end, row, _range_hashes(values[data], start, end, _WORD_BASE), first)
+    return Words(start, end, row, range_hashes(values[data], start, end, WORD_BASE), first)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES
