@@ -166,6 +166,22 @@ def _regions(items: Items, row: np.ndarray, seed: np.ndarray, place: np.ndarray
             a = stop
 
 
+def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Items]:
+    """The items in blocks of a bounded volume, each with the seeds that are rare in ``texts``."""
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")) \
+        .where("text is not null").distinct()
+    volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = -(-volume // BLOCK_CHARS)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        known = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
+        if len(known.key):
+            counts = texts.select("text").mapInArrow(_counter(np.unique(known.key)), "key bigint, n bigint") \
+                .groupBy("key").agg(F.sum("n").alias("n")).collect()
+            known.rarer({r["key"]: r["n"] for r in counts})
+            yield known
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.5,
                       id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -175,28 +191,36 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: f
     null or have fewer than three words match nothing; repeated rows match each. An empty
     table on either side gives an empty result.
     """
+    spark, id_type = documents.sparkSession, benchmark.schema[item_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")) \
-        .where("text is not null").distinct()
-    volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-volume // BLOCK_CHARS)
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        known = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
-        if not len(known.key):
-            continue
-        counts = texts.select("text").mapInArrow(_counter(np.unique(known.key)), "key bigint, n bigint") \
-            .groupBy("key").agg(F.sum("n").alias("n")).collect()
-        known.rarer({r["key"]: r["n"] for r in counts})
-        names = documents.sparkSession.createDataFrame(
-            [(k, i) for k, i in enumerate(known.ids)], f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
+    found = spark.createDataFrame([], f"doc_id bigint, item_id {id_type}, score double, end_word bigint")
+    for known in _blocks(texts, benchmark, item_col, item_text_col):
+        names = spark.createDataFrame(list(enumerate(known.ids)), f"item int, item_id {id_type}")
         part = texts.mapInArrow(_aligner(known, least_score), MATCHES).join(F.broadcast(names), "item")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = texts.join(items.withColumnRenamed("text", "_item"), F.lit(False)).select(
-            "doc_id", "item_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("end_word"))
-    return found.select("doc_id", "item_id", "score", "end_word")
+        found = found.unionByName(part.drop("item"))
+    return found
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The documents in which no benchmark item is found, unchanged and where they are.
+
+    Each task aligns the rows it reads and lets the clean ones pass, so no text is shuffled.
+    """
+    text = documents.columns.index("text")
+    for known in _blocks(documents, benchmark, "item_id", "text"):
+        find = _aligner(known, least_score)
+
+        def keep(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                numbered = pa.RecordBatch.from_arrays(
+                    [pa.array(range(batch.num_rows), pa.int64()), batch.column(text)], names=["row", "text"])
+                for found in find([numbered]):
+                    clean[np.asarray(found.column("doc_id"))] = False
+                yield batch.filter(pa.array(clean))
+
+        documents = documents.mapInArrow(keep, documents.schema)
+    return documents
 
 
 def corpus_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,7 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id"
     times = mix.groupBy("doc_id").agg(
         F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0))
         .cast("int").alias("_times")).where("_times > 0").withColumnRenamed("doc_id", "_mixed")
-    taken = documents.join(times, documents[id_col] == times["_mixed"])
+    taken = documents.join(times.hint("merge"), documents[id_col] == times["_mixed"])
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(
         *[documents[c] for c in documents.columns])
 

@@ -278,7 +278,8 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     blocks = members.groupBy("grp").agg(
         F.ceil(F.sum("n") / F.lit(BLOCK_GRAMS)).cast("int").alias("blocks"))
     wanted = members.join(blocks, "grp").withColumnRenamed("class_id", "_id")
-    sets = source.join(wanted, "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").mapInArrow(
+    # The candidates grow with the corpus, so they are never broadcast, at any size.
+    sets = source.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").mapInArrow(
         _set_maker(n), "_id bigint, grp bigint, blocks int, copies bigint, grams binary")
     own, other = F.pmod(F.xxhash64("_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own.cast("int")).withColumn("other", other).select(
@@ -300,6 +301,15 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def without_near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The document with the smallest id of each component, and all that are in none.
+
+    Rows that share an id stay or go together.
+    """
+    copies = near_copies(documents, n, threshold).where("doc_id <> component_id").select("doc_id")
+    return documents.join(copies.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+
+
 def corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose three-word sets are at least 90% alike."""
     return near_copies(read_table(spark, folder, "documents"), 3, 0.9)

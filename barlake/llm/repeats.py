@@ -155,7 +155,8 @@ def remove_repeats(documents: DataFrame, window: int = 20, start: int | None = N
         else:
             rows = rows.where("known or first < _id")
         found = rows.groupBy("_id").agg(F.collect_list("place").alias("places"))
-        current = texts.join(found, "_id", "left")
+        # Both joins deal the texts out in the same way, so Spark shuffles them once.
+        current = texts.join(found.hint("merge"), "_id", "left")
         if length == window:
             return current.mapInArrow(
                 _cleaner(window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
