@@ -184,7 +184,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str,
     order of their texts. Rows without an id are left out: a file has no place for them.
     """
     ordered = id_and_text(documents, id_col, text_col).where("_id is not null").repartitionByRange(
-        "_id", "_text").sortWithinPartitions("_id", "_text")
+        "_id").sortWithinPartitions("_id", "_text")
     parts = stored(ordered.mapInArrow(_writer(folder, tokenizer_file), PARTS), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.where("documents > 0").withColumn(
@@ -221,7 +221,7 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
     ``start`` is the number of ids of all documents before it, ``ids_crc32`` the checksum of its
     ids as 32-bit integers. Every part is memory-mapped by the task that gets its row.
     """
-    return parts.repartition("part").mapInArrow(
+    return parts.repartition(max(1, parts.count())).mapInArrow(
         _reader(folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
