@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected
-from barlake.llm.tables import id_and_text, stored
+from barlake.llm.tables import id_and_text, possible_members, stored
 from barlake.llm.words import LOWER_BYTES, U64, find_words, mix, text_slices
 from barlake.session import read_table
 
@@ -279,7 +279,8 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
         F.ceil(F.sum("n") / F.lit(BLOCK_GRAMS)).cast("int").alias("blocks"))
     wanted = members.join(blocks, "grp").withColumnRenamed("class_id", "_id")
     # The candidates grow with the corpus, so they are never broadcast, at any size.
-    sets = source.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").mapInArrow(
+    candidates, _ = possible_members(source, "_id", members.select("class_id"))
+    sets = candidates.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").mapInArrow(
         _set_maker(n), "_id bigint, grp bigint, blocks int, copies bigint, grams binary")
     own, other = F.pmod(F.xxhash64("_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own.cast("int")).withColumn("other", other).select(
@@ -306,8 +307,11 @@ def without_near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8
 
     Rows that share an id stay or go together.
     """
-    copies = near_copies(documents, n, threshold).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies.hint("merge"), "doc_id", "left_anti").select(documents.columns)
+    copies = stored(near_copies(documents, n, threshold).where("doc_id <> component_id").select("doc_id"),
+                    "near-copies")
+    suspects, others = possible_members(documents, "doc_id", copies)
+    return others.unionByName(
+        suspects.join(copies.hint("merge"), "doc_id", "left_anti").select(documents.columns))
 
 
 def corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:

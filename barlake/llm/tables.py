@@ -24,3 +24,28 @@ def id_and_text(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return documents.select(
         F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text")
     )
+
+
+MASKS = 1 << 18  # 64-bit masks of the table that marks possible members: a few megabytes
+
+
+def possible_members(rows: DataFrame, key: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``key`` may be among ``members`` and those where it isn't.
+
+    ``members`` has one column. Its hashed values are marked in a bit table of a fixed size,
+    which is all that is broadcast, however many members there are. A join that only concerns
+    the members then shuffles few other rows. With very many members the table fills up and
+    keeps nothing back, and the join is as right as before.
+    """
+    def place(column):
+        code = F.xxhash64(column)
+        return F.pmod(code, F.lit(MASKS)), F.shiftrightunsigned(code, 58).cast("int")
+
+    word, bit = place(F.col(members.columns[0]))
+    one = F.lit(1).cast("long")
+    table = members.select(word.alias("_word"), F.call_function("shiftleft", one, bit).alias("_mask")) \
+        .groupBy("_word").agg(F.bit_or("_mask").alias("_mask"))
+    word, bit = place(F.col(key))
+    marked = rows.withColumn("_at", word).join(F.broadcast(table), F.col("_at") == F.col("_word"), "left")
+    maybe = F.coalesce(F.getbit("_mask", bit), F.lit(0)) == 1
+    return marked.where(maybe).select(rows.columns), marked.where(~maybe).select(rows.columns)

@@ -26,7 +26,7 @@ from barlake.session import read_table
 BUCKETS = 1 << 18  # hashed words
 STEMS = (4, 5, 6, 7, 8)  # bytes of a word's beginning
 WORDS = 256  # words and beginnings a model reads: those that tell the label best
-SAMPLE = 12_000  # labelled documents that the models are fitted on at most
+SAMPLE = 6_000  # labelled documents that the models are fitted on at most
 FOLDS = 4
 
 
@@ -112,8 +112,8 @@ def fit_linear(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, label
 
 def fit_chain(bags: Sequence[np.ndarray], labels: np.ndarray) -> list[Linear]:
     """One model per column of ``labels``, each reading the out-of-fold results of those before."""
-    owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    bucket = np.concatenate([np.empty(0, np.int64), *bags]).astype(np.int64)
+    owner = np.repeat(np.arange(len(bags), dtype=np.int32), [len(b) for b in bags])
+    bucket = np.concatenate([np.empty(0, np.int32), *bags])
     fold = np.arange(len(bags)) % FOLDS
     earlier, chain = np.empty((len(bags), 0)), []
     for label in labels.T:
