@@ -97,24 +97,34 @@ def _cuts(grams: np.ndarray, classes, threshold: float) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, U64)
 
 
-def _sketcher(n: int, threshold: float):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizer(n: int):
+    """Size and digest of every document's set."""
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(grams), _digest(grams)) for grams in gram_sets(batch.column(1), n)]
+            sizes, digests = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
+                names=["_id", "n_shingles", "digest"])
+    return size
+
+
+def _cutter(n: int, threshold: float):
+    """The hashes of every document's stretches."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = _classes(threshold, 1024)
         for batch in batches:
-            sizes, digests, cuts = [], [], []
+            cuts = []
             for grams in gram_sets(batch.column(1), n):
                 while len(grams) > classes[-1][1]:
                     classes = _classes(threshold, 2 * classes[-1][1])
-                sizes.append(len(grams))
-                digests.append(_digest(grams))
                 cuts.append(_cuts(grams, classes, threshold).view(np.int64))
             lengths = np.concatenate(([0], np.cumsum([len(c) for c in cuts]))).astype(np.int32)
-            flat = np.concatenate(cuts) if cuts else np.empty(0, np.int64)
+            flat = np.concatenate([np.empty(0, np.int64), *cuts])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))],
-                names=["_id", "n_shingles", "digest", "cuts"])
-    return sketch
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))],
+                names=["_id", "cuts"])
+    return cut
 
 
 def _digest(grams: np.ndarray) -> bytes:
@@ -259,17 +269,21 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     """
     spark = documents.sparkSession
     source = id_and_text(documents, id_col, text_col)
-    sketches = stored(source.mapInArrow(
-        _sketcher(n, threshold), "_id bigint, n_shingles bigint, digest binary, cuts array<bigint>"),
-        "near-copies")
+    sketches = stored(
+        source.mapInArrow(_sizer(n), "_id bigint, n_shingles bigint, digest binary"), "near-copies")
     classes = stored(
         sketches.where("n_shingles > 0").groupBy("digest").agg(
             F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("copies"),
             F.first("n_shingles").alias("n")), "near-copies")
 
-    met = sketches.join(classes.select(F.col("class_id").alias("_id"), "digest"), ["_id", "digest"], "left_semi")
-    met = met.select("_id", F.explode("cuts").alias("cut")).withColumn(
-        "least", F.min("_id").over(Window.partitionBy("cut")))
+    # The stretches are many times the sketches, so they are made for the representatives alone
+    # and go straight to their lookup.
+    copies = sketches.join(classes, "digest").where("_id <> class_id").select("_id")
+    suspects, others = possible_members(source, "_id", copies)
+    alone = suspects.join(classes.select(F.col("class_id").alias("_id")).hint("merge"), "_id", "left_semi")
+    met = others.unionByName(alone).mapInArrow(_cutter(n, threshold), "_id bigint, cuts array<bigint>") \
+        .select("_id", F.explode("cuts").alias("cut")) \
+        .withColumn("least", F.min("_id").over(Window.partitionBy("cut")))
     groups = connected(met.where("least < _id").select("_id", "least").distinct(), "_id", "least")
 
     members = stored(
