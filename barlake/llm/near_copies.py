@@ -216,9 +216,10 @@ def _joiner(threshold: float):
     def found(rows: list[tuple]) -> pa.RecordBatch:
         ids = np.array([r[0] for r in rows], dtype=np.int64)
         copies = np.array([r[1] for r in rows], dtype=np.int64)
+        # Side 0: the pairs inside one block; sides 1 and 2: only those between two blocks.
         sides = [r[2] for r in rows]
-        split = sides.index(1) if 1 in sides and 0 in sides else None
-        if len(rows) < 2 or (split is None and 1 in sides):
+        split = sides.index(2) if sides[0] == 1 and sides[-1] == 2 else None
+        if sides[0] and split is None:
             left = right = np.empty(0, np.int64)
         else:
             left, right = _tree_links([np.frombuffer(r[3], U64) for r in rows], threshold, split)
@@ -299,7 +300,7 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     own, other = F.pmod(F.xxhash64("_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own.cast("int")).withColumn("other", other).select(
         F.struct("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("task"),
-        "_id", "copies", (F.col("own") > F.col("other")).cast("int").alias("side"), "grams")
+        "_id", "copies", F.when(F.expr("own = other"), 0).when(F.expr("own < other"), 1).otherwise(2).alias("side"), "grams")
     links = stored(
         tasks.repartition("task").sortWithinPartitions("task", "side", "_id")
         .mapInArrow(_joiner(threshold), LINKS), "near-copies")

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from itertools import accumulate
 from typing import Iterator
 
 import pyarrow as pa
@@ -175,14 +177,14 @@ def hidden_spans(text: str) -> list[Span]:
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """(plain spans, all spans). A disguised one counts where it touches no plain span."""
+    """(plain spans, all spans). A disguised one counts unless it lies within a plain span."""
     plain = plain_spans(text)
-    taken = sorted((a, b) for a, _, b in plain)
-    extra, k = [], 0
-    for a, kind, b in sorted(hidden_spans(text)):
-        while k < len(taken) and taken[k][1] <= a:
-            k += 1
-        if k == len(taken) or taken[k][0] >= b:
+    starts = [a for a, _, _ in plain]
+    reach = list(accumulate((b for _, _, b in plain), max))
+    extra = []
+    for a, kind, b in hidden_spans(text):
+        before = bisect_right(starts, a)
+        if not before or reach[before - 1] < b:
             extra.append((a, kind, b))
     return plain, sorted(plain + extra)
 

@@ -37,8 +37,8 @@ from barlake.session import fresh_folder, read_table
 
 END_ID = 2
 PARTS = "part int, documents bigint, ids bigint, width int, ids_path string, docs_path string"
-REMEMBERED = 1_000_000  # pieces whose ids a worker keeps: about 200 MB
-BATCH_BYTES = 8 << 20
+REMEMBERED = 400_000  # pieces whose ids a worker keeps: about 80 MB
+BATCH_BYTES = 4 << 20
 MARK = "\x1f"  # stands where a text is cut
 # A space that no visible character follows, or the mark itself: such a text is not cut.
 UNCUT = r" [^\x21-\x7E\p{L}\p{N}\p{P}\p{S}]|\x1F"
@@ -67,7 +67,14 @@ class Encoder:
         """Where the ids of each piece are kept; new pieces are encoded first."""
         new = [p for p in pieces if p not in self.kept]
         if len(self.kept) + len(new) > REMEMBERED:
-            self._forget()
+            # What earlier batches had as well is common and stays.
+            common = [p for p in pieces if p in self.kept][: REMEMBERED // 2]
+            slots = np.fromiter(map(self.kept.__getitem__, common), np.int64, len(common))
+            if len(slots):
+                self.ids, self.sizes = _gather(self.ids, self.sizes, slots, np.ones(len(slots), dtype=np.int64))
+                self.kept = dict(zip(common, range(len(common))))
+            else:
+                self._forget()
             new = [p for p in pieces if p not in self.kept]
         ids, sizes = [], []
         for k in range(0, len(new), 50_000):
