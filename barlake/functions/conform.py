@@ -37,7 +37,9 @@ def reject_reason() -> Column:
     price_out = F.lit(False)
     for name in PRICE_COLUMNS:
         price_out = price_out | ~(F.abs(rounded_price(F.col(name))) < F.lit(PRICE_LIMIT))
-    volume_out = rounded_volume(F.col("TRADING_VOLUME")).try_cast("bigint").isNull()
+    # Compared as doubles: a cast would turn 2^63 into the largest bigint.
+    volume = rounded_volume(F.col("TRADING_VOLUME"))
+    volume_out = ~((volume >= F.lit(-(2.0**63))) & (volume < F.lit(2.0**63)))
     return (
         F.when(any_null, F.lit(NULL_VALUE))
         .when(F.char_length(F.col("TICKER")) > MAX_TICKER_LENGTH, F.lit(TICKER_TOO_LONG))

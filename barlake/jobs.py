@@ -96,7 +96,8 @@ def request_grid(spark, folder):
 
 
 def expected_tickers(spark, folder, expected=None):
-    return UV.expected_tickers(_t(spark, folder, "ticker_universe"), expected or EXPECTED_TICKERS)
+    wanted = EXPECTED_TICKERS if expected is None else expected
+    return UV.expected_tickers(_t(spark, folder, "ticker_universe"), wanted)
 
 
 def sector_counts(spark, folder):

@@ -166,15 +166,21 @@ def date_gaps(bars: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def gap_fill_requests(bars: DataFrame, holidays: DataFrame) -> DataFrame:
-    """One request range per run of consecutive missing trading days.
+    """One request range per run of missing trading days with no stored trading day between.
 
-    Missing days between the same two stored dates have no stored trading day between them,
-    so each gap is exactly one range.
+    Bars stored under a weekend or holiday date don't end a run: each missing day is numbered by
+    the stored trading days before it, and equal numbers form one range.
     """
-    gaps = date_gaps(bars, holidays)
-    return gaps.groupBy("TICKER", "prev_date", "next_date").agg(
-        F.min("missing_date").alias("start_date"),
-        F.max("missing_date").alias("end_date"),
+    missing = date_gaps(bars, holidays).select("TICKER", F.col("missing_date").alias("day"),
+                                               F.lit(0).alias("stored"))
+    trading = stored_days(bars).filter(TM.is_weekday(F.col("day"))).join(
+        F.broadcast(closures(holidays)), on=F.col("day") == F.col("holiday_date"), how="left_anti"
+    ).select("TICKER", "day", F.lit(1).alias("stored"))
+    before = F.sum("stored").over(Window.partitionBy("TICKER").orderBy("day"))
+    return missing.unionByName(trading).withColumn("before", before).filter("stored = 0").groupBy(
+        "TICKER", "before").agg(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("end_date"),
         F.count(F.lit(1)).alias("days"),
     ).select("TICKER", "start_date", "end_date", "days")
 
@@ -279,5 +285,13 @@ SELECT * FROM gaps
 GAP_FILL_REQUESTS_SQL = "WITH " + DATE_GAPS_CTE + """
 SELECT TICKER, min(missing_date) AS start_date, max(missing_date) AS end_date,
        count(*) AS days
-FROM gaps GROUP BY TICKER, prev_date, next_date
+FROM (
+    SELECT g.TICKER, g.missing_date, count(t.day) AS before
+    FROM gaps g LEFT JOIN (
+        SELECT DISTINCT TICKER, CAST(OHLC_DATE AS DATE) AS day FROM daily_bars
+        WHERE isodow(OHLC_DATE) < 6 AND CAST(OHLC_DATE AS DATE) NOT IN
+            (SELECT holiday_date FROM market_holidays WHERE NOT early_close)
+    ) t ON t.TICKER = g.TICKER AND t.day < g.missing_date
+    GROUP BY ALL
+) GROUP BY TICKER, before
 """

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet`` read as a file stream: files of the folder
-    named ``<name>*.parquet`` (the table itself and later arrivals such as ``<name>-7.parquet``)
-    are picked up as they appear."""
+    """A Parquet table ``<folder>/<name>.parquet``, one file or a folder of part files, read as a
+    file stream. New part files and later arrivals beside it, such as ``<name>-7.parquet``, are
+    picked up as they appear."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", 1000)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
     )
 
 
