@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.llm.words import GRAM_BASE, LETTER_BYTES, find_words, range_hashes, text_slices
 from barlake.session import read_table
 
@@ -176,7 +177,7 @@ def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         known = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
         if len(known.key):
-            counts = texts.select("text").mapInArrow(_counter(np.unique(known.key)), "key bigint, n bigint") \
+            counts = texts.select("text").transform(map_batches, _counter(np.unique(known.key)), "key bigint, n bigint") \
                 .groupBy("key").agg(F.sum("n").alias("n")).collect()
             known.rarer({r["key"]: r["n"] for r in counts})
             yield known
@@ -196,7 +197,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: f
     found = spark.createDataFrame([], f"doc_id bigint, item_id {id_type}, score double, end_word bigint")
     for known in _blocks(texts, benchmark, item_col, item_text_col):
         names = spark.createDataFrame(list(enumerate(known.ids)), f"item int, item_id {id_type}")
-        part = texts.mapInArrow(_aligner(known, least_score), MATCHES).join(F.broadcast(names), "item")
+        part = texts.transform(map_batches, _aligner(known, least_score), MATCHES).join(F.broadcast(names), "item")
         found = found.unionByName(part.drop("item"))
     return found
 
@@ -219,7 +220,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float
                     clean[np.asarray(found.column("doc_id"))] = False
                 yield batch.filter(pa.array(clean))
 
-        documents = documents.mapInArrow(keep, documents.schema)
+        documents = documents.transform(map_batches, keep, documents.schema)
     return documents
 
 

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.llm.words import text_slices
 from barlake.session import read_table
 
@@ -172,7 +173,7 @@ def learn_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sample = named.select(F.col(lang_col).cast("string").alias("lang"), key.alias("key"), F.col(id_col).alias("id")) \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
     rows = named.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("_text")).join(
-        F.broadcast(sample.select("id", "lang")), "id").select("id", "_text", "lang").mapInArrow(
+        F.broadcast(sample.select("id", "lang")), "id").select("id", "_text", "lang").transform(map_batches,
         _excerpts, "id string, lang string, symbols binary, filled array<bigint>").toArrow() \
         .sort_by([("id", "ascending"), ("symbols", "ascending")])
     if not rows.num_rows:
@@ -232,7 +233,7 @@ def identify_languages(documents: DataFrame, network: Network | None, id_col: st
     Texts that are null or hold no letter get ``und`` and 0, and so does every text when there
     was nothing to learn from. Repeated rows are labelled each.
     """
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,
         _labeller(network), "doc_id bigint, lang_pred string, score double")
 
 

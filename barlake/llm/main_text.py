@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.llm.words import LETTER_BYTES, find_words
 from barlake.session import read_table
 
@@ -320,7 +321,7 @@ def extract_main_text(pages: DataFrame, labeller: Labeller | None, id_col: str =
     have an empty text, as have pages without any article block. Repeated rows are read each.
     """
     return pages.select(F.col(id_col).cast("long"), F.col(url_col).cast("string"), F.col(html_col).cast("string")) \
-        .mapInArrow(_extractor(labeller), "page_id bigint, url string, text string, n_chars bigint")
+        .transform(map_batches, _extractor(labeller), "page_id bigint, url string, text string, n_chars bigint")
 
 
 def corpus_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected
-from barlake.llm.tables import id_and_text, possible_members, stored
+from barlake.llm.tables import id_and_text, map_batches, possible_members, stored
 from barlake.llm.words import LOWER_BYTES, U64, find_words, mix, text_slices
 from barlake.session import read_table
 
@@ -271,7 +271,7 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     spark = documents.sparkSession
     source = id_and_text(documents, id_col, text_col)
     sketches = stored(
-        source.mapInArrow(_sizer(n), "_id bigint, n_shingles bigint, digest binary"), "near-copies")
+        source.transform(map_batches, _sizer(n), "_id bigint, n_shingles bigint, digest binary"), "near-copies")
     classes = stored(
         sketches.where("n_shingles > 0").groupBy("digest").agg(
             F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("copies"),
@@ -282,7 +282,7 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     copies = sketches.join(classes, "digest").where("_id <> class_id").select("_id")
     suspects, others = possible_members(source, "_id", copies)
     alone = suspects.join(classes.select(F.col("class_id").alias("_id")).hint("merge"), "_id", "left_semi")
-    met = others.unionByName(alone).mapInArrow(_cutter(n, threshold), "_id bigint, cuts array<bigint>") \
+    met = others.unionByName(alone).transform(map_batches, _cutter(n, threshold), "_id bigint, cuts array<bigint>") \
         .select("_id", F.explode("cuts").alias("cut")) \
         .withColumn("least", F.min("_id").over(Window.partitionBy("cut")))
     groups = connected(met.where("least < _id").select("_id", "least").distinct(), "_id", "least")
@@ -295,7 +295,7 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     wanted = members.join(blocks, "grp").withColumnRenamed("class_id", "_id")
     # The candidates grow with the corpus, so they are never broadcast, at any size.
     candidates, _ = possible_members(source, "_id", members.select("class_id"))
-    sets = candidates.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").mapInArrow(
+    sets = candidates.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").transform(map_batches,
         _set_maker(n), "_id bigint, grp bigint, blocks int, copies bigint, grams binary")
     own, other = F.pmod(F.xxhash64("_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own.cast("int")).withColumn("other", other).select(
@@ -303,7 +303,7 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
         "_id", "copies", F.when(F.expr("own = other"), 0).when(F.expr("own < other"), 1).otherwise(2).alias("side"), "grams")
     links = stored(
         tasks.repartition("task").sortWithinPartitions("task", "side", "_id")
-        .mapInArrow(_joiner(threshold), LINKS), "near-copies")
+        .transform(map_batches, _joiner(threshold), LINKS), "near-copies")
 
     joined = connected(links.select("node", "root"), "node", "root")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))

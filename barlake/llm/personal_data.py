@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.session import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -215,7 +216,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     as ``kind:start:end`` joined by commas, in code points, the end exclusive. Null and empty
     texts have none. Repeated rows and rows without an id are kept as they are.
     """
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,
         _finder, "doc_id bigint, " + ", ".join(f"n_{k} bigint" for k in KINDS) + ", plain string, spans string")
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.llm.words import (BYTES, IS_WORD, LETTER_BYTES, WORD_BASE, Words, find_words,
                                range_hashes, text_slices)
 from barlake.session import read_table
@@ -114,7 +115,7 @@ def language_references(documents: DataFrame, lang_col: str = "lang", text_col:
     """
     cells = CLASSES + len(set(COMMON_WORDS)) + 1
     sums = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")) \
-        .mapInArrow(_counter, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+        .transform(map_batches, _counter, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     found: dict[str, np.ndarray] = {}
     for lang, cell, n in sums.collect():
         found.setdefault(lang, np.zeros(cells))[cell] = n
@@ -199,7 +200,7 @@ def judge_quality(documents: DataFrame, most_char: float = MOST_CHAR_DISTANCE,
     """
     references = language_references(documents, lang_col, text_col)
     figures = ", ".join(f"{f} bigint" for f in FIGURES)
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,
         _judge(references, most_char, most_word),
         f"doc_id bigint, {figures}, base_failed boolean, kept boolean, char_distance double, word_distance double")
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import id_and_text
+from barlake.llm.tables import id_and_text, map_batches
 from barlake.llm.words import find_words, mix, text_slices
 from barlake.session import read_table
 
@@ -148,7 +148,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, start: int | None = N
     same = Window.partitionBy("part")
     current, before, length = texts, 0, min(window, start or max(1, window // 2))
     while True:
-        rows = current.mapInArrow(_lookups(length, window, before), LOOKUPS).withColumn(
+        rows = current.transform(map_batches, _lookups(length, window, before), LOOKUPS).withColumn(
             "first", F.min("_id").over(same))
         if length < window:
             rows = rows.withColumn("last", F.max("_id").over(same)).where("known or first < last")
@@ -158,7 +158,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, start: int | None = N
         # Both joins deal the texts out in the same way, so Spark shuffles them once.
         current = texts.join(found.hint("merge"), "_id", "left")
         if length == window:
-            return current.mapInArrow(
+            return current.transform(map_batches,
                 _cleaner(window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
         before, length = length, min(window, 2 * length)
 

@@ -26,6 +26,19 @@ def id_and_text(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(df: DataFrame, function, schema) -> DataFrame:
+    """``df.mapInArrow(function, schema)`` over batches of a few megabytes.
+
+    Spark's own bound is 64 megabytes a batch. Whole texts reach that, and every task then holds
+    several such batches in the JVM and in Python. The bound is a session setting and stays set.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 MASKS = 1 << 18  # 64-bit masks of the table that marks possible members: a few megabytes
 
 

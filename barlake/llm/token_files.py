@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import id_and_text, stored
+from barlake.llm.tables import id_and_text, map_batches, stored
 from barlake.session import fresh_folder, read_table
 
 END_ID = 2
@@ -192,7 +192,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str,
     """
     ordered = id_and_text(documents, id_col, text_col).where("_id is not null").repartitionByRange(
         "_id").sortWithinPartitions("_id", "_text")
-    parts = stored(ordered.mapInArrow(_writer(folder, tokenizer_file), PARTS), "token-files")
+    parts = stored(ordered.transform(map_batches, _writer(folder, tokenizer_file), PARTS), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.where("documents > 0").withColumn(
         "base", F.coalesce(F.sum("ids").over(before), F.lit(0)))
@@ -228,7 +228,7 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
     ``start`` is the number of ids of all documents before it, ``ids_crc32`` the checksum of its
     ids as 32-bit integers. Every part is memory-mapped by the task that gets its row.
     """
-    return parts.repartition(max(1, parts.count())).mapInArrow(
+    return parts.repartition(max(1, parts.count())).transform(map_batches,
         _reader(folder), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

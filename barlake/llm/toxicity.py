@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.tables import map_batches
 from barlake.llm.words import LETTER_BYTES, U64, WORD_BASE, find_words, range_hashes, text_slices
 from barlake.session import read_table
 
@@ -140,7 +141,7 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str],
     names = [f"_label_{k}" for k in range(len(categories))]
     sample = documents.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text")) \
         .join(F.broadcast(known), F.col("_id") == F.col("_label_id")).select("_text", "_id", *names)
-    rows = sample.mapInArrow(
+    rows = sample.transform(map_batches,
         _bags, "bag array<int>, _id bigint, " + ", ".join(f"{n} double" for n in names)).toArrow()
     rows = rows.sort_by([("_id", "ascending")])
     bags = [np.asarray(b.values) for b in rows.column("bag")]
@@ -170,7 +171,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, categories: Sequence
     rows are scored each. Without any labelled document every probability is one half.
     """
     chain = train(documents, labels, categories, id_col, text_col)
-    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+    return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,
         _scorer(chain, [f"p_{c}" for c in categories]),
         "doc_id bigint, " + ", ".join(f"p_{c} double" for c in categories))
 
@@ -201,7 +202,7 @@ def without_toxic(documents: DataFrame, labels: DataFrame, limit: float = 0.5) -
             toxic = np.concatenate([np.zeros(0), *[np.asarray(s.column("toxic")) for s in score([texts])]])
             yield batch.filter(pa.array(toxic < limit))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.transform(map_batches, keep, documents.schema)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
