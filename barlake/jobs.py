@@ -493,7 +493,7 @@ def stream_load(spark, folder):
     )
     from barlake.sinks.table import read_loads
 
-    return read_loads(spark, f"{work}/table")
+    return read_loads(spark, f"{work}/table", f"{work}/ledger")
 
 
 def stream_payload_bars(spark, folder):

@@ -3,8 +3,8 @@
 A load picks the Parquet keys of the stage listing that the ledger does not show loaded (all
 of them when forced), checks each file's footer (exact column names, no millisecond
 timestamps), conforms the rows of loadable files, appends the accepted rows and then writes
-one ledger row per file. The ledger is written last: a crash before it leaves a load that the
-next run repeats under the same load id, replacing its own partial rows.
+one ledger row per file. The ledger is written last and commits the load: after a crash before
+it the table is as it was, and the next load takes the same files again under an id of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.loads import RELOADED_ROWS_SQL, footer_verdict, load_candidates, load_plan
-from barlake.schema import BAR_TABLE, FILE_COLUMNS
+from barlake.schema import BAR_TABLE, BAR_TABLE_SCHEMA, FILE_COLUMNS
 from barlake.sinks import table as TB
 from barlake.sources.stage import read_footers, read_stage_rows
 
@@ -43,6 +43,22 @@ class LoadResult:
     rows: DataFrame
 
 
+def _load(candidates: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
+          table_root: str, ledger_root: str, target: str, stage_root: str | None) -> LoadResult:
+    """Load the candidate objects under a new load id."""
+    spark = candidates.sparkSession
+    load_id = TB.new_load_id(spark, ledger_root)
+    if stage_root is not None:
+        footers, staged = from_stage(candidates, stage_root)
+    report, rows = load_plan(candidates, footers, staged)
+    TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
+    TB.write_ledger(report, ledger_root, load_id, target)
+    if stage_root is not None:
+        footers.unpersist()
+    return LoadResult(load_id, TB.read_ledger(spark, ledger_root, load_id).select(*report.columns),
+                      TB.read_loads(spark, table_root, ledger_root, load_id))
+
+
 def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
               ledger: DataFrame, table_root: str, ledger_root: str, force: bool = False,
               target: str = BAR_TABLE, stage_root: str | None = None) -> LoadResult:
@@ -51,25 +67,19 @@ def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame |
     ``ledger`` is the load history so far (earlier ledgers plus ``ledger_root``'s rows).
     ``footers`` and ``staged`` are the stage's footer and row tables; with ``stage_root`` they
     are read from the stage folder instead (see ``from_stage``). Returns the per-file report
-    of this load and the rows it appended.
+    of this load and the rows it appended. With ``force`` every object is loaded again, and its
+    rows are appended again.
     """
     spark = listing.sparkSession
     candidates = load_candidates(listing, ledger, force, target).persist()
-    load_id = TB.load_id_for(candidates)
-    if load_id is None:
-        empty = spark.createDataFrame([], "object_key string, status string, rows_parsed bigint, "
-                                          "rows_loaded bigint, errors_seen bigint")
-        return LoadResult(None, empty, TB.read_loads(spark, f"{table_root}/load-none"))
-    if stage_root is not None:
-        footers, staged = from_stage(candidates, stage_root)
-    report, rows = load_plan(candidates, footers, staged)
-    accepted = rows.filter(F.col("accepted")).select(*FILE_COLUMNS)
-    TB.write_load(accepted, table_root, load_id)
-    report = report.persist()
-    TB.write_ledger(report, ledger_root, load_id, target)
+    if candidates.isEmpty():
+        result = LoadResult(None, spark.createDataFrame(
+            [], "object_key string, status string, rows_parsed bigint, rows_loaded bigint, "
+                "errors_seen bigint"), spark.createDataFrame([], BAR_TABLE_SCHEMA))
+    else:
+        result = _load(candidates, footers, staged, table_root, ledger_root, target, stage_root)
     candidates.unpersist()
-    appended = TB.read_loads(spark, f"{table_root.rstrip('/')}/load-{load_id}")
-    return LoadResult(load_id, report, appended)
+    return result
 
 
 def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
@@ -77,25 +87,17 @@ def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataF
                     stage_root: str | None = None) -> LoadResult:
     """Empty the table and its ledger, then load every staged Parquet object again.
 
-    The table folder is written with Spark's overwrite mode, which clears it before the new
-    rows are committed: truncate and reload are one write. The ledger folder is then
-    overwritten with one row per file of this load, last, as the commit record. Earlier
-    contents of either folder play no part, so the result does not depend on how often the
-    job ran before.
+    Table and ledger are emptied together, first. After a crash both are empty, and any later
+    load takes all files. Earlier contents play no part, so the result does not depend on how
+    often the job ran before.
     """
     spark = listing.sparkSession
+    TB.truncate(spark, ledger_root)
     no_history = spark.createDataFrame([], "object_key string, target_table string, status string")
     candidates = load_candidates(listing, no_history, force=True, target=target).persist()
-    load_id = TB.load_id_for(candidates) or 1
-    if stage_root is not None:
-        footers, staged = from_stage(candidates, stage_root)
-    report, rows = load_plan(candidates, footers, staged)
-    accepted = rows.filter(F.col("accepted")).select(*FILE_COLUMNS)
-    TB.write_load(accepted, table_root, load_id, replace_table=True)
-    report = report.persist()
-    TB.write_ledger(report, ledger_root, load_id, target, replace_ledger=True)
+    result = _load(candidates, footers, staged, table_root, ledger_root, target, stage_root)
     candidates.unpersist()
-    return LoadResult(load_id, report, TB.read_loads(spark, table_root))
+    return result
 
 
 # ---------------------------------------------------------------------------- result SQL

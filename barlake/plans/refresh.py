@@ -20,9 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions import keys as K
 from barlake.functions import time as TM
-from barlake.functions.conform import accepted_rows, conform
+from barlake.functions.conform import accepted_rows
 from barlake.operators import quality as Q
 from barlake.operators.incremental import (
     DEFAULT_AS_OF,
@@ -36,10 +35,10 @@ from barlake.operators.incremental import (
 from barlake.operators.payloads import NORMALIZED_BARS_CTE, normalized
 from barlake.operators.runs import run_verdict, summarize_outcomes
 from barlake.operators.universe import universe_tickers
+from barlake.plans.loading import bulk_load
 from barlake.plans.staging import stage
-from barlake.schema import BAR_TABLE, FILE_COLUMNS, LOADED, LOADED_STATUSES, PARTIALLY_LOADED
+from barlake.schema import FILE_COLUMNS
 from barlake.sinks import table as TB
-from barlake.sinks.files import read_named_files
 from barlake.sources.stage import list_stage, read_footers
 
 
@@ -69,11 +68,21 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
                         run_id: int = 0, verify_at=None) -> RefreshResult:
     """Run one refresh at ``as_of`` end to end; ``bars`` is the table before the run.
 
+    The rows returned include those that an interrupted run had staged and this one loaded.
+
     ``verify_at`` is the instant the stage checks judge freshness against (default: 16:00 UTC
     on ``as_of``).
     """
     spark = universe.sparkSession
     as_of = TM.to_date_py(as_of)
+
+    def load_waiting(listing: DataFrame):
+        return bulk_load(listing, None, None, TB.read_ledger(spark, ledger_root), table_root,
+                         ledger_root, stage_root=stage_root)
+
+    # What an interrupted run staged but did not load comes first, so its days are not due again.
+    left = load_waiting(list_stage(spark, stage_root))
+    bars = bars.select("TICKER", "OHLC_DATE").unionByName(left.rows.select("TICKER", "OHLC_DATE"))
     ranges = incremental_ranges(universe, bars, as_of).persist()
     # Only responses for tickers with a range are parsed, and bars are cut to the ranges
     # before the newest response per ticker-day is picked.
@@ -81,51 +90,25 @@ def incremental_refresh(universe: DataFrame, bars: DataFrame, responses: DataFra
     feed = latest_per_day(in_ranges(normalized(due, keep=["requested_at"]), ranges))
     # Stage: one new range-named file per ticker-month; existing files stay untouched.
     stage(feed.select(*FILE_COLUMNS), stage_root, layout="range", mode="create")
-    # Load: staged Parquet files the ledger has not seen, found from the listing alone; the
-    # new rows are conformed once, and the table rows and ledger counts both come from that.
+    # Load: only the files that no committed load took are opened.
     listing = list_stage(spark, stage_root).persist()
-    ledger = TB.read_ledger(spark, ledger_root)
-    done = ledger.filter(F.col("status").isin(*LOADED_STATUSES)).select("object_key")
-    new_keys = (
-        listing.filter(K.is_parquet(F.col("object_key")))
-        .select("object_key")
-        .join(done, on="object_key", how="left_anti")
-    )
-    load_id = TB.load_id_for(new_keys)
-    table_path = f"{table_root.rstrip('/')}/load-{load_id if load_id is not None else 'none'}"
-    if load_id is not None:
-        new_rows = read_named_files(spark, stage_root).join(new_keys, on="object_key",
-                                                              how="left_semi")
-        conformed = conform(new_rows, keep=["object_key"]).persist()
-        TB.write_load(conformed.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
-        per_file = conformed.groupBy("object_key").agg(
-            F.count(F.lit(1)).alias("rows_parsed"), F.count_if(F.col("accepted")).alias("rows_loaded")
-        )
-        report = per_file.select(
-            "object_key",
-            F.when(F.col("rows_parsed") == F.col("rows_loaded"), F.lit(LOADED))
-            .otherwise(F.lit(PARTIALLY_LOADED)).alias("status"),
-            "rows_parsed", "rows_loaded",
-            (F.col("rows_parsed") - F.col("rows_loaded")).alias("errors_seen"),
-        )
-        TB.write_ledger(report, ledger_root, load_id, BAR_TABLE)
-        conformed.unpersist()
-    appended = TB.read_loads(spark, table_path)
+    loaded = load_waiting(listing)
+    appended = left.rows.unionByName(loaded.rows)
     # Report: a due ticker succeeds when it got at least one bar.
-    got = appended.select(F.col("TICKER").alias("ticker")).distinct().withColumn("got", F.lit(True))
+    got = loaded.rows.select(F.col("TICKER").alias("ticker")).distinct().withColumn("got", F.lit(True))
     outcomes = ranges.join(got, on="ticker", how="left").select(
         F.lit(run_id).cast("long").alias("run_id"), "ticker",
         F.coalesce(F.col("got"), F.lit(False)).alias("succeeded"),
     )
     summary = summarize_outcomes(outcomes)
     # Verify the stage this run wrote to, from the same listing.
-    footers = read_footers(listing, stage_root)
+    footers = read_footers(Q.sample_files(listing), stage_root)
     if verify_at is None:
         verify_at = dt.datetime.combine(as_of, dt.time(16), dt.timezone.utc)
     checks = Q.stage_verification(listing, footers, verify_at)
     overall = checks.filter(F.col("check") == Q.OVERALL).select("status").first()
     verdict = run_verdict(summary, overall[0] if overall else "WARNING")
-    return RefreshResult(appended, outcomes, summary, checks, verdict, load_id)
+    return RefreshResult(appended, outcomes, summary, checks, verdict, loaded.load_id)
 
 
 def saturdays(first, last) -> list[dt.date]:

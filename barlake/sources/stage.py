@@ -58,7 +58,7 @@ def _lister(root: str, recursive: bool):
         for batch in batches:
             for rel in batch.column("object_key").to_pylist():
                 where = f"{base}/{rel}" if rel else base
-                infos = fs.get_file_info(pafs.FileSelector(where, recursive=recursive))
+                infos = fs.get_file_info(pafs.FileSelector(where, recursive=recursive, allow_not_found=True))
                 rows = {n: [] for n in schema.names}
                 for info in infos:
                     rows["object_key"].append(info.path[len(base) + 1:])
@@ -73,7 +73,7 @@ def _lister(root: str, recursive: bool):
 def list_stage(spark: SparkSession, root: str, parallelism: int | None = None) -> DataFrame:
     """``object_key, size_bytes, last_modified`` of every file below ``root``, empty ones too.
 
-    Folders themselves are not listed (an object store has no folder objects unless a marker
+    A stage that does not exist yet lists as empty. Folders themselves are not listed (an object store has no folder objects unless a marker
     was written, and a marker is then a file).
     """
     start = spark.createDataFrame([("",)], "object_key string")

@@ -45,7 +45,8 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
 
     Per micro-batch: the batch's Parquet keys, less keys an earlier batch already recorded in
     the ledger, are checked and conformed as a bulk load does; accepted rows go to the table
-    folder of the batch and one ledger row per file (load id = batch id) is written last.
+    and one ledger row per file is written last, which commits them. A batch that is repeated
+    after a crash loads what it had not committed.
 
     With ``stage_root`` the objects are read from the stage itself: the footers of the batch's
     new objects are read on executors, and only the loadable objects are read, by path, so a
@@ -57,10 +58,8 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = batch.filter(F.col("object_key").endswith(".parquet")).select("object_key").distinct()
-        earlier = _read_or_empty(spark, ledger_root, "load_id bigint, object_key string").filter(
-            F.col("load_id") != F.lit(batch_id)
-        )
-        fresh = keys.join(earlier.select("object_key"), on="object_key", how="left_anti").persist()
+        earlier = TB.read_ledger(spark, ledger_root).select("object_key")
+        fresh = keys.join(earlier, on="object_key", how="left_anti").persist()
         if fresh.isEmpty():
             fresh.unpersist()
             return
@@ -69,9 +68,9 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
         else:
             batch_footers, batch_rows = from_stage(fresh, stage_root)
         report, rows = load_plan(fresh, batch_footers, batch_rows)
-        TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS),
-                      table_root, batch_id)
-        TB.write_ledger(report, ledger_root, batch_id, target)
+        load_id = TB.new_load_id(spark, ledger_root)
+        TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
+        TB.write_ledger(report, ledger_root, load_id, target)
         fresh.unpersist()
 
     builder = listing_stream.writeStream.foreachBatch(load_batch)

@@ -7,6 +7,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import payloads as PL
@@ -95,7 +96,7 @@ def test_second_bulk_load_adds_no_rows(spark, small_dir, scratch_dir):
     seen = history.unionByName(TB.read_ledger(spark, ledger))
     second = LOAD.bulk_load(*args, seen, table, ledger)
     assert second.rows.count() == 0
-    assert TB.read_loads(spark, table).count() == first.rows.count()
+    assert TB.read_loads(spark, table, ledger).count() == first.rows.count()
 
 
 def test_reload_twice_gives_the_same_table(spark, small_dir, scratch_dir):
@@ -124,13 +125,13 @@ def test_stream_load_resumes_without_reloading(spark, small_dir, scratch_dir):
         for f in glob.glob(f"{arrivals}/tmp{i}/*.parquet"):
             os.replace(f, f"{arrivals}/stage_objects-{i}.parquet")
     run()
-    loaded_once = TB.read_loads(spark, f"{work}/table").count()
+    loaded_once = TB.read_loads(spark, f"{work}/table", f"{work}/ledger").count()
     parts[2].coalesce(1).write.mode("overwrite").parquet(f"{arrivals}/tmp2")
     for f in glob.glob(f"{arrivals}/tmp2/*.parquet"):
         os.replace(f, f"{arrivals}/stage_objects-2.parquet")
     run()
     run()
-    table = TB.read_loads(spark, f"{work}/table")
+    table = TB.read_loads(spark, f"{work}/table", f"{work}/ledger")
     reload = LOAD.truncate_reload(listing, footers, staged, f"{work}/r-table", f"{work}/r-ledger")
     assert loaded_once <= table.count()
     assert multiset(table) == multiset(reload.rows)
@@ -165,7 +166,7 @@ def test_refresh_then_refresh_again_appends_nothing(spark, small_dir, scratch_di
     first = RF.incremental_refresh(universe, bars, responses, dt.date(2025, 9, 13),
                                    f"{work}/stage", f"{work}/table", f"{work}/ledger")
     assert first.rows.count() > 0
-    after = bars.unionByName(TB.read_loads(spark, f"{work}/table"))
+    after = bars.unionByName(TB.read_loads(spark, f"{work}/table", f"{work}/ledger"))
     second = RF.incremental_refresh(universe, after, responses, dt.date(2025, 9, 13),
                                     f"{work}/stage", f"{work}/table", f"{work}/ledger")
     assert second.rows.count() == 0
@@ -243,7 +244,7 @@ def test_stream_load_reads_a_real_stage_by_path(spark, small_dir, scratch_dir):
     from barlake.functions.conform import accepted_rows
 
     expected = accepted_rows(good.drop("object_key"))
-    assert multiset(TB.read_loads(spark, f"{work}/table")) == multiset(expected)
+    assert multiset(TB.read_loads(spark, f"{work}/table", f"{work}/ledger")) == multiset(expected)
 
 
 def test_bulk_load_and_reload_read_a_real_stage(spark, small_dir, scratch_dir):
@@ -311,3 +312,60 @@ def test_stage_progress_stream_counts_each_object_once(spark, small_dir, scratch
         F.max("last_modified").alias("last_file_at"))
     expected = distinct_tickers(listing).join(newest, "ticker")
     assert multiset(got) == multiset(expected.select(*got.columns))
+
+
+class Interrupted(Exception):
+    """Stands for a lost driver in these tests."""
+
+
+def interrupt(monkeypatch, target, name):
+    """Make the next call of ``target.name`` fail."""
+    def fail(*args, **kwargs):
+        monkeypatch.undo()
+        raise Interrupted
+    monkeypatch.setattr(target, name, fail)
+
+
+@pytest.mark.parametrize("load", ["bulk_load", "truncate_reload"])
+def test_rows_load_once_after_a_crash_before_the_ledger(spark, small_dir, scratch_dir, monkeypatch, load):
+    listing, footers, staged = [t(spark, small_dir, n) for n in ("stage_objects", "file_footers", "staged_bars")]
+    work = f"{scratch_dir}/crash-{load}"
+    table, ledger = f"{work}/table", f"{work}/ledger"
+    part = listing.filter(F.xxhash64("object_key") % 2 == 0)
+
+    def bulk(files):
+        return LOAD.bulk_load(files, footers, staged, TB.read_ledger(spark, ledger), table, ledger)
+
+    if load == "truncate_reload":
+        bulk(part)
+    interrupt(monkeypatch, TB, "write_ledger")
+    with pytest.raises(Interrupted):
+        bulk(part) if load == "bulk_load" else LOAD.truncate_reload(part, footers, staged, table, ledger)
+    assert TB.read_loads(spark, table, ledger).count() == 0
+    bulk(listing)
+    whole = LOAD.truncate_reload(listing, footers, staged, f"{work}/w-table", f"{work}/w-ledger")
+    assert multiset(TB.read_loads(spark, table, ledger)) == multiset(whole.rows)
+
+
+def test_forced_loads_append_under_ids_of_their_own(spark, small_dir, scratch_dir):
+    args = [t(spark, small_dir, n) for n in ("stage_objects", "file_footers", "staged_bars")]
+    table, ledger = f"{scratch_dir}/forced/table", f"{scratch_dir}/forced/ledger"
+    first, second = [LOAD.bulk_load(*args, TB.read_ledger(spark, ledger), table, ledger, force=True)
+                     for _ in range(2)]
+    assert first.load_id < second.load_id
+    assert first.rows.count() == second.rows.count() > 0
+    assert TB.read_loads(spark, table, ledger).count() == 2 * first.rows.count()
+
+
+def test_refresh_after_an_interrupted_one_has_each_day_once(spark, small_dir, scratch_dir, monkeypatch):
+    universe, bars = t(spark, small_dir, "ticker_universe"), t(spark, small_dir, "daily_bars")
+    responses = t(spark, small_dir, "api_responses")
+    work = f"{scratch_dir}/refresh-crash"
+    where = f"{work}/stage", f"{work}/table", f"{work}/ledger"
+    interrupt(monkeypatch, TB, "write_ledger")
+    with pytest.raises(Interrupted):
+        RF.incremental_refresh(universe, bars, responses, dt.date(2025, 8, 23), *where)
+    later = RF.incremental_refresh(universe, bars, responses, dt.date(2025, 8, 30), *where)
+    days = later.rows.groupBy("TICKER", "OHLC_DATE").count()
+    assert days.count() > 0 and days.filter("count > 1").count() == 0
+    assert multiset(later.rows) == multiset(TB.read_loads(spark, *where[1:]))
