@@ -3,13 +3,15 @@
     python -m barlake <job> <data_dir> [--out PATH] [--rows N]
 
 ``<job>`` is any function of ``barlake.jobs`` (``python -m barlake --list`` lists them).
-With ``--out`` the result is written as Parquet; otherwise its first rows are printed.
+With ``--out`` the result is written as Parquet; otherwise its first rows are printed. The exit
+status of ``stage_verification`` is its verdict: 0 passed, 1 warning, 2 failed.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,7 @@ def job_names() -> list[str]:
     )
 
 
-def main() -> None:
+def main() -> int:
     parser = argparse.ArgumentParser(prog="python -m barlake")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
@@ -33,7 +35,7 @@ def main() -> None:
     args = parser.parse_args()
     if args.list or not args.job:
         print("\n".join(job_names()))
-        return
+        return 0
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")
     spark = SparkSession.builder.appName(f"barlake-{args.job}").getOrCreate()
@@ -42,7 +44,10 @@ def main() -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
+    if args.job == "stage_verification":
+        return result.where("exit_code is not null").first()["exit_code"]
+    return 0
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())
