@@ -145,6 +145,12 @@ def _moments(values: DataFrame) -> DataFrame:
 QUANTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
+def _every_column(described: DataFrame) -> DataFrame:
+    """One row for each numeric column; a column without values has count 0 and no figures."""
+    columns = described.sparkSession.createDataFrame([(n,) for n in NUMERIC_COLUMNS], "column string")
+    return columns.join(described, on="column", how="left").fillna(0, ["count"])
+
+
 def describe_bars(staged: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column.
 
@@ -184,19 +190,19 @@ def describe_bars(staged: DataFrame) -> DataFrame:
         (F.col("lo") + (F.col("at") - F.col("k0")) * (F.col("hi") - F.col("lo"))).alias("v"),
     )
     wide = interp.groupBy("col_idx").pivot("q", list(QUANTILES)).agg(F.first("v"))
-    return moments.join(wide, on="col_idx", how="left").select(
+    return _every_column(moments.join(wide, on="col_idx", how="left").select(
         _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min",
         F.col("q25").cast("double").alias("q25"),
         F.col("median").cast("double").alias("median"),
         F.col("q75").cast("double").alias("q75"),
         "max",
-    )
+    ))
 
 
 def approx_describe_bars(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``describe_bars`` with Greenwald-Khanna quartiles (rank error at most n / accuracy)."""
     values = _long_values(staged)
-    return values.groupBy("col_idx").agg(
+    return _every_column(values.groupBy("col_idx").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
@@ -207,7 +213,7 @@ def approx_describe_bars(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
         _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min",
         F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q75"),
         "max",
-    )
+    ))
 
 
 def heavy_tickers(staged: DataFrame, k: int = 10) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from barlake import jobs
 from barlake.functions.conform import conform
+from barlake.operators import stage
 from barlake.operators import table as TBL
 
 
@@ -36,3 +39,12 @@ def test_streams_read_tables_kept_as_folders(spark, small_dir, scratch_dir):
     spark.read.parquet(f"{small_dir}/run_logs.parquet").repartition(3).write.parquet(f"{folder}/run_logs.parquet")
     one, several = jobs.stream_run_stats(spark, small_dir), jobs.stream_run_stats(spark, folder)
     assert sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
+
+
+@pytest.mark.parametrize("describe", [stage.describe_bars, stage.approx_describe_bars])
+def test_columns_without_values_are_described_too(spark, describe):
+    columns = "OPEN_PRICE double, HIGH_PRICE double, LOW_PRICE double, CLOSE_PRICE double, TRADING_VOLUME double"
+    rows = spark.createDataFrame([(1.0, None, 1.0, 1.0, 5.0), (3.0, None, 1.0, 1.0, 5.0)], columns)
+    got = {r["column"]: (r["count"], r["min"], r["max"]) for r in describe(rows).collect()}
+    assert len(got) == 5 and got["OPEN_PRICE"] == (2, 1.0, 3.0) and got["HIGH_PRICE"] == (0, None, None)
+    assert [r["count"] for r in describe(rows.limit(0)).collect()] == [0] * 5
