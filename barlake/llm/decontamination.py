@@ -1,10 +1,10 @@
 """Find benchmark items in training documents, also edited or paraphrased ones.
 
-Seeds are short runs of words of the items. A first pass counts how often each occurs in the
-corpus; each item is then looked for by its rarer half, which common phrases are not part of. A
-document that holds several seeds of an item is aligned with it by the Smith-Waterman method,
-word by word, around the place where the seeds line up. The score is the share of the best
-possible one, so a copy scores 1 and every changed, added or missing word costs a little.
+Seeds are short runs of words of the items. Wherever a document holds one, it is aligned with the
+item by the Smith-Waterman method, word by word, around that place. The score is the share of the
+best possible one, so a copy scores 1 and every changed, added or missing word costs a little.
+Every seed counts, also a common phrase: in a heavily edited copy it may be the only one left.
+Places with too few of the item's words to reach the least score are passed over unaligned.
 
 Items are looked for in blocks of a bounded volume, each sent to the tasks that read the
 documents; documents are never shuffled. Case, punctuation and tokens without letters or digits
@@ -59,16 +59,6 @@ class Items:
         self.owner = np.concatenate([np.empty(0, np.int64), *owner])[order]
         self.place = np.concatenate([np.empty(0, np.int64), *place])[order]
 
-    def rarer(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of every item's seeds, by the counts of their hashes."""
-        often = np.array([counts.get(int(k), 0) for k in self.key.view(np.int64)], dtype=np.int64)
-        order = np.lexsort((self.place, often, self.owner))
-        first = np.searchsorted(self.owner[order], np.arange(len(self.words) + 1))
-        rank = np.arange(len(order)) - first[self.owner[order]]
-        size = np.diff(first)[self.owner[order]]
-        kept = np.sort(order[rank < (size + 1) // 2])
-        self.key, self.owner, self.place = self.key[kept], self.owner[kept], self.place[kept]
-
 
 def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(index of the first word, hash) of the runs of seed length inside one text."""
@@ -79,21 +69,6 @@ def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, range_hashes(hashes, at, at + SEED_WORDS, GRAM_BASE)
 
 
-def _counter(keys: np.ndarray):
-    """Count the seeds in each batch of documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(keys), dtype=np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_slices(pc.utf8_lower(batch.column(0))):
-                _, grams = _grams(*plain_words(data, offsets))
-                at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-                total += np.bincount(at[keys[at] == grams], minlength=len(keys))
-        hit = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[hit].view(np.int64)), pa.array(total[hit])], names=["key", "n"])
-    return run
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     """(best local alignment score as a share of a copy's, index after its last text word)."""
     slope = np.arange(len(text) + 1) * -GAP
@@ -131,6 +106,8 @@ def _aligner(items: Items, least_score: float):
                     size = len(items.words[item])
                     start = max(int(first[k]), begin - size // 2)
                     stop = min(int(first[k + 1]), begin + 2 * size + size // 2)
+                    if np.isin(items.words[item], hashes[start:stop]).sum() / size < least_score:
+                        continue  # the score is never above the share of words that occur here
                     score, end = align(items.words[item], hashes[start:stop])
                     if score > best.get((k, item), (0.0, 0))[0]:
                         best[k, item] = score, start + end - int(first[k])
@@ -145,30 +122,27 @@ def _aligner(items: Items, least_score: float):
 
 def _regions(items: Items, row: np.ndarray, seed: np.ndarray, place: np.ndarray
              ) -> Iterator[tuple[int, int, int]]:
-    """(text, item, first word) of the places where two seeds of an item line up, or its only one.
+    """(text, item, first word) of the places where seeds of an item occur.
 
-    Seeds line up when the item would begin within one item length of the same word.
+    Seeds share a place when the item would begin within one item length of the same word.
     """
     if not len(row):
         return
     item = items.owner[seed]
     begin = place - items.place[seed]
     size = np.array([len(w) for w in items.words])
-    seeds = np.bincount(items.owner, minlength=len(size))
     order = np.lexsort((begin, item, row))
-    row, item, begin, seed = row[order], item[order], begin[order], seed[order]
+    row, item, begin = row[order], item[order], begin[order]
     near = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (begin[1:] - begin[:-1] <= size[item[1:]] // 2)
     starts = np.flatnonzero(np.concatenate(([True], ~near)))
     for a, b in zip(starts, [*starts[1:], len(row)]):
         while a < b:  # a long run of copies is taken one item length at a time
-            stop = int(np.searchsorted(begin[a:b], begin[a] + size[item[a]], side="right")) + a
-            if len(np.unique(seed[a:stop])) >= min(2, seeds[item[a]]):
-                yield int(row[a]), int(item[a]), int(begin[a])
-            a = stop
+            yield int(row[a]), int(item[a]), int(begin[a])
+            a += int(np.searchsorted(begin[a:b], begin[a] + size[item[a]], side="right"))
 
 
-def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Items]:
-    """The items in blocks of a bounded volume, each with the seeds that are rare in ``texts``."""
+def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Items]:
+    """The items in blocks of a bounded volume."""
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")) \
         .where("text is not null").distinct()
     volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -177,9 +151,6 @@ def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         known = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
         if len(known.key):
-            counts = texts.select("text").transform(map_batches, _counter(np.unique(known.key)), "key bigint, n bigint") \
-                .groupBy("key").agg(F.sum("n").alias("n")).collect()
-            known.rarer({r["key"]: r["n"] for r in counts})
             yield known
 
 
@@ -195,7 +166,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: f
     spark, id_type = documents.sparkSession, benchmark.schema[item_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = spark.createDataFrame([], f"doc_id bigint, item_id {id_type}, score double, end_word bigint")
-    for known in _blocks(texts, benchmark, item_col, item_text_col):
+    for known in _blocks(benchmark, item_col, item_text_col):
         names = spark.createDataFrame(list(enumerate(known.ids)), f"item int, item_id {id_type}")
         part = texts.transform(map_batches, _aligner(known, least_score), MATCHES).join(F.broadcast(names), "item")
         found = found.unionByName(part.drop("item"))
@@ -208,7 +179,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float
     Each task aligns the rows it reads and lets the clean ones pass, so no text is shuffled.
     """
     text = documents.columns.index("text")
-    for known in _blocks(documents, benchmark, "item_id", "text"):
+    for known in _blocks(benchmark, "item_id", "text"):
         find = _aligner(known, least_score)
 
         def keep(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:

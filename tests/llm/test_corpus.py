@@ -156,6 +156,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert {r["doc_id"] for r in decontamination.without_leaks(docs, items).collect()} == {3, 4, 5}
 
 
+@pytest.mark.parametrize("share", [0.2, 0.25, 0.3])
+def test_heavily_edited_benchmark_items_are_found(spark, share):
+    rng = random.Random(11)
+    items = [[f"i{k}w{j}" for j in range(50)] for k in range(40)]
+    rows = []
+    for k, item in enumerate(items):
+        changed = {int((j + 0.5) / share) for j in range(int(len(item) * share))}
+        edited = [f"new{rng.random()}" if j in changed else w for j, w in enumerate(item)]
+        rows.append((k, " ".join(["before"] * 30 + edited + ["after"] * 30)))
+        rows.append((100 + k, " ".join(["before"] * 30 + item[:27] + ["after"] * 30)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    table = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(docs, table).collect()}
+    assert found == {(k + add, k) for k in range(40) for add in (0, 100)}
+    assert decontamination.without_leaks(docs, table).count() == 0
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     learned = labels.where("doc_id % 3 <> 0")
