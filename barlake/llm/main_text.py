@@ -38,12 +38,15 @@ HIDDEN_SHARE = 0.25  # training pages whose article and main tags are hidden
 CELLS = 40_000  # blocks, with padding, that the network reads at once
 
 RAW = "script|style|noscript|template|textarea|iframe|svg|title|select|object"
-# A value in quotes: of any length, or with "<" in it not too long, which keeps the search linear.
-QUOTED = '"(?:[^"<]*+"|[^"]{0,1000}")'
+# Quotes only hold a value after "=". One that never closes is a character like any other.
+VALUE = r"""\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))"""
+ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:{VALUE})?+")
+ATTRIBUTES = rf"(?:[\s/]++|{ATTRIBUTE.pattern.replace('([', '(?:[')})*+"
+# A start tag that the page ends in runs to the end, which keeps the search linear.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|{QUOTED}|{QUOTED.replace('"', chr(39))})*+)>|<[!?/][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+    rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*>", re.S | re.I)
+NAMING = frozenset(("class", "id", "role"))
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr img""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -114,6 +117,9 @@ def read_blocks(page: str) -> Blocks:
         name = (token[3] or "").lower()
         if not name:
             continue
+        if token[0][-1] != ">":
+            add(token[0])
+            continue
         if name == "br":
             parts.append(" ")
             continue
@@ -132,10 +138,12 @@ def read_blocks(page: str) -> Blocks:
                 if stack[-1][0] == other:
                     pop(other)
         words = {name}
-        for names in NAMES.finditer(token[4]) if token[4] else ():
-            found = (names[1] or names[2] or names[3] or "").lower()
+        for key, *values in ATTRIBUTE.findall(token[4]) if token[4] else ():
+            if key.lower() not in NAMING:
+                continue
+            found = "".join(values).lower()
             words.update(re.split(r"[\s_-]+", found))
-            if found == "main" and names[0].lower().startswith("role"):
+            if found == "main" and key.lower() == "role":
                 words.add("role-main")
         _, path, article, around = stack[-1]
         for word in words:

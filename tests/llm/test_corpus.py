@@ -199,6 +199,15 @@ def test_main_text_leaves_the_surroundings_out(spark, medium_dir):
     assert got == {1: ("u", "A & B First boldly put. Second.", 31), 2: (None, "", 0), 3: ("u", "", 0)}
 
 
+def test_long_attribute_values_stay_out_of_the_text():
+    kept = "<article class='main'>kept for later</article>" * 100
+    page = (f'<section><div data-html="{kept}"><p>Inside.</p></div><p title="a > b">Beside.</p></section>'
+            '<p title="never closed>After.</p>')
+    blocks, plain = main_text.read_blocks(page), main_text.read_blocks(
+        "<section><div><p>Inside.</p></div><p>Beside.</p></section><p>After.</p>")
+    assert blocks == plain and blocks.text == ["Inside.", "Beside.", "After."]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id int, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
