@@ -44,7 +44,7 @@ ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:{VALUE})?+")
 ATTRIBUTES = rf"(?:[\s/]++|{ATTRIBUTE.pattern.replace('([', '(?:[')})*+"
 # A start tag that the page ends in runs to the end, which keeps the search linear.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*>", re.S | re.I)
 NAMING = frozenset(("class", "id", "role"))
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp

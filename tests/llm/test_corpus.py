@@ -208,6 +208,12 @@ def test_long_attribute_values_stay_out_of_the_text():
     assert blocks == plain and blocks.text == ["Inside.", "Beside.", "After."]
 
 
+def test_only_what_an_unread_element_holds_is_left_out():
+    page = ('<p>One <svg class="icon"/>two <svg width="1"><text>no</text></svg>three.</p><script>no</script>'
+            "<select-menu><p>Four.</p></select-menu><title-card>Five.</title-card><svg />Six.")
+    assert main_text.read_blocks(page).text == ["One two three.", "Four.", "Five.", "Six."]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id int, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
