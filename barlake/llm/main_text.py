@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from heapq import heappush, heapreplace
 from typing import Iterator
 from zlib import crc32
 
@@ -289,14 +290,28 @@ def main_blocks(labeller: Labeller, pages: list[Blocks]) -> list[np.ndarray]:
     return out
 
 
+def _least_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``SAMPLE`` least keys of the marked pages with text; pages above them aren't parsed."""
+    least: list[int] = []  # negated, the greatest key first
+    for batch in batches:
+        for key, page in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if len(least) == SAMPLE and key >= -least[0]:
+                continue
+            blocks = read_blocks(page.as_py())
+            if blocks.has_marks and blocks.text:
+                (heappush if len(least) < SAMPLE else heapreplace)(least, -key)
+    yield pa.RecordBatch.from_arrays([pa.array([-k for k in least], pa.int64())], names=["key"])
+
+
 def learn_blocks(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> Labeller | None:
-    """Train on the marked pages among the ``SAMPLE`` ones with the least hashed ids; None without any."""
+    """Train on the ``SAMPLE`` marked pages with the least hashed ids; None without any."""
     key = F.xxhash64(F.col(id_col))
-    chosen = pages.where(F.col(html_col).isNotNull()).select(key.alias("key")).orderBy("key").limit(SAMPLE)
-    last = chosen.agg(F.max("key")).first()[0]
-    if last is None:
+    marked = pages.where(F.col(html_col).isNotNull()).select(key.alias("key"), F.col(html_col).cast("string")) \
+        .transform(map_batches, _least_marked, "key bigint")
+    keys = [r["key"] for r in marked.orderBy("key").limit(SAMPLE).collect()]
+    if not keys:
         return None
-    rows = pages.where((key <= last) & F.col(html_col).isNotNull()).select(
+    rows = pages.where(key.isin(keys) & F.col(html_col).isNotNull()).select(
         F.col(id_col).cast("string").alias("id"), F.col(html_col).cast("string").alias("html")).limit(2 * SAMPLE).collect()
     read = [read_blocks(r["html"]) for r in sorted(rows, key=lambda r: (r["id"] or "", r["html"]))]
     read = [p for p in read if p.has_marks and p.text]

@@ -214,6 +214,16 @@ def test_only_what_an_unread_element_holds_is_left_out():
     assert main_text.read_blocks(page).text == ["One two three.", "Four.", "Five.", "Six."]
 
 
+def test_the_labeller_learns_from_rare_marked_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SAMPLE", 5)
+    rows = [(k, f"<{tag}><p>Text {k}.</p></{tag}>") for k in range(300) for tag in ["article" if k % 50 == 7 else "div"]]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string").repartition(3)
+    learned = []
+    monkeypatch.setattr(main_text.Labeller, "train", lambda self, pages, answers: learned.extend(answers))
+    assert main_text.learn_blocks(pages) and len(learned) == 5
+    assert main_text.learn_blocks(pages.where("page_id % 50 <> 7")) is None
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     items = spark.createDataFrame([], "item_id int, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
