@@ -91,17 +91,33 @@ SPELLED_WORD = re.compile("|".join(SPELLED), re.I)
 
 _AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
 _DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*"
-# Endings that make "name at host dot org" an address; words like "it" or "no" would not.
-ENDING = "(?:com|org|net|edu|gov|mil|info|biz|io|ai|co|dev|app|eu|uk|us|ca|au|de|fr|es|nl|pl|jp|cn|br)"
+# Endings that make "name at host dot org" an address: common generic ones and those of countries.
+ENDING = "|".join("""com org net edu gov mil int info biz mobi aero coop asia dev app xyz tech gmbh wiki
+ac ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw bz ca cc cd cf cg ch ci ck cl
+cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn
+gp gq gr gs gt gu gw gy hk hm hn hr ht hu ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li
+lk lr ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe
+pf pg ph pk pl pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn sr ss st su sv sx sy sz tc
+td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+# Endings that are also words, as in "the dot in the middle", need more: the address ends its
+# clause, has further parts or marks, or follows a word such as "mail".
+WORD_ENDING = "|".join("""ad am as at be by do gy id in is it me mr ms my no pm so to
+name pro online site shop store cloud blog page news live life world club group space website""".split())
+NOT_HOST = "(?!(?:the|an?|this|that|these|those|each|every|any|one|my|your|his|her|its|our|their) )"
+CUE = "|".join(f"(?<={cue} )" for cue in ("mail", "mail:", "mail to", "mail me", "contact", "write to", "address", "address:", "address is"))
 # An address has few parts; the bounds keep the search linear.
 DISGUISED = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|{_DOT}| dot )[A-Za-z0-9_%+-]++){{0,9}}+"
+    rf"(?<![A-Za-z0-9._%+-])(?:({CUE}|(?=[A-Za-z%+-]*[0-9_.]|[A-Za-z%+-]+{_DOT}|[A-Za-z%+-]+ dot ))|)"
+    rf"[A-Za-z0-9_%+-]++(?:(?:\.|{_DOT}| dot )[A-Za-z0-9_%+-]++){{0,9}}+"
     rf"(?:(?:{_AT}|@)[A-Za-z0-9-]++(?:(?:{_DOT}|\.| dot )[A-Za-z0-9-]++){{1,9}}"
-    rf"| at [A-Za-z0-9-]++(?:(?:{_DOT}| dot )[A-Za-z0-9-]++){{0,9}}(?:{_DOT}| dot ){ENDING}(?![A-Za-z0-9-]))", re.I)
+    rf"| at [A-Za-z0-9-]++(?:(?:{_DOT}| dot )[A-Za-z0-9-]++){{0,9}}(?:{_DOT}| dot )(?:{ENDING})(?![A-Za-z0-9-])"
+    rf"| at {NOT_HOST}[A-Za-z0-9-]++(?:(?:{_DOT}| dot )([A-Za-z0-9-]++)){{0,9}}(?:{_DOT}| dot )(?:{WORD_ENDING})(?![A-Za-z0-9-])"
+    r"(?(1)|(?(2)|(?=\s*(?:[.,;:!?)\]>\"']|\n|\Z)))))", re.I)
 AT_OR_DOT = re.compile(rf"({_AT}| at )|({_DOT}| dot )", re.I)
 HAS_DOT = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]| dot ", re.I)
 _WORDS = "|".join(SPELLED)
-HAS_SPELLED = re.compile(rf"\b(?:{_WORDS})[ ,-]{{1,2}}(?:{_WORDS}|[0-9])")
+HAS_SPELLED = re.compile(
+    rf"\b(?:{_WORDS})(?:[ ,-]{{1,2}}(?:{_WORDS})|[ ,-]{{0,2}}[0-9])|[0-9][ ,-]{{0,2}}(?:{_WORDS})")
 
 
 class Rewritten:

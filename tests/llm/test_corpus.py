@@ -142,6 +142,20 @@ def test_disguised_personal_data_is_found_in_place():
         assert personal_data.find_spans(text) == ([], [])
 
 
+def test_disguised_addresses_of_all_countries_and_a_last_spelled_digit():
+    # The names, addresses and the number are made up for the test.
+    for found in ("jane at example dot ch", "jane at example dot se", "jane at mail dot example dot mx",
+                  "jane at mail dot example dot it", "jane dot doe at example dot at", "jane7 at example dot in",
+                  "+49 170 555 012 three"):
+        text = f"Or so: {found} now"
+        assert found in [text[a:b] for a, _, b in personal_data.find_spans(text)[1]], found
+    for text in ("Mail jane at example dot be today", "Ask jane at example dot no.", "Ask jane at example dot it"):
+        assert len(personal_data.find_spans(text)[1]) == 1, text
+    for text in ("look at the dot in the middle", "aim at that dot it moves", "we met at noon dot no later",
+                 "look at the dot.", "stare at the dot online.", "he came at ten dot as agreed"):
+        assert personal_data.find_spans(text) == ([], []), text
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(9)
     item = [f"b{k}" for k in range(40)]
