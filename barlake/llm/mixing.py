@@ -106,16 +106,22 @@ def mix_sources(documents: DataFrame, weights: Sequence[float], share: float,
     )
 
 
-def mixed_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def mixed_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id",
+                    source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The documents of a mix, each as often as it is taken, with the columns of ``documents``.
 
     Documents stay whole: the one on a source's cut is taken once more when at least half of
-    it lies before the cut.
+    it lies before the cut. Documents without an id are told apart by source and size.
     """
-    times = mix.groupBy("doc_id").agg(
+    def unnamed(name, source, size):
+        return F.when(name.isNull(), F.xxhash64(source, size))
+
+    times = mix.groupBy("doc_id", unnamed(F.col("doc_id"), F.col("source"), F.col("size")).alias("_unnamed")).agg(
         F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0))
         .cast("int").alias("_times")).where("_times > 0").withColumnRenamed("doc_id", "_mixed")
-    taken = documents.join(times.hint("merge"), documents[id_col] == times["_mixed"])
+    own = unnamed(documents[id_col], documents[source_col].cast("string"), word_count(documents[text_col].cast("string")))
+    taken = documents.join(times.hint("merge"), documents[id_col].eqNullSafe(times["_mixed"])
+                           & own.eqNullSafe(times["_unnamed"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(
         *[documents[c] for c in documents.columns])
 

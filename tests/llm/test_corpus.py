@@ -108,6 +108,17 @@ def test_a_mix_meets_its_budgets_exactly(documents, texts):
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
 
 
+def test_mixed_documents_keep_those_without_an_id(spark):
+    rows = [(None if k % 2 else k, "w " * (k + 1), "ab"[k // 20]) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = mixing.mix_sources(docs, (5, 1), 1.0)
+    expected = Counter()
+    for r in mix.collect():
+        expected[r["doc_id"], r["size"]] += int(r["taken"] / r["size"] + 0.5)
+    got = Counter((r["doc_id"], len(r["text"].split())) for r in mixing.mixed_documents(docs, mix).collect())
+    assert got == +expected and any(name is None for name, _ in got)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(documents, texts):
     from tokenizers import Tokenizer
 
