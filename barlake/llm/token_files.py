@@ -14,12 +14,14 @@ prefix sum over one row per part. A document starts at base + offset in the whol
 Encoding is exact but works on distinct pieces. A pre-tokenizer of the byte-level kind always
 starts a new token at a space that a visible character follows, between a word and its
 punctuation, and at a word after a line feed. A text can be cut there and equal pieces encoded
-once. Texts with other white space after a space are encoded whole.
+once. Texts with other white space after a space, or with a special token's own string, are
+encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from typing import Iterator
@@ -54,7 +56,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([UNCUT, *map(re.escape, special)])
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
 
@@ -71,7 +74,7 @@ class Encoder:
             common = [p for p in pieces if p in self.kept][: REMEMBERED // 2]
             slots = np.fromiter(map(self.kept.__getitem__, common), np.int64, len(common))
             if len(slots):
-                self.ids, self.sizes = _gather(self.ids, self.sizes, slots, np.ones(len(slots), dtype=np.int64))
+                self.ids, self.sizes = gather(self.ids, self.sizes, slots, np.ones(len(slots), dtype=np.int64))
                 self.kept = dict(zip(common, range(len(common))))
             else:
                 self._forget()
@@ -89,15 +92,15 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids with an end id after each text, number of ids per text)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        uncut = pc.match_substring_regex(texts, UNCUT)
-        words, per_text = _split(pc.replace_substring(pc.if_else(uncut, "", texts), " ", MARK + " "))
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        words, per_text = split(pc.replace_substring(pc.if_else(uncut, "", texts), " ", MARK + " "))
         words = words.dictionary_encode()
         distinct = pc.replace_substring_regex(words.dictionary, r"([\p{L}\p{N}])([.,;:!?\n])", rf"\1{MARK}\2")
         distinct = pc.replace_substring_regex(distinct, r"([\p{L}\p{N}\p{P}\p{S}\x1F])\n([\p{L}\p{N}])", f"\\1\n{MARK}\\2")
-        pieces, per_word = _split(distinct)
+        pieces, per_word = split(distinct)
         pieces = pieces.dictionary_encode()
         slot = self._slots(pieces.dictionary.to_pylist())[np.asarray(pieces.indices)]
-        ids, sizes = _gather(self.ids, self.sizes, slot, per_word)
+        ids, sizes = gather(self.ids, self.sizes, slot, per_word)
         # Texts encoded whole, and the end id, follow as further words.
         whole = np.flatnonzero(np.asarray(uncut))
         extra = [self.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids for k in whole]
@@ -108,16 +111,16 @@ class Encoder:
         index = np.insert(index, ends, len(sizes) + len(whole))
         ids = np.concatenate([ids, *[np.array(e, dtype=ids.dtype) for e in extra]])
         sizes = np.concatenate((sizes, [len(e) for e in extra]))
-        return _gather(ids, sizes, index, per_text + 1)
+        return gather(ids, sizes, index, per_text + 1)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """(all parts between marks, number of parts per text)."""
     parts = pc.split_pattern(texts, MARK)
     return pc.list_flatten(parts), np.asarray(pc.list_value_length(parts)).astype(np.int64)
 
 
-def _gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray, groups: np.ndarray
+def gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray, groups: np.ndarray
             ) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``flat`` (of the given sizes) that ``index`` names, and their total per group.
 
@@ -146,7 +149,7 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), path
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with a bounded amount of text."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0)).astype(np.int64)
     run = np.cumsum(sizes) // BATCH_BYTES
@@ -167,7 +170,7 @@ def _writer(folder: str, tokenizer_file: str):
         documents = ids = 0
         with fs.open_output_stream(f"{name}.ids") as flat, fs.open_output_stream(f"{name}.docs") as index:
             for batch in batches:
-                for rows in _bounded(batch):
+                for rows in bounded(batch):
                     values, counts = code.encode(rows.column(1))
                     at = ids + np.concatenate(([0], np.cumsum(counts)[:-1]))
                     flat.write(values.tobytes())
@@ -187,7 +190,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the documents as token-id files below ``folder``; one row per part, with its base.
 
-    A null or empty text is just the end id. Rows that share an id are written each, in the
+    A null or empty text is just the end id. Where a text has the string of one of the
+    tokenizer's special tokens, it gets that token's id. Rows that share an id are written each, in the
     order of their texts. Rows without an id are left out: a file has no place for them.
     """
     ordered = id_and_text(documents, id_col, text_col).where("_id is not null").repartitionByRange(
