@@ -1,9 +1,11 @@
 """Find benchmark items in training documents, also edited or paraphrased ones.
 
-Seeds are short runs of words of the items. Wherever a document holds one, it is aligned with the
-item by the Smith-Waterman method, word by word, around that place. The score is the share of the
-best possible one, so a copy scores 1 and every changed, added or missing word costs a little.
-Every seed counts, also a common phrase: in a heavily edited copy it may be the only one left.
+Seeds are short runs of words of the items that are rare in the documents. Wherever a document
+holds one, it is aligned with the item by the Smith-Waterman method, word by word, around that
+place. The score is the share of the best possible one, so a copy scores 1 and every changed,
+added or missing word costs a little. All seeds are counted over all documents first. A seed found
+many times as often as the item's others is a common phrase and starts no alignment. How
+often the item itself was copied doesn't matter, as copies bring all of its seeds along.
 Places with too few of the item's words to reach the least score are passed over unaligned.
 
 Items are looked for in blocks of a bounded volume, each sent to the tasks that read the
@@ -26,6 +28,7 @@ from barlake.llm.words import GRAM_BASE, LETTER_BYTES, find_words, range_hashes,
 from barlake.session import read_table
 
 SEED_WORDS = 3
+COMMON = 16  # a seed this many times as frequent as the item's middle one is a common phrase
 BLOCK_CHARS = 16 << 20  # text of the items that go to the tasks at once
 MATCH, MISS, GAP = 2, -1, -1
 
@@ -60,6 +63,17 @@ class Items:
         self.place = np.concatenate([np.empty(0, np.int64), *place])[order]
 
 
+    def without_common(self, counts: np.ndarray) -> None:
+        """Drop seeds that occur nowhere and common phrases, given how often each seed occurs."""
+        found = np.flatnonzero(counts)
+        order = found[np.lexsort((counts[found], self.owner[found]))]
+        item, first, size = np.unique(self.owner[order], return_index=True, return_counts=True)
+        middle = np.ones(len(self.words))
+        middle[item] = counts[order[first + (size - 1) // 2]]
+        kept = (counts > 0) & (counts <= COMMON * middle[self.owner])
+        self.key, self.owner, self.place = self.key[kept], self.owner[kept], self.place[kept]
+
+
 def _grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(index of the first word, hash) of the runs of seed length inside one text."""
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -141,8 +155,22 @@ def _regions(items: Items, row: np.ndarray, seed: np.ndarray, place: np.ndarray
             a += int(np.searchsorted(begin[a:b], begin[a] + size[item[a]], side="right"))
 
 
-def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Items]:
-    """The items in blocks of a bounded volume."""
+def _seed_counter(keys: np.ndarray):
+    """How often each of the ascending ``keys`` occurs in the texts of a batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(keys), dtype=np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_slices(pc.utf8_lower(batch.column(0))):
+                _, grams = _grams(*plain_words(data, offsets))
+                at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+                total += np.bincount(at[keys[at] == grams], minlength=len(keys))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
+    return run
+
+
+def _blocks(texts: DataFrame, benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[Items]:
+    """The items in blocks of a bounded volume, with the seeds that are rare in ``texts``."""
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")) \
         .where("text is not null").distinct()
     volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -150,6 +178,14 @@ def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         known = Items([r["item_id"] for r in rows], [r["text"] for r in rows])
+        if not len(known.key):
+            continue
+        keys, place = np.unique(known.key, return_inverse=True)
+        counted = texts.transform(map_batches, _seed_counter(keys), "seed bigint, n bigint") \
+            .groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(len(keys), dtype=np.int64)
+        counts[counted.column("seed").to_numpy()] = counted.column("n").to_numpy()
+        known.without_common(counts[place])
         if len(known.key):
             yield known
 
@@ -166,7 +202,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: f
     spark, id_type = documents.sparkSession, benchmark.schema[item_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = spark.createDataFrame([], f"doc_id bigint, item_id {id_type}, score double, end_word bigint")
-    for known in _blocks(benchmark, item_col, item_text_col):
+    for known in _blocks(texts.select("text"), benchmark, item_col, item_text_col):
         names = spark.createDataFrame(list(enumerate(known.ids)), f"item int, item_id {id_type}")
         part = texts.transform(map_batches, _aligner(known, least_score), MATCHES).join(F.broadcast(names), "item")
         found = found.unionByName(part.drop("item"))
@@ -179,7 +215,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float
     Each task aligns the rows it reads and lets the clean ones pass, so no text is shuffled.
     """
     text = documents.columns.index("text")
-    for known in _blocks(benchmark, "item_id", "text"):
+    for known in _blocks(documents.select("text"), benchmark, "item_id", "text"):
         find = _aligner(known, least_score)
 
         def keep(batches: Iterator[pa.RecordBatch], find=find) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,6 @@ from barlake.session import read_table
 UNITS = 8  # hidden units per direction
 PIECE = 48  # bytes read at a time
 SAMPLE_PER_LANGUAGE = 400  # labelled documents the network is trained on at most
-SAMPLE_PIECES = 6  # pieces of each of them
 STEPS, BATCH, RATE = 160, 192, 0.03
 UNKNOWN = "und"
 
@@ -163,7 +162,7 @@ def learn_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Train on the labelled ``documents``; None without any.
 
     Per language, the documents with the least hashed ids take part, up to
-    ``SAMPLE_PER_LANGUAGE``, with up to ``SAMPLE_PIECES`` pieces spread over each.
+    ``SAMPLE_PER_LANGUAGE``, with their whole texts.
     """
     from pyspark.sql import Window
 
@@ -174,7 +173,7 @@ def learn_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PER_LANGUAGE)
     rows = named.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("_text")).join(
         F.broadcast(sample.select("id", "lang")), "id").select("id", "_text", "lang").transform(map_batches,
-        _excerpts, "id string, lang string, symbols binary, filled array<bigint>").toArrow() \
+        _read_whole, "id string, lang string, symbols binary, filled array<bigint>").toArrow() \
         .sort_by([("id", "ascending"), ("symbols", "ascending")])
     if not rows.num_rows:
         return None
@@ -188,16 +187,15 @@ def learn_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return network
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         symbols, lengths = [], []
         for low, high, data, offsets in text_slices(batch.column(1)):
             table, filled, text = pieces(data, offsets)
             first = np.searchsorted(text, np.arange(high - low + 1))
             for a, b in zip(first[:-1], first[1:]):
-                at = np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PIECES)).astype(int)) if b > a else []
-                symbols.append(table[at].tobytes() if b > a else b"")
-                lengths.append(filled[at] if b > a else filled[:0])
+                symbols.append(table[a:b].tobytes())
+                lengths.append(filled[a:b])
         out = pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.string()), batch.column(2), pa.array(symbols, pa.binary()),
              pa.array(lengths, pa.list_(pa.int64()))], names=["id", "lang", "symbols", "filled"])

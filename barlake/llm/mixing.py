@@ -17,7 +17,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import stored
+from barlake.llm.tables import stored, unused
 from barlake.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -116,13 +116,15 @@ def mixed_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id"
     def unnamed(name, source, size):
         return F.when(name.isNull(), F.xxhash64(source, size))
 
-    times = mix.groupBy("doc_id", unnamed(F.col("doc_id"), F.col("source"), F.col("size")).alias("_unnamed")).agg(
+    name, key, count, copy = unused(documents, "_mixed", "_unnamed", "_times", "_copy")
+    times = mix.groupBy(F.col("doc_id").alias(name),
+                        unnamed(F.col("doc_id"), F.col("source"), F.col("size")).alias(key)).agg(
         F.max(F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0))
-        .cast("int").alias("_times")).where("_times > 0").withColumnRenamed("doc_id", "_mixed")
+        .cast("int").alias(count)).where(F.col(count) > 0)
     own = unnamed(documents[id_col], documents[source_col].cast("string"), word_count(documents[text_col].cast("string")))
-    taken = documents.join(times.hint("merge"), documents[id_col].eqNullSafe(times["_mixed"])
-                           & own.eqNullSafe(times["_unnamed"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(
+    taken = documents.join(times.hint("merge"), documents[id_col].eqNullSafe(times[name])
+                           & own.eqNullSafe(times[key]))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), count))).select(
         *[documents[c] for c in documents.columns])
 
 

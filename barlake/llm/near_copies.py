@@ -4,15 +4,17 @@ Each document is its set of distinct n-gram hashes in ascending order, an order
 share. Two documents link when their sets' Jaccard similarity reaches the threshold.
 
 1. Documents with the same set form one class; only one representative of a class goes on.
-2. The order is cut into stretches. Sets that are similar enough differ in fewer n-grams than
-   there are stretches, so they agree on a whole stretch at least (see ``_cuts``). Sets that
-   agree on a stretch become candidates, and connected candidates form a group. No similar pair
-   is lost, and unrelated documents rarely meet.
-3. Each group's sets are stored in a prefix tree (``_tree_links``). A walk over it carries the
+2. Similar sets differ in a bounded number of n-grams, so a set with more n-grams than that
+   which no other set has can be left out. This is tried first on stretches of the order, a
+   few n-grams at once, and then, for the few sets that remain, on single n-grams. Documents that
+   merely share a passage with others go here, however many share it.
+3. Similar sets differ in fewer n-grams than there are stretches, so they agree on a whole
+   stretch at least (see ``_cuts``). Remaining sets that agree on one are connected to groups.
+4. Each group's sets are stored in a prefix tree (``_tree_links``). A walk over it carries the
    overlap that all sets below a branch share, and leaves the branch as soon as the lengths
    that remain cannot reach the threshold. A group above a fixed volume is cut into blocks, and
    every pair of blocks is a task of its own, so no task holds more than two blocks.
-4. Links connect classes to components (``components.connected``).
+5. Links connect classes to components (``components.connected``).
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ def _classes(threshold: float, most: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def _cuts(grams: np.ndarray, classes, threshold: float) -> np.ndarray:
+def _cuts(grams: np.ndarray, classes, threshold: float) -> list[np.ndarray]:
     """Hashes of the stretches of one set, for each size class a similar smaller set may have.
 
     Agreeing on an empty stretch says nothing, so empty ones are left out. Only a set with more
@@ -94,39 +96,97 @@ def _cuts(grams: np.ndarray, classes, threshold: float) -> np.ndarray:
             filled[:] = True
         salt = mix(np.arange(stretches, dtype=U64) + U64(low << 24))
         out.append(mix((total[at[1:]] - total[at[:-1]]) ^ salt)[filled])
-    return np.concatenate(out) if out else np.empty(0, U64)
+    return out
 
 
-def _sizer(n: int):
-    """Size and digest of every document's set."""
+def _sizer(n: int, threshold: float):
+    """Size, digest and key of every document's set, and the number of its size classes."""
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = _classes(threshold, 1024)
         for batch in batches:
-            found = [(len(grams), _digest(grams)) for grams in gram_sets(batch.column(1), n)]
-            sizes, digests = zip(*found) if found else ((), ())
+            found = []
+            for grams in gram_sets(batch.column(1), n):
+                classes = _enough(classes, len(grams), threshold)
+                own = sum(low <= len(grams) and high >= threshold * len(grams) - 1e-9 for low, high, *_ in classes)
+                digest = _digest(grams)
+                found.append((len(grams), own, digest, _key(digest)))
+            columns = list(zip(*found)) or [()] * 4
+            types = (pa.int64(), pa.int32(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
-                names=["_id", "n_shingles", "digest"])
+                [batch.column(0), *[pa.array(c, t) for c, t in zip(columns, types)]],
+                names=["_id", "n_shingles", "n_classes", "digest", "key"])
     return size
 
 
+def _enough(classes: list, size: int, threshold: float) -> list:
+    """The size classes, extended where a set is larger than all of them."""
+    while size > classes[-1][1]:
+        classes = _classes(threshold, 2 * classes[-1][1])
+    return classes
+
+
+def _parts(groups: list[tuple[int, list[np.ndarray]]]) -> pa.RecordBatch:
+    """(owner, part) for every hash of every (key, hashes of each class).
+
+    The owner is the key with the place of the class in its last three bits.
+    """
+    owners = [key | place for key, parts in groups for place in range(len(parts))]
+    parts = [part.view(np.int64) for _, parts in groups for part in parts]
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.repeat(np.array(owners, dtype=np.int64), [len(p) for p in parts])),
+        pa.array(np.concatenate([np.empty(0, np.int64), *parts]))], names=["owner", "part"])
+
+
 def _cutter(n: int, threshold: float):
-    """The hashes of every document's stretches."""
+    """The hashes of the stretches of every text's set."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = _classes(threshold, 1024)
         for batch in batches:
-            cuts = []
+            groups = []
             for grams in gram_sets(batch.column(1), n):
-                while len(grams) > classes[-1][1]:
-                    classes = _classes(threshold, 2 * classes[-1][1])
-                cuts.append(_cuts(grams, classes, threshold).view(np.int64))
-            lengths = np.concatenate(([0], np.cumsum([len(c) for c in cuts]))).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.int64), *cuts])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), pa.array(flat))],
-                names=["_id", "cuts"])
+                classes = _enough(classes, len(grams), threshold)
+                groups.append((_key(_digest(grams)), _cuts(grams, classes, threshold)))
+            yield _parts(groups)
     return cut
 
 
+def _stored_cutter(threshold: float):
+    """The hashes of the stretches of every stored set, with the set's representative."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = _classes(threshold, 1024)
+        for batch in batches:
+            groups = []
+            for node, grams in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                classes = _enough(classes, len(grams) // 8, threshold)
+                groups += [(node, [cut]) for cut in _cuts(np.frombuffer(grams, U64), classes, threshold)]
+            yield _parts(groups)
+    return cut
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of every stored set."""
+    for batch in batches:
+        yield _parts([(key, [np.frombuffer(grams, U64)]) for key, grams
+                      in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())])
+
+
+PARTS = "owner bigint, part bigint"
+
+
+def _ruled_out(parts: DataFrame, sets: DataFrame, n_classes: str, threshold: float) -> DataFrame:
+    """Keys of the sets with too many parts of their own to be similar to any other.
+
+    A part that no other set has holds an n-gram, at least one, in which the set differs from
+    every other. Sets have key and n. A set is ruled out when all its size classes are.
+    """
+    own = parts.groupBy("part").agg(F.min("owner").alias("owner"), F.max("owner").alias("other")) \
+        .where("owner = other").groupBy("owner").agg(F.count(F.lit(1)).alias("own"))
+    may_differ = F.floor(F.col("n") * ((1 - threshold) / threshold) + 1e-9)
+    return own.withColumn("key", F.expr("owner & -8")).join(sets, "key").where(F.col("own") > may_differ) \
+        .groupBy("key").agg(F.count(F.lit(1)).alias("classes"), F.first(F.expr(n_classes)).alias("most")) \
+        .where("classes = most").select("key")
+
+
 def _digest(grams: np.ndarray) -> bytes:
     """128 bits that stand for the whole set."""
     with np.errstate(over="ignore"):
@@ -134,6 +194,11 @@ def _digest(grams: np.ndarray) -> bytes:
     return np.array(sums, dtype=U64).tobytes()
 
 
+def _key(digest: bytes) -> int:
+    """61 bits of a digest, with three bits free at the end."""
+    return int.from_bytes(digest[:8], "little", signed=True) & -8
+
+
 def _tree_links(sets: list[np.ndarray], threshold: float, split: int | None = None
                 ) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (i, j) of similar sets, found on a prefix tree.
@@ -246,14 +311,14 @@ def _joiner(threshold: float):
 
 
 def _set_maker(n: int):
+    """The sets of texts, where they are those of the digest in column 2."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(gram_sets(batch.column(1), n))
             table = pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), batch.column(4),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["_id", "grp", "blocks", "copies", "grams"])
-            same = [_digest(s) == d for s, d in zip(sets, batch.column(5).to_pylist())]
+                [batch.column(0), *batch.columns[3:], pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["_id", "key", "n", "copies", "grams"])
+            same = [_digest(s) == d for s, d in zip(sets, batch.column(2).to_pylist())]
             yield table.filter(pa.array(same, pa.bool_()))
     return make
 
@@ -268,35 +333,46 @@ def near_copies(documents: DataFrame, n: int = 5, threshold: float = 0.8,
     copies; rows that share an id count as one node. A null id gives a null component unless
     the document has copies with an id.
     """
-    spark = documents.sparkSession
     source = id_and_text(documents, id_col, text_col)
     sketches = stored(
-        source.transform(map_batches, _sizer(n), "_id bigint, n_shingles bigint, digest binary"), "near-copies")
+        source.transform(map_batches, _sizer(n, threshold),
+                         "_id bigint, n_shingles bigint, n_classes int, digest binary, key bigint"), "near-copies")
     classes = stored(
         sketches.where("n_shingles > 0").groupBy("digest").agg(
             F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("copies"),
-            F.first("n_shingles").alias("n")), "near-copies")
+            F.first("n_shingles").alias("n"), F.first("n_classes").alias("n_classes"), F.first("key").alias("key")),
+        "near-copies")
 
     # The stretches are many times the sketches, so they are made for the representatives alone
-    # and go straight to their lookup.
+    # and go straight to their count.
     copies = sketches.join(classes, "digest").where("_id <> class_id").select("_id")
     suspects, others = possible_members(source, "_id", copies)
     alone = suspects.join(classes.select(F.col("class_id").alias("_id")).hint("merge"), "_id", "left_semi")
-    met = others.unionByName(alone).transform(map_batches, _cutter(n, threshold), "_id bigint, cuts array<bigint>") \
-        .select("_id", F.explode("cuts").alias("cut")) \
-        .withColumn("least", F.min("_id").over(Window.partitionBy("cut")))
-    groups = connected(met.where("least < _id").select("_id", "least").distinct(), "_id", "least")
-
-    members = stored(
-        groups.join(classes, groups["node"] == classes["class_id"])
-        .select("class_id", "digest", "copies", "n", F.col("component").alias("grp")), "near-copies")
-    blocks = members.groupBy("grp").agg(
-        F.ceil(F.sum("n") / F.lit(BLOCK_GRAMS)).cast("int").alias("blocks"))
-    wanted = members.join(blocks, "grp").withColumnRenamed("class_id", "_id")
+    parts = others.unionByName(alone).transform(map_batches, _cutter(n, threshold), PARTS)
+    sizes = classes.select("key", "n", "n_classes")
+    members = stored(classes.join(_ruled_out(parts, sizes, "n_classes", threshold), "key", "left_anti"), "near-copies")
+
     # The candidates grow with the corpus, so they are never broadcast, at any size.
     candidates, _ = possible_members(source, "_id", members.select("class_id"))
-    sets = candidates.join(wanted.hint("merge"), "_id").select("_id", "_text", "grp", "blocks", "copies", "digest").transform(map_batches,
-        _set_maker(n), "_id bigint, grp bigint, blocks int, copies bigint, grams binary")
+    wanted = members.select(F.col("class_id").alias("_id"), "digest", "key", "n", "copies")
+    sets = stored(
+        candidates.join(wanted.hint("merge"), "_id").select("_id", "_text", "digest", "key", "n", "copies")
+        .transform(map_batches, _set_maker(n), "_id bigint, key bigint, n bigint, copies bigint, grams binary"),
+        "near-copies")
+    parts = sets.select("key", "grams").transform(map_batches, _grams, PARTS)
+    sets = stored(sets.join(_ruled_out(parts, sets.select("key", "n"), "1", threshold), "key", "left_anti")
+                  .dropDuplicates(["key"]), "near-copies")
+
+    cuts = stored(sets.select("_id", "grams").transform(map_batches, _stored_cutter(threshold), PARTS)
+                  .withColumnRenamed("owner", "_id"), "near-copies")
+    # The least member is joined back, so Spark can split a stretch that very many sets have.
+    least = cuts.groupBy("part").agg(F.min("_id").alias("least"), F.max("_id").alias("last")).where("least < last")
+    groups = connected(cuts.join(least, "part").select("_id", "least"), "_id", "least")
+
+    grouped = sets.join(groups.select(F.col("node").alias("_id"), F.col("component").alias("grp")), "_id")
+    blocks = grouped.groupBy("grp").agg(
+        F.ceil(F.sum("n") / F.lit(BLOCK_GRAMS)).cast("int").alias("blocks"))
+    sets = grouped.join(blocks, "grp")
     own, other = F.pmod(F.xxhash64("_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = sets.withColumn("own", own.cast("int")).withColumn("other", other).select(
         F.struct("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("task"),

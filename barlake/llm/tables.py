@@ -39,6 +39,17 @@ def map_batches(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The given names, each with as many leading underscores as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        out.append(name)
+    return out
+
+
 MASKS = 1 << 18  # 64-bit masks of the table that marks possible members: a few megabytes
 
 
@@ -54,11 +65,12 @@ def possible_members(rows: DataFrame, key: str, members: DataFrame) -> tuple[Dat
         code = F.xxhash64(column)
         return F.pmod(code, F.lit(MASKS)), F.shiftrightunsigned(code, 58).cast("int")
 
+    at, mask = unused(rows, "_at", "_mask")
     word, bit = place(F.col(members.columns[0]))
     one = F.lit(1).cast("long")
-    table = members.select(word.alias("_word"), F.call_function("shiftleft", one, bit).alias("_mask")) \
-        .groupBy("_word").agg(F.bit_or("_mask").alias("_mask"))
+    table = members.select(word.alias(at), F.call_function("shiftleft", one, bit).alias(mask)) \
+        .groupBy(at).agg(F.bit_or(mask).alias(mask))
     word, bit = place(F.col(key))
-    marked = rows.withColumn("_at", word).join(F.broadcast(table), F.col("_at") == F.col("_word"), "left")
-    maybe = F.coalesce(F.getbit("_mask", bit), F.lit(0)) == 1
+    marked = rows.withColumn(at, word).join(F.broadcast(table), at, "left")
+    maybe = F.coalesce(F.getbit(mask, bit), F.lit(0)) == 1
     return marked.where(maybe).select(rows.columns), marked.where(~maybe).select(rows.columns)

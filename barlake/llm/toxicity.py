@@ -85,12 +85,17 @@ def _present(owner: np.ndarray, bucket: np.ndarray, words: np.ndarray, rows: int
 
 def fit_linear(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, label: np.ndarray,
                rows: np.ndarray) -> Linear:
-    """Fit one model on the chosen rows by Newton's method with a ridge penalty."""
+    """Fit one model on the chosen rows by Newton's method with a ridge penalty.
+
+    Without rows, the model finds the label nowhere.
+    """
+    if not len(rows):
+        return Linear(np.empty(0, np.int64), np.append(np.zeros(earlier.shape[1]), -30.0))
     inside = np.zeros(len(label), dtype=bool)
     inside[rows] = True
     yes = np.bincount(bucket[inside[owner] & (label[owner] == 1)], minlength=BUCKETS)
     all_ = np.bincount(bucket[inside[owner]], minlength=BUCKETS)
-    share = label[rows].mean() if len(rows) else 0.0
+    share = label[rows].mean()
     # How far a word's documents depart from the average share of the label, in deviations.
     told = np.abs(yes - all_ * share) / np.sqrt(all_ * max(share * (1 - share), 1e-9) + 1)
     told[all_ < 5] = 0
@@ -168,7 +173,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, categories: Sequence
     """One row per document: doc_id and the probability of each category, in chain order.
 
     Null and empty texts get the probabilities of a text without any telling word. Repeated
-    rows are scored each. Without any labelled document every probability is one half.
+    rows are scored each. Without any labelled document every probability is next to zero.
     """
     chain = train(documents, labels, categories, id_col, text_col)
     return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,

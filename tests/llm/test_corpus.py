@@ -26,7 +26,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, _id int, size
 def texts():
     """Copies, edited copies, nulls, empty and long texts, odd white space; extra clashing columns."""
     rng = random.Random(4)
-    words = [f"w{k}" for k in range(400)] + ["The", "the", "émigré", "x"]
+    words = [f"w{k}" for k in range(400)] + ["The", "the", "émigré", "x", "<|endoftext|>"]
     base = [" ".join(rng.choices(words, k=rng.choice([1, 2, 3, 30, 60, 200]))) for _ in range(60)]
     edited = []
     for text in base[:30]:
@@ -198,6 +198,33 @@ def test_heavily_edited_benchmark_items_are_found(spark, share):
     assert decontamination.without_leaks(docs, table).count() == 0
 
 
+def test_common_phrases_are_no_seeds(spark):
+    rng = random.Random(2)
+    phrase = "which of the following is true".split()
+    items = [phrase + [f"i{k}w{j}" for j in range(30)] for k in range(20)]
+    rows = [(k, " ".join(rng.choices("abcdef", k=30) + phrase)) for k in range(600)]
+    rows += [(1000 + k, " ".join(item)) for k, item in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    table = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id int, text string")
+    [known] = decontamination._blocks(docs.select("text"), table, "item_id", "text")
+    assert len(known.key) == sum(len(i) - 2 - 4 for i in items)
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_matches(docs, table).collect()}
+    assert found == {(1000 + k, k) for k in range(20)}
+
+
+def test_without_labels_no_document_is_toxic(spark, documents):
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    assert toxicity.without_toxic(documents, labels).count() == documents.count()
+
+
+def test_stages_keep_columns_with_names_like_their_own(documents):
+    odd = documents.selectExpr("*", *[f"1 as {c}" for c in ("_word", "_mask", "_at", "_times", "_copy", "_mixed", "_unnamed")])
+    assert near_copies.without_near_copies(odd).columns == odd.columns
+    assert near_copies.without_near_copies(odd).count() == near_copies.without_near_copies(documents).count()
+    mixed = mixing.mixed_documents(odd, mixing.mix_sources(odd, (5, 2, 1), 1.5))
+    assert mixed.columns == odd.columns and mixed.count() > 0
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     learned = labels.where("doc_id % 3 <> 0")
