@@ -1,10 +1,9 @@
 """Expressions over landed API response bodies.
 
-A body is JSON text ``{status, results: [{t, o, h, l, c, v, ...}], ...}``. ``with_parsed``
-parses each body once with a fixed schema (never inferred), keeping every results element as
-a map from field name to its JSON text: that tells a missing field apart from a JSON null, and
-the bar values are typed from the map. A separate tokenizer pass tells whether the body is a
-complete JSON object at all. The labelling expressions read these columns.
+A body is JSON text ``{status, results: [{t, o, h, l, c, v, ...}], ...}``. ``with_parsed`` parses
+each body once, strictly: anything that is not one whole JSON object is invalid, also an object
+with text after it. It leaves typed columns in place of the body, so later steps never carry
+response texts. The labelling expressions read these columns.
 """
 
 from __future__ import annotations
@@ -17,40 +16,51 @@ from barlake.schema import ERROR, NO_DATA, OK
 # Fields every results element must carry.
 BAR_FIELDS = ["t", "o", "h", "l", "c", "v"]
 
-BODY_SCHEMA = "status string, results array<map<string,string>>"
-
 VALID = "_body_is_object"
 TYPED = "_body_typed"
-FIELDS = "_body_fields"
+INCOMPLETE = "_body_incomplete"
+
+# The parser stops after the first value, so the body is parsed as the first of two elements. The
+# second one is only there when nothing else follows the body.
+AFTER_BODY = "end of body"
 
 
 def with_parsed(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed body columns ``_body_is_object``, ``_body_typed``, ``_body_fields``."""
-    b = F.col(body)
+    """Replace the body by ``_body_is_object``, ``_body_typed`` and ``_body_incomplete``."""
+    framed = F.concat(F.lit("["), F.col(body), F.lit(f',"{AFTER_BODY}"]'))
     # The parse is produced by a one-element generator: predicates and projections above it
     # cannot be rewritten to repeat the parse, so each body is parsed exactly once.
     parsed = df.select(
-        "*",
-        F.inline(F.array(F.struct(
-            F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False)).alias(VALID),
-            F.from_json(b, BODY_SCHEMA).alias("_body_doc"),
-        ))),
+        *[c for c in df.columns if c != body],
+        F.inline(F.array(F.struct(F.try_parse_json(framed).alias("_doc")))),
     )
-    elements = F.col("_body_doc").getField("results")
+
+    def part(path, kind):
+        return F.try_variant_get("_doc", path, kind)
+
+    whole = (part("$[1]", "string") == AFTER_BODY) & part("$[2]", "variant").isNull() \
+        & F.startswith(F.schema_of_variant(part("$[0]", "variant")), F.lit("OBJECT"))
+    elements = part("$[0].results", "array<variant>")
     typed = F.struct(
-        F.col("_body_doc").getField("status").alias("status"),
-        F.transform(
-            elements,
-            lambda e: F.struct(
-                e.getItem("t").try_cast("bigint").alias("t"),
-                *[e.getItem(f).try_cast("double").alias(f) for f in BAR_FIELDS[1:]],
-            ),
-        ).alias("results"),
-    )
-    return parsed.withColumns({TYPED: typed, FIELDS: F.transform(elements, F.map_keys)}).drop(
-        "_body_doc"
+        part("$[0].status", "string").alias("status"),
+        F.transform(elements, lambda e: F.struct(
+            F.try_variant_get(e, "$.t", "bigint").alias("t"),
+            *[F.try_variant_get(e, f"$.{f}", "double").alias(f) for f in BAR_FIELDS[1:]],
+        )).alias("results"),
     )
 
+    def lacks_field(element):
+        lacks = F.lit(False)
+        for field in BAR_FIELDS:
+            lacks = lacks | F.try_variant_get(element, f"$.{field}", "variant").isNull()
+        return lacks
+
+    valid = F.coalesce(whole, F.lit(False))
+    return parsed.withColumns({
+        VALID: valid, TYPED: F.when(valid, typed),
+        INCOMPLETE: valid & F.coalesce(F.exists(elements, lacks_field), F.lit(False)),
+    }).drop("_doc")
+
 
 def status() -> Column:
     return F.col(TYPED).getField("status")
@@ -61,12 +71,8 @@ def results() -> Column:
 
 
 def missing_field() -> Column:
-    """True when some results element lacks one of t, o, h, l, c, v."""
-    required = F.array(*[F.lit(f) for f in BAR_FIELDS])
-    return F.coalesce(
-        F.exists(F.col(FIELDS), lambda keys: F.size(F.array_except(required, keys)) > 0),
-        F.lit(False),
-    )
+    """True when some results element lacks one of t, o, h, l, c, v, or is no object at all."""
+    return F.col(INCOMPLETE)
 
 
 def http_ok(http_status: Column) -> Column:
@@ -75,8 +81,7 @@ def http_ok(http_status: Column) -> Column:
 
 def n_results() -> Column:
     """Number of results elements; 0 without results, null for bodies that are not JSON."""
-    fields = F.col(FIELDS)
-    return F.when(F.col(VALID), F.when(fields.isNull(), F.lit(0)).otherwise(F.size(fields)))
+    return F.when(F.col(VALID), F.when(results().isNull(), F.lit(0)).otherwise(F.size(results())))
 
 
 def label(http_status: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import incremental as INC
 from barlake.operators import loads as LD
+from barlake.operators import market as MK
 from barlake.operators import payloads as PL
 from barlake.operators import quality as Q
 from barlake.operators import runs as RN
@@ -271,6 +272,57 @@ def ingest_progress(spark, folder, periods: int = 18):
                               periods)
 
 
+# ----------------------------------------------------------------------------- market
+
+
+def _published(spark, folder):
+    return MK.published_bars(_t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
+                             _t(spark, folder, "staged_bars"))
+
+
+def daily_returns(spark, folder):
+    return MK.daily_returns(_published(spark, folder))
+
+
+def risk_report(spark, folder):
+    return MK.risk_report(daily_returns(spark, folder))
+
+
+def ticker_split_events(spark, folder, min_jump=MK.SPLIT_JUMP):
+    return MK.ticker_split_events(_t(spark, folder, "daily_bars"), min_jump)
+
+
+def period_bars(spark, folder, period: str = "month"):
+    return MK.period_bars(_published(spark, folder), period)
+
+
+def unusual_bars(spark, folder):
+    bars = _published(spark, folder)
+    return MK.unusual_bars(bars, MK.daily_returns(bars))
+
+
+def crossover_backtest(spark, folder, fast: int = 50, slow: int = 200):
+    bars = _published(spark, folder)
+    return MK.crossover_backtest(bars, MK.daily_returns(bars), fast, slow)
+
+
+def sector_leaders(spark, folder, n: int = 10):
+    return MK.sector_leaders(_t(spark, folder, "ticker_universe"), n)
+
+
+def sector_index(spark, folder):
+    return MK.sector_index(_t(spark, folder, "ticker_universe"), daily_returns(spark, folder))
+
+
+def leader_correlation(spark, folder, n: int = 10):
+    return MK.leader_correlation(_t(spark, folder, "ticker_universe"), daily_returns(spark, folder), n)
+
+
+def leader_sheet(spark, folder, n: int = 10):
+    bars = _published(spark, folder)
+    return MK.leader_sheet(_t(spark, folder, "ticker_universe"), bars, MK.daily_returns(bars), n)
+
+
 # ----------------------------------------------------------------------------- quality
 
 

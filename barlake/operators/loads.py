@@ -184,22 +184,30 @@ def load_candidates(listing: DataFrame, ledger: DataFrame, force: bool = False,
 
 
 def load_plan(candidates: DataFrame, footers: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report, rows) of loading ``candidates``.
+    """(verdict, rows) of loading ``candidates``.
 
-    ``rows`` are the conformed rows of loadable files, with ``object_key`` and ``accepted``.
-    ``report`` has one row per candidate: LOAD_FAILED (no footer, millisecond timestamps or a
-    missing column name; 1 error, 0 rows), else rows parsed, loaded and rejected with LOADED
-    or PARTIALLY_LOADED.
+    ``verdict`` has one row per candidate: the footer's number of rows and whether it can be
+    loaded. ``rows`` are the conformed rows of the files that can, with ``object_key``,
+    ``file_row``, ``accepted`` and ``reject_reason``.
     """
     verdict = candidates.join(footer_verdict(footers), on="object_key", how="left")
     good = verdict.filter(F.coalesce(F.col("loadable"), F.lit(False))).select("object_key")
     rows = conform(
         staged.join(good, on="object_key", how="left_semi"), keep=["object_key", "file_row"]
     )
-    counts = rows.groupBy("object_key").agg(
-        F.count(F.lit(1)).alias("_parsed"), F.count_if(F.col("accepted")).alias("_loaded")
+    return verdict, rows
+
+
+def file_report(verdict: DataFrame, written: DataFrame) -> DataFrame:
+    """What became of every candidate, counted from the rows that the load wrote.
+
+    LOAD_FAILED (no footer, millisecond timestamps or a missing column name; 1 error, 0 rows),
+    else rows parsed, loaded and rejected with LOADED or PARTIALLY_LOADED.
+    """
+    counts = written.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("_parsed"), F.count_if(F.col("reject_reason").isNull()).alias("_loaded")
     )
-    report = verdict.join(counts, on="object_key", how="left").select(
+    return verdict.join(counts, on="object_key", how="left").select(
         "object_key",
         F.when(~F.coalesce(F.col("loadable"), F.lit(False)), F.lit(LOAD_FAILED))
         .when(F.coalesce(F.col("_parsed"), F.lit(0)) == F.coalesce(F.col("_loaded"), F.lit(0)),
@@ -220,7 +228,6 @@ def load_plan(candidates: DataFrame, footers: DataFrame, staged: DataFrame) -> t
         .cast("long")
         .alias("errors_seen"),
     )
-    return report, rows
 
 
 def table_conform(staged: DataFrame) -> DataFrame:

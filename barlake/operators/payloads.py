@@ -1,9 +1,9 @@
 """Landed API responses: parsing, labelling and normalizing into bars.
 
 Every operator here takes the ``api_responses`` table (one row per request as landed, a
-request possibly landed twice) and works per request; nothing needs a join. Deduplication of
-repeated request ids is a hash aggregate on ``request_id`` (map-side partial aggregation keeps
-it cheap), and parsing happens once per distinct request.
+request possibly landed twice) and works per request; nothing needs a join. Bodies are parsed
+where they are read. Repeated requests are removed afterwards, so what is shuffled is the
+parsed bars and never the response texts.
 """
 
 from __future__ import annotations
@@ -15,14 +15,18 @@ from barlake.functions import payload as P
 from barlake.functions import time as TM
 from barlake.schema import OK
 
-def distinct_requests(responses: DataFrame) -> DataFrame:
-    """One row per request id; rows repeating a request id are copies, so any one is kept."""
-    return responses.dropDuplicates(["request_id"])
+def parsed_requests(responses: DataFrame, *columns: str) -> DataFrame:
+    """One row per request id with the given columns and the parsed body.
+
+    Rows repeating a request id are copies, so any one is kept.
+    """
+    wanted = list(dict.fromkeys(["request_id", *columns, "body"]))
+    return P.with_parsed(responses.select(*wanted)).dropDuplicates(["request_id"])
 
 
 def labelled(responses: DataFrame) -> DataFrame:
     """Distinct requests with parsed bodies and their ``label`` and ``reason``."""
-    parsed = P.with_parsed(distinct_requests(responses))
+    parsed = parsed_requests(responses, *responses.columns)
     return parsed.withColumns(
         {"label": P.label(F.col("http_status")), "reason": P.failure_reason(F.col("http_status"))}
     )
@@ -30,7 +34,7 @@ def labelled(responses: DataFrame) -> DataFrame:
 
 def payload_gate(responses: DataFrame) -> DataFrame:
     """Label every request OK, NO_DATA or ERROR, with its number of results."""
-    parsed = P.with_parsed(distinct_requests(responses))
+    parsed = parsed_requests(responses, "run_id", "ticker", "http_status")
     return parsed.select(
         "request_id",
         "run_id",
@@ -42,7 +46,7 @@ def payload_gate(responses: DataFrame) -> DataFrame:
 
 def payload_parse(responses: DataFrame) -> DataFrame:
     """One row per element of each valid body's results array, in array order."""
-    parsed = P.with_parsed(distinct_requests(responses)).filter(F.col(P.VALID))
+    parsed = parsed_requests(responses, "ticker").filter(F.col(P.VALID))
     return parsed.select(
         "request_id",
         "ticker",

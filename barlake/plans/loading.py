@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barlake.operators.loads import RELOADED_ROWS_SQL, footer_verdict, load_candidates, load_plan
-from barlake.schema import BAR_TABLE, BAR_TABLE_SCHEMA, FILE_COLUMNS
+from barlake.operators.loads import RELOADED_ROWS_SQL, file_report, footer_verdict, load_candidates, load_plan
+from barlake.schema import BAR_TABLE, BAR_TABLE_SCHEMA, FILE_COLUMNS, LOAD_RESULT_SCHEMA
 from barlake.sinks import table as TB
 from barlake.sources.stage import read_footers, read_stage_rows
 
@@ -43,20 +43,28 @@ class LoadResult:
     rows: DataFrame
 
 
-def _load(candidates: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
-          table_root: str, ledger_root: str, target: str, stage_root: str | None) -> LoadResult:
-    """Load the candidate objects under a new load id."""
+def load_files(candidates: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
+               table_root: str, ledger_root: str, target: str, stage_root: str | None,
+               load_id: int | None = None) -> LoadResult:
+    """Load the candidate objects under a new load id.
+
+    The staged rows are read and converted once; the report is counted from what was written.
+    """
     spark = candidates.sparkSession
-    load_id = TB.new_load_id(spark, ledger_root)
+    load_id = load_id or TB.new_load_id(spark, ledger_root)
     if stage_root is not None:
         footers, staged = from_stage(candidates, stage_root)
-    report, rows = load_plan(candidates, footers, staged)
-    TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
+    verdict, rows = load_plan(candidates, footers, staged)
+    TB.write_load(rows, table_root, load_id)
+    written = TB.read_load(spark, table_root, load_id)
+    report = file_report(verdict, written)
     TB.write_ledger(report, ledger_root, load_id, target)
     if stage_root is not None:
         footers.unpersist()
-    return LoadResult(load_id, TB.read_ledger(spark, ledger_root, load_id).select(*report.columns),
-                      TB.read_loads(spark, table_root, ledger_root, load_id))
+    ledger = TB.read_folder(spark, f"{ledger_root.rstrip('/')}/files/load_id={load_id}",
+                            StructType(LOAD_RESULT_SCHEMA[1:]))
+    return LoadResult(load_id, ledger.select(*report.columns),
+                      written.where("reject_reason is null").select(*FILE_COLUMNS))
 
 
 def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
@@ -77,7 +85,7 @@ def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame |
             [], "object_key string, status string, rows_parsed bigint, rows_loaded bigint, "
                 "errors_seen bigint"), spark.createDataFrame([], BAR_TABLE_SCHEMA))
     else:
-        result = _load(candidates, footers, staged, table_root, ledger_root, target, stage_root)
+        result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root)
     candidates.unpersist()
     return result
 
@@ -92,10 +100,10 @@ def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataF
     often the job ran before.
     """
     spark = listing.sparkSession
-    TB.truncate(spark, ledger_root)
+    load_id = TB.truncate(spark, ledger_root)
     no_history = spark.createDataFrame([], "object_key string, target_table string, status string")
     candidates = load_candidates(listing, no_history, force=True, target=target).persist()
-    result = _load(candidates, footers, staged, table_root, ledger_root, target, stage_root)
+    result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root, load_id)
     candidates.unpersist()
     return result
 

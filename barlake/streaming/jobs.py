@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from barlake.functions import keys as K
 from barlake.functions import logs as L
-from barlake.operators.loads import RELOADED_ROWS_SQL, load_plan
+from barlake.operators.loads import RELOADED_ROWS_SQL
 from barlake.operators.payloads import BAR_NORMALIZE_SQL, labelled, normalized
 from barlake.operators.runs import LOG_PARSE_CTE, log_parse
-from barlake.plans.loading import from_stage
-from barlake.schema import BAR_TABLE, FILE_COLUMNS
+from barlake.plans.loading import load_files
+from barlake.schema import BAR_TABLE
 from barlake.sinks import table as TB
 from barlake.streaming import run_available
 
@@ -58,19 +58,10 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = batch.filter(F.col("object_key").endswith(".parquet")).select("object_key").distinct()
-        earlier = TB.read_ledger(spark, ledger_root).select("object_key")
+        earlier = TB.read_ledger(spark, ledger_root).where(F.col("target_table") == target).select("object_key")
         fresh = keys.join(earlier, on="object_key", how="left_anti").persist()
-        if fresh.isEmpty():
-            fresh.unpersist()
-            return
-        if stage_root is None:
-            batch_footers, batch_rows = footers, staged
-        else:
-            batch_footers, batch_rows = from_stage(fresh, stage_root)
-        report, rows = load_plan(fresh, batch_footers, batch_rows)
-        load_id = TB.new_load_id(spark, ledger_root)
-        TB.write_load(rows.filter(F.col("accepted")).select(*FILE_COLUMNS), table_root, load_id)
-        TB.write_ledger(report, ledger_root, load_id, target)
+        if not fresh.isEmpty():
+            load_files(fresh, footers, staged, table_root, ledger_root, target, stage_root)
         fresh.unpersist()
 
     builder = listing_stream.writeStream.foreachBatch(load_batch)
