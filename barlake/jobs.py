@@ -23,11 +23,15 @@ from barlake.operators import table as TBL
 from barlake.operators import times as TI
 from barlake.operators import universe as UV
 from barlake.plans import backfill as BF
+from barlake.plans import fetching as FT
 from barlake.plans import layout as LY
 from barlake.plans import loading as LOAD
+from barlake.plans import publishing as PB
 from barlake.plans import refresh as RF
 from barlake.plans import staging as SG
 from barlake.session import fresh_folder, read_table, scalar
+from barlake.sinks import table as TB
+from barlake.sources.recorded import recorded_api
 from barlake.streaming import jobs as SJ
 from barlake.streaming import table_stream
 
@@ -480,12 +484,16 @@ def table_layout(spark, folder):
     return LY.table_layout(_t(spark, folder, "daily_bars"), fresh_folder(spark, "layout"))
 
 
-def bulk_load(spark, folder, force: bool = False):
-    """Load the staged objects the ledger has not loaded; the per-file report of this load."""
-    work = fresh_folder(spark, "load")
+def bulk_load(spark, folder, force: bool = False, work=None):
+    """Load the staged objects the ledger has not loaded; the per-file report of this load.
+
+    With ``work`` its table and ledger go on from the last run.
+    """
+    work = work or fresh_folder(spark, "load")
     result = LOAD.bulk_load(
         _t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
-        _t(spark, folder, "staged_bars"), _t(spark, folder, "load_results"),
+        _t(spark, folder, "staged_bars"),
+        _t(spark, folder, "load_results").unionByName(TB.read_ledger(spark, f"{work}/ledger")),
         f"{work}/table", f"{work}/ledger", force=force,
     )
     return result.report
@@ -531,6 +539,43 @@ def weekly_catchup(spark, folder, first=dt.date(2025, 8, 16), last=dt.date(2025,
     )
 
 
+def fetch_run(spark, folder, as_of=INC.DEFAULT_AS_OF, work=None) -> FT.FetchResult:
+    """Fetch what is missing, with the recorded responses as the API.
+
+    ``work`` keeps stage, table and ledger; a later run with the same folder asks only for what is
+    still missing. Without it the run starts from the stored bars alone.
+    """
+    api = recorded_api(PL.latest_feed_bars(_t(spark, folder, "api_responses")))
+    return FT.fetch_missing(_t(spark, folder, "ticker_universe"), _t(spark, folder, "market_holidays"), api,
+                            work or fresh_folder(spark, "fetch"), as_of, _t(spark, folder, "daily_bars"))
+
+
+def fetch_missing(spark, folder, as_of=INC.DEFAULT_AS_OF, work=None):
+    """Fetch, stage and load every range a ticker lacks; one row per request."""
+    return fetch_run(spark, folder, as_of, work).report
+
+
+def split_reload(spark, folder, work=None):
+    """Refetch the history of tickers with a split and replace their rows; the table afterwards."""
+    work = work or fresh_folder(spark, "split-reload")
+    table, ledger = f"{work}/table", f"{work}/ledger"
+    if TB.live_loads(spark, ledger).isEmpty():  # a new table starts with the stored bars
+        first = TB.new_load_id(spark, ledger)
+        TB.write_load(_t(spark, folder, "daily_bars"), table, first)
+        TB.commit(spark, ledger, first)
+    api = recorded_api(PL.latest_feed_bars(_t(spark, folder, "api_responses")))
+    FT.split_reload(spark, api, table, ledger, work)
+    return TB.read_loads(spark, table, ledger)
+
+
+def publish_bars(spark, folder, work=None):
+    """Publish one valid, current bar per ticker and trading day; the published table read back."""
+    root = work or fresh_folder(spark, "published")
+    PB.publish_bars(_t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
+                    _t(spark, folder, "staged_bars"), root)
+    return PB.read_published(spark, root)
+
+
 # ----------------------------------------------------------------------------- streams
 
 
