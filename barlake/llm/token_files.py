@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.tables import id_and_text, map_batches, stored
-from barlake.session import fresh_folder, read_table
+from barlake.session import fresh_folder, read_table, shared_path
 
 END_ID = 2
 PARTS = "part int, documents bigint, ids bigint, width int, ids_path string, docs_path string"
@@ -242,7 +242,7 @@ def encoded(documents: DataFrame, tokenizer_file: str | None = None) -> DataFram
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    folder = fresh_folder(documents.sparkSession, "token-files")
+    folder = shared_path(documents.sparkSession, fresh_folder(documents.sparkSession, "token-files"))
     return read_token_files(write_token_files(documents, folder, file), folder)
 
 
