@@ -101,8 +101,10 @@ def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataF
     """
     spark = listing.sparkSession
     load_id = TB.truncate(spark, ledger_root)
-    no_history = spark.createDataFrame([], "object_key string, target_table string, status string")
-    candidates = load_candidates(listing, no_history, force=True, target=target).persist()
+    # Nothing is compared with the ledger, so the listing stands in for it.
+    candidates = load_candidates(listing, listing, force=True, target=target)
+    if stage_root is not None:  # listing a real stage is worth doing once
+        candidates.persist()
     result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root, load_id)
     candidates.unpersist()
     return result

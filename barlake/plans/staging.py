@@ -34,14 +34,16 @@ def keyed_rows(bars: DataFrame, layout: str, label: str = "2023_2025") -> DataFr
 
     The range layout names a ticker-month file after its own first and last dates, which are
     only known once the month's rows are together; its ``object_key`` is the ticker-month, and
-    the writer names the file from the date-sorted rows it receives.
+    the writer names the file from the date-sorted rows it receives. A ticker's bars without a date
+    have a file of their own, ``<ticker>_undated.parquet``.
     """
     t, d = F.col("TICKER"), F.col("OHLC_DATE")
     if layout == "range":
         return bars.withColumn(
-            "object_key", F.concat(t, F.lit("\u0000"), F.date_format(d, "yyyy-MM"))
+            "object_key", F.concat(t, F.lit("\u0000"), F.coalesce(F.date_format(d, "yyyy-MM"), F.lit("")))
         )
-    return bars.withColumn("object_key", K.layout_key(layout, t, d, label=label))
+    undated = F.concat(t, F.lit("_undated.parquet"))
+    return bars.withColumn("object_key", F.coalesce(K.layout_key(layout, t, d, label=label), undated))
 
 
 def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "2023_2025",

@@ -42,6 +42,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's own readers and writers understand it, for code that opens files itself.
+
+    A path without a scheme lies in the cluster's default file system. Local paths come out plain,
+    all others with their scheme.
+    """
+    if path.startswith("file:"):
+        return "/" + path[5:].strip("/")
+    if "://" in path:
+        return path.rstrip("/")
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return path.rstrip("/") if default.startswith("file:") else default.rstrip("/") + path.rstrip("/")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS
+from barlake.session import shared_path
 
 MANIFEST_SCHEMA = "object_key string, rows bigint, status string"
 
@@ -88,7 +89,8 @@ def _writer(root: str, mode: str, token: str, range_names: bool):
         writer.close()
         if range_names:
             # Rows arrive in date order: the first and last rows carry the group's date range.
-            object_key = f"{ticker}_{first:%Y-%m-%d}_{last:%Y-%m-%d}.parquet"
+            object_key = f"{ticker}_undated.parquet" if last is None else \
+                f"{ticker}_{first:%Y-%m-%d}_{last:%Y-%m-%d}.parquet"
         target = f"{base}/{object_key}"
         if mode == "create" and present(target):
             fs.delete_file(temp)
@@ -118,7 +120,7 @@ def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
         "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA]
     )
     ordered = typed.repartition("object_key").sortWithinPartitions("object_key", "OHLC_DATE")
-    writer = _writer(root, mode, token, range_names)
+    writer = _writer(shared_path(rows.sparkSession, root), mode, token, range_names)
     return ordered.groupBy("object_key").applyInArrow(writer, MANIFEST_SCHEMA)
 
 
@@ -129,7 +131,7 @@ def remove_leftovers(spark, root: str, token: str) -> int:
     Only names this run made are touched: ``.<token>-<uuid>.inprogress``. The scan runs in a
     task, so the stage listing never passes through the driver.
     """
-    prefix = f".{token}-"
+    prefix, root = f".{token}-", shared_path(spark, root)
 
     def sweep(batches):
         import pyarrow as pa
@@ -155,7 +157,7 @@ def remove_leftovers(spark, root: str, token: str) -> int:
 
 def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
     """Rows of every Parquet file under ``root`` (recursively) with the key relative to it."""
-    path = root.rstrip("/")
+    path = shared_path(spark, root)
     df = (
         spark.read.schema(BAR_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")

@@ -15,6 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.session import shared_path
+
 _GLOB_CHARS = re.compile(r"[*?\[\]{}\\]")
 
 
@@ -76,6 +78,7 @@ def list_stage(spark: SparkSession, root: str, parallelism: int | None = None) -
     A stage that does not exist yet lists as empty. Folders themselves are not listed (an object store has no folder objects unless a marker
     was written, and a marker is then a file).
     """
+    root = shared_path(spark, root)
     start = spark.createDataFrame([("",)], "object_key string")
     top = start.mapInArrow(_lister(root, recursive=False), LISTING_SCHEMA)
     parts = parallelism or spark.sparkContext.defaultParallelism
@@ -124,7 +127,7 @@ def _footer_reader(root: str):
 def read_footers(listing: DataFrame, root: str) -> DataFrame:
     """Footers of the readable Parquet objects of a listing of ``root``."""
     parquet = listing.filter(F.col("object_key").endswith(".parquet")).select("object_key")
-    return parquet.mapInArrow(_footer_reader(root), FOOTER_SCHEMA)
+    return parquet.mapInArrow(_footer_reader(shared_path(listing.sparkSession, root)), FOOTER_SCHEMA)
 
 
 def read_stage_rows(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
@@ -136,7 +139,7 @@ def read_stage_rows(spark: SparkSession, root: str, keys: list[str] | None = Non
     """
     from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS
 
-    base = root.rstrip("/")
+    root = base = shared_path(spark, root)
     reader = spark.read.schema(BAR_FILE_SCHEMA)
     if keys is None:
         df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
