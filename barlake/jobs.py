@@ -429,6 +429,16 @@ def load_failures(spark, folder):
     return LD.load_failures(_t(spark, folder, "load_results"), _t(spark, folder, "load_runs"))
 
 
+def table_as_of(spark, folder, as_of=dt.datetime(2025, 6, 30)):
+    return LD.table_as_of(_t(spark, folder, "load_runs"), _t(spark, folder, "load_results"),
+                          _t(spark, folder, "staged_bars"), as_of)
+
+
+def ledger_audit(spark, folder):
+    return LD.ledger_audit(_t(spark, folder, "load_results"), _t(spark, folder, "staged_bars"),
+                           _t(spark, folder, "daily_bars"))
+
+
 def purge_manifest(spark, folder, only_loaded: bool = False):
     return LD.purge_manifest(_t(spark, folder, "stage_objects"), _t(spark, folder, "load_results"),
                              only_loaded)

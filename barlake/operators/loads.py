@@ -7,6 +7,8 @@ ledger is aggregated per key with partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -450,3 +452,74 @@ WHERE v.loadable AND c.accepted
                   WHERE r.object_key = v.object_key AND r.target_table = 'DAILY_BARS'
                     AND r.status IN ('LOADED', 'PARTIALLY_LOADED'))
 """
+
+
+# ----------------------------------------------------------------------------- history of the table
+
+
+def _loaded_rows(files: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows that loading ``files`` (ledger rows) put into the table, a file's once per load."""
+    rows = conform(staged, keep=["object_key"]).where("accepted")
+    return rows.join(files.select("object_key"), on="object_key").select(*FILE_COLUMNS)
+
+
+def _into_table(ledger: DataFrame, target: str) -> DataFrame:
+    return ledger.filter((F.col("target_table") == target) & F.col("status").isin(*LOADED_STATUSES))
+
+
+def table_as_of(runs: DataFrame, ledger: DataFrame, staged: DataFrame, as_of: dt.datetime,
+                target: str = BAR_TABLE) -> DataFrame:
+    """The table as it stood at an instant, rebuilt from the loads that had taken effect by then.
+
+    A load took effect when it finished, or when it started if its end is not on record. An
+    ``as_of`` without a zone is in UTC.
+    """
+    instant = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    until = F.timestamp_micros(F.lit(int(instant.timestamp() * 1_000_000)))
+    counting = runs.where((F.col("target_table") == target) & (F.coalesce("finished_at", "started_at") <= until))
+    return _loaded_rows(_into_table(ledger, target).join(counting.select("load_id"), "load_id", "left_semi"), staged)
+
+
+def ledger_audit(ledger: DataFrame, staged: DataFrame, bars: DataFrame, target: str = BAR_TABLE) -> DataFrame:
+    """Per ticker, whether the table holds exactly the rows that its ledger accounts for.
+
+    Counts are compared day by day, so a lost day and a doubled one don't cancel out.
+    """
+    def counted(rows, expected, stored):
+        return rows.groupBy("TICKER", "OHLC_DATE").agg(
+            F.count(F.lit(1)).alias("n")).select("TICKER", "OHLC_DATE", (F.col("n") * expected).alias("expected"),
+                                                 (F.col("n") * stored).alias("stored"))
+
+    days = counted(_loaded_rows(_into_table(ledger, target), staged), 1, 0).unionByName(counted(bars, 0, 1)) \
+        .groupBy("TICKER", "OHLC_DATE").agg(F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+    more = F.col("expected") - F.col("stored")
+    return days.groupBy("TICKER").agg(
+        F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("missing_rows"), F.sum(F.greatest(-more, F.lit(0))).alias("extra_rows"),
+        (F.max(F.abs(more)) == 0).alias("consistent"))
+
+
+# The table at the start of 30 June 2025, UTC.
+TABLE_AS_OF_SQL = "WITH " + CONFORMED_CTE + """
+SELECT c.TICKER, c.OHLC_DATE, c.OPEN_PRICE, c.HIGH_PRICE, c.LOW_PRICE, c.CLOSE_PRICE, c.TRADING_VOLUME,
+       c.OHLC_TIMESTAMP
+FROM load_results r JOIN load_runs u ON u.load_id = r.load_id JOIN conformed c ON c.object_key = r.object_key
+WHERE r.target_table = 'DAILY_BARS' AND u.target_table = 'DAILY_BARS' AND c.accepted
+  AND r.status IN ('LOADED', 'PARTIALLY_LOADED')
+  AND epoch_us(coalesce(u.finished_at, u.started_at)) <= epoch_us(TIMESTAMP '2025-06-30 00:00:00')
+"""
+
+LEDGER_AUDIT_SQL = "WITH " + CONFORMED_CTE + """,
+days AS (
+    SELECT TICKER, OHLC_DATE, sum(e) AS e, sum(s) AS s FROM (
+        SELECT c.TICKER, c.OHLC_DATE, 1 AS e, 0 AS s
+        FROM load_results r JOIN conformed c ON c.object_key = r.object_key
+        WHERE r.target_table = 'DAILY_BARS' AND r.status IN ('LOADED', 'PARTIALLY_LOADED') AND c.accepted
+        UNION ALL SELECT TICKER, OHLC_DATE, 0, 1 FROM daily_bars
+    ) GROUP BY ALL
+)
+SELECT TICKER, CAST(sum(e) AS BIGINT) AS expected_rows, CAST(sum(s) AS BIGINT) AS stored_rows,
+       CAST(sum(greatest(e - s, 0)) AS BIGINT) AS missing_rows, CAST(sum(greatest(s - e, 0)) AS BIGINT) AS extra_rows,
+       bool_and(e = s) AS consistent
+FROM days GROUP BY TICKER
+"""
