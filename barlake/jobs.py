@@ -29,6 +29,8 @@ from barlake.plans import loading as LOAD
 from barlake.plans import publishing as PB
 from barlake.plans import refresh as RF
 from barlake.plans import staging as SG
+from barlake.plans import upkeep as UP
+from barlake.plans import validation as VL
 from barlake.session import fresh_folder, read_table, scalar
 from barlake.sinks import table as TB
 from barlake.sources.recorded import recorded_api
@@ -565,19 +567,46 @@ def fetch_missing(spark, folder, as_of=INC.DEFAULT_AS_OF, work=None):
     return fetch_run(spark, folder, as_of, work).report
 
 
-def split_reload(spark, folder, work=None):
-    """Refetch the history of tickers with a split and replace their rows; the table afterwards."""
-    work = work or fresh_folder(spark, "split-reload")
+def _kept_table(spark, folder, work) -> tuple[str, str]:
+    """Table and ledger kept in ``work``; a new table starts with the stored bars."""
     table, ledger = f"{work}/table", f"{work}/ledger"
-    if TB.live_loads(spark, ledger).isEmpty():  # a new table starts with the stored bars
+    if TB.live_loads(spark, ledger).isEmpty():
         first = TB.new_load_id(spark, ledger)
         TB.write_load(_t(spark, folder, "daily_bars"), table, first)
         TB.commit(spark, ledger, first)
+    return table, ledger
+
+
+def split_reload(spark, folder, work=None):
+    """Refetch the history of tickers with a split and replace their rows; the table afterwards."""
+    work = work or fresh_folder(spark, "split-reload")
+    table, ledger = _kept_table(spark, folder, work)
     api = recorded_api(PL.latest_feed_bars(_t(spark, folder, "api_responses")))
     FT.split_reload(spark, api, table, ledger, work)
     return TB.read_loads(spark, table, ledger)
 
 
+def validate_history(spark, folder, work=None):
+    """Compare every stored bar with the newest responses and correct the table; one row per finding."""
+    work = work or fresh_folder(spark, "validation")
+    return VL.validate_history(_t(spark, folder, "api_responses"), *_kept_table(spark, folder, work), work)
+
+
+def repair_stage(spark, folder, work=None):
+    """Rewrite the staged files that the loader rejects but that can be mended; their rows."""
+    return UP.repair_stage(_t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"),
+                           _t(spark, folder, "staged_bars"), f"{work or fresh_folder(spark, 'repair')}/stage").rows
+
+
+def compact_stage(spark, folder, work=None):
+    """Merge the staged files into one per ticker, without exact repeats; the merged files' rows."""
+    work = work or fresh_folder(spark, "compaction")
+    return UP.compact_stage(
+        _t(spark, folder, "stage_objects"), _t(spark, folder, "file_footers"), _t(spark, folder, "staged_bars"),
+        _t(spark, folder, "load_results").unionByName(TB.read_ledger(spark, f"{work}/ledger")),
+        f"{work}/stage", f"{work}/table", f"{work}/ledger").rows
+
+
 def publish_bars(spark, folder, work=None):
     """Publish one valid, current bar per ticker and trading day; the published table read back."""
     root = work or fresh_folder(spark, "published")

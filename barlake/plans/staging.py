@@ -17,7 +17,8 @@ from barlake.functions import keys as K
 from barlake.operators.payloads import NORMALIZED_BARS_CTE
 from barlake.schema import FILE_COLUMNS
 from barlake.session import fresh_folder
-from barlake.sinks.files import WRITTEN, read_named_files, remove_leftovers, write_named_files
+from barlake.sinks.files import WRITTEN, remove_leftovers, write_named_files
+from barlake.sources.stage import read_stage_rows
 
 
 @dataclass
@@ -46,25 +47,29 @@ def keyed_rows(bars: DataFrame, layout: str, label: str = "2023_2025") -> DataFr
     return bars.withColumn("object_key", F.coalesce(K.layout_key(layout, t, d, label=label), undated))
 
 
-def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "2023_2025",
-          mode: str = "replace") -> StagedRun:
-    """Write ``bars`` under ``root`` in ``layout``; return the manifest and the rows read back.
+def write_files(keyed: DataFrame, root: str, **options) -> StagedRun:
+    """Write ``keyed`` rows as one file per ``object_key`` and read those files back.
 
     The files are written before this returns. The manifest of this run is stored in a fresh
     folder below the checkpoint folder, which runs the writes exactly once and keeps a record
     of what each run wrote without adding objects to the stage. Temporary files that a failed
-    task attempt of this run left behind are removed afterwards.
+    task attempt of this run left behind are removed afterwards. Only the files of this run are
+    opened again, however many the stage holds. ``options`` are those of ``write_named_files``.
     """
-    spark = bars.sparkSession
+    spark = keyed.sparkSession
     token = uuid.uuid4().hex
     path = fresh_folder(spark, "manifests")
-    write_named_files(keyed_rows(bars, layout, label), root, mode, token,
-                      range_names=layout == "range").write.parquet(path)
+    write_named_files(keyed, root, token=token, **options).write.parquet(path)
     remove_leftovers(spark, root, token)
     manifest = spark.read.parquet(path)
-    written = manifest.filter(F.col("status") == WRITTEN).select("object_key")
-    rows = read_named_files(spark, root).join(written, on="object_key", how="left_semi")
-    return StagedRun(manifest=manifest, rows=rows)
+    written = manifest.filter(F.col("status") == WRITTEN).select("object_key").collect()
+    return StagedRun(manifest=manifest, rows=read_stage_rows(spark, root, [r["object_key"] for r in written]))
+
+
+def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "2023_2025",
+          mode: str = "replace") -> StagedRun:
+    """Write ``bars`` under ``root`` in ``layout``; return the manifest and the rows read back."""
+    return write_files(keyed_rows(bars, layout, label), root, mode=mode, range_names=layout == "range")
 
 
 def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:
@@ -72,7 +77,7 @@ def read_back(run: StagedRun, with_position: bool = False) -> DataFrame:
     cols = ["object_key", *FILE_COLUMNS]
     if with_position:
         return run.rows.select(
-            (F.col("_row") + 1).cast("int").alias("row_in_file"), *cols
+            (F.col("file_row") + 1).alias("row_in_file"), *cols
         )
     return run.rows.select(*cols)
 

@@ -16,7 +16,6 @@ untouched and reports them as ``EXISTS``.
 
 from __future__ import annotations
 
-import re
 from typing import Iterator, Tuple
 
 import pyarrow as pa
@@ -103,8 +102,8 @@ def _writer(root: str, mode: str, token: str, range_names: bool):
     return write
 
 
-def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
-                      token: str = "", range_names: bool = False) -> DataFrame:
+def write_named_files(rows: DataFrame, root: str, mode: str = "replace", token: str = "",
+                      range_names: bool = False, order: tuple[str, ...] = ("OHLC_DATE",)) -> DataFrame:
     """Write ``rows`` (``object_key`` plus the eight file columns) as one file per key under
     ``root``; returns the manifest (object_key, rows, status).
 
@@ -112,14 +111,16 @@ def write_named_files(rows: DataFrame, root: str, mode: str = "replace",
     writing it out). ``token`` names the run; it also keeps two runs' plans apart, so a cached
     manifest of an earlier run is never mistaken for this one's. With ``range_names`` the
     ``object_key`` column only groups rows, and each file is named
-    ``<ticker>_<first date>_<last date>.parquet`` from the rows it receives.
+    ``<ticker>_<first date>_<last date>.parquet`` from the rows it receives. ``order`` names the
+    columns that order a file's rows; they need not be file columns.
     """
     if mode not in ("replace", "create"):
         raise ValueError("mode must be 'replace' or 'create'")
     typed = rows.select(
-        "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA]
+        "object_key", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_FILE_SCHEMA],
+        *[c for c in order if c not in FILE_COLUMNS]
     )
-    ordered = typed.repartition("object_key").sortWithinPartitions("object_key", "OHLC_DATE")
+    ordered = typed.repartition("object_key").sortWithinPartitions("object_key", *order)
     writer = _writer(shared_path(rows.sparkSession, root), mode, token, range_names)
     return ordered.groupBy("object_key").applyInArrow(writer, MANIFEST_SCHEMA)
 
@@ -153,23 +154,3 @@ def remove_leftovers(spark, root: str, token: str) -> int:
     one = spark.createDataFrame([(1,)], "x int")
     row = one.mapInArrow(sweep, "removed bigint").first()
     return int(row[0]) if row else 0
-
-
-def read_named_files(spark, root: str, prefix: str = "") -> DataFrame:
-    """Rows of every Parquet file under ``root`` (recursively) with the key relative to it."""
-    path = shared_path(spark, root)
-    df = (
-        spark.read.schema(BAR_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(path)
-    )
-    plain = path.split("://", 1)[-1]
-    rel = F.element_at(F.split(F.col("_metadata.file_path"), re.escape(plain + "/"), 2), 2)
-    # '+' is a plain character in a path: protect it from decoding as a space.
-    key = F.url_decode(F.regexp_replace(rel, r"\+", "%2B"))
-    keyed = df.select(key.alias("object_key"), *FILE_COLUMNS,
-                      F.col("_metadata.row_index").alias("_row"))
-    if prefix:
-        keyed = keyed.filter(F.col("object_key").startswith(prefix))
-    return keyed
