@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import keys as K
-from barlake.functions.ordinal import with_ordinal
+from barlake.functions.quantiles import exact_quantiles
 from barlake.session import scalar
 from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS, NUMERIC_COLUMNS, PRICE_COLUMNS
 
@@ -120,8 +120,7 @@ def file_profile(staged: DataFrame) -> DataFrame:
 
 
 def _long_values(staged: DataFrame) -> DataFrame:
-    """Non-null numeric values as (column index, value) rows; the index keeps the long form
-    narrow (it is sorted and checkpointed for exact quartiles)."""
+    """Non-null numeric values as (column index, value) rows."""
     stack = ", ".join(f"{i}, `{c}`" for i, c in enumerate(NUMERIC_COLUMNS))
     return staged.selectExpr(f"stack({len(NUMERIC_COLUMNS)}, {stack}) as (col_idx, value)").filter(
         F.col("value").isNotNull()
@@ -154,49 +153,14 @@ def _every_column(described: DataFrame) -> DataFrame:
 def describe_bars(staged: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column.
 
-    Quartiles interpolate linearly between order statistics at position p(n-1). They come
-    from a distributed sort of the values (positions from ``with_ordinal``), so no task ever
-    holds a whole column in memory.
+    Quartiles interpolate linearly between order statistics at position p(n-1).
     """
-    values = _long_values(staged)
-    moments = _moments(values)
-    ranked = with_ordinal(values, [F.col("value")], name="pos", group=["col_idx"], few_groups=True)
-    targets = moments.select(
-        "col_idx",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("q"),
-                        (F.lit(p) * (F.col("count") - 1)).alias("at"),
-                    )
-                    for name, p in QUANTILES.items()
-                ]
-            )
-        ).alias("t"),
-    ).select("col_idx", "t.q", "t.at")
-    bounds = targets.select(
-        "col_idx", "q", "at",
-        F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("k"),
-    )
-    picked = bounds.join(
-        ranked.select("col_idx", (F.col("pos") - 1).alias("k"), "value"), on=["col_idx", "k"]
-    )
-    interp = picked.groupBy("col_idx", "q", "at").agg(
-        F.min_by("value", "k").alias("lo"), F.max_by("value", "k").alias("hi"),
-        F.min("k").alias("k0"),
-    ).select(
-        "col_idx", "q",
-        (F.col("lo") + (F.col("at") - F.col("k0")) * (F.col("hi") - F.col("lo"))).alias("v"),
-    )
-    wide = interp.groupBy("col_idx").pivot("q", list(QUANTILES)).agg(F.first("v"))
-    return _every_column(moments.join(wide, on="col_idx", how="left").select(
-        _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min",
-        F.col("q25").cast("double").alias("q25"),
-        F.col("median").cast("double").alias("median"),
-        F.col("q75").cast("double").alias("q75"),
-        "max",
-    ))
+    found = exact_quantiles(staged, NUMERIC_COLUMNS, list(QUANTILES.values()))
+    quartiles = staged.sparkSession.createDataFrame(
+        [(i, *found[c]) for i, c in enumerate(NUMERIC_COLUMNS)],
+        "col_idx int, " + ", ".join(f"{q} double" for q in QUANTILES))
+    return _every_column(_moments(_long_values(staged)).join(quartiles, on="col_idx").select(
+        _column_name(F.col("col_idx")).alias("column"), "count", "mean", "stddev", "min", *QUANTILES, "max"))
 
 
 def approx_describe_bars(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
