@@ -66,8 +66,13 @@ def normalized(responses: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     ``keep`` carries request columns (``run_id``, ``requested_at`` ...) along.
     """
+    return bars_of(labelled(responses), keep)
+
+
+def bars_of(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``normalized`` for requests that are parsed and labelled already."""
     keep = keep or []
-    ok = labelled(responses).filter(F.col("label") == OK)
+    ok = requests.filter(F.col("label") == OK)
     exploded = ok.select(
         "request_id", "ticker", *keep, F.posexplode(P.results()).alias("pos", "e")
     )

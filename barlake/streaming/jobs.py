@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barlake.functions import keys as K
 from barlake.functions import logs as L
 from barlake.operators.loads import RELOADED_ROWS_SQL
-from barlake.operators.payloads import BAR_NORMALIZE_SQL, labelled, normalized
+from barlake.operators.payloads import BAR_NORMALIZE_SQL, bars_of, labelled
 from barlake.operators.runs import LOG_PARSE_CTE, log_parse
 from barlake.plans.loading import load_files
 from barlake.schema import BAR_TABLE
@@ -88,11 +88,13 @@ def stream_payload_bars(responses_stream: DataFrame, out_root: str, checkpoint:
     unique = responses_stream.dropDuplicates(["request_id"])
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
-        normalized(batch).write.mode("overwrite").parquet(_batch_path(f"{out_root}/bars", batch_id))
-        rejects = labelled(batch).filter(F.col("label") == "ERROR").select(
+        requests = labelled(batch).drop("body").persist()
+        bars_of(requests).write.mode("overwrite").parquet(_batch_path(f"{out_root}/bars", batch_id))
+        rejects = requests.filter(F.col("label") == "ERROR").select(
             "request_id", "run_id", "ticker", "label", "reason"
         )
         rejects.write.mode("overwrite").parquet(_batch_path(f"{out_root}/rejects", batch_id))
+        requests.unpersist()
 
     builder = unique.writeStream.foreachBatch(parse_batch)
     return run_available(builder, checkpoint)
