@@ -6,8 +6,10 @@ source characters it came from:
 
 * look-alike characters (Cyrillic, Greek, full-width, mathematical ...) become the ASCII
   characters they imitate, and invisible ones vanish;
-* digits spelled as words become digits where several follow each other;
-* "name (at) host (dot) org" and "name at host dot org" become addresses.
+* digits spelled as words, in English, German, French or Spanish, become digits where several
+  follow each other;
+* "name (at) host (dot) org" and "name at host dot org" become addresses, as do the forms of the
+  other three languages, such as "name arroba host punto es".
 
 The same detectors then run over the rewritten text, and their spans are mapped back, so every
 span, disguised or not, counts code points of the source text.
@@ -83,14 +85,20 @@ LOOK_ALIKES = dict(zip(
 ))
 INVISIBLE = frozenset("­​‌‍⁠﻿")
 
-SPELLED = {w: str(d) for d, w in enumerate(
-    "zero one two three four five six seven eight nine".split())} | {"oh": "0"}
-_DIGIT = rf"(?:{'|'.join(SPELLED)}|[0-9]+)"
+# The digits from 0 to 9 in English, German, French and Spanish, and the English "oh".
+SPELLED = {w: str(d) for words in (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+) for d, w in enumerate(words.split())} | {"oh": "0"}
+_WORDS = "|".join(sorted(SPELLED, key=len, reverse=True))
+_DIGIT = rf"(?:{_WORDS}|[0-9]+)"
 SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9])\+?{_DIGIT}(?:(?:[ ,-]|, )?(?<![a-z](?=[a-z])){_DIGIT}){{5,}}(?![A-Za-z0-9])", re.I)
-SPELLED_WORD = re.compile("|".join(SPELLED), re.I)
+SPELLED_WORD = re.compile(_WORDS, re.I)
 
-_AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
-_DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*"
+_AT = r"\s*[(\[{<]\s*(?:at|ät|arobase|arroba|@)\s*[)\]}>]\s*"
+_DOT = r"\s*[(\[{<]\s*(?:dot|punkt|point|punto|\.)\s*[)\]}>]\s*"
 # Endings that make "name at host dot org" an address: common generic ones and those of countries.
 ENDING = "|".join("""com org net edu gov mil int info biz mobi aero coop asia dev app xyz tech gmbh wiki
 ac ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bv bw bz ca cc cd cf cg ch ci ck cl
@@ -114,8 +122,14 @@ DISGUISED = re.compile(
     rf"| at {NOT_HOST}[A-Za-z0-9-]++(?:(?:{_DOT}| dot )([A-Za-z0-9-]++)){{0,9}}(?:{_DOT}| dot )(?:{WORD_ENDING})(?![A-Za-z0-9-])"
     r"(?(1)|(?(2)|(?=\s*(?:[.,;:!?)\]>\"']|\n|\Z)))))", re.I)
 AT_OR_DOT = re.compile(rf"({_AT}| at )|({_DOT}| dot )", re.I)
-HAS_DOT = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]| dot ", re.I)
-_WORDS = "|".join(SPELLED)
+HAS_DOT = re.compile(r"[(\[{<]\s*(?:at|ät|arobase|arroba|@|dot|punkt|point|punto|\.)\s*[)\]}>]| dot ", re.I)
+# Words for "at" and "dot" that only stand together in a spelled-out address.
+FOREIGN = re.compile("|".join(
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.| {dot} )[A-Za-z0-9_%+-]++){{0,9}}+"
+    rf" {at} [A-Za-z0-9-]++(?: {dot} [A-Za-z0-9-]++){{0,8}} {dot} (?:{ENDING}|{WORD_ENDING})(?![A-Za-z0-9-])"
+    for at, dot in (("at", "punkt"), ("arobase", "point"), ("arroba", "punto"))), re.I)
+FOREIGN_AT_OR_DOT = re.compile(" (at|arobase|arroba) | (punkt|point|punto) ", re.I)
+HAS_FOREIGN = re.compile(" arobase | arroba | punkt ")
 HAS_SPELLED = re.compile(
     rf"\b(?:{_WORDS})(?:[ ,-]{{1,2}}(?:{_WORDS})|[ ,-]{{0,2}}[0-9])|[0-9][ ,-]{{0,2}}(?:{_WORDS})")
 
@@ -182,12 +196,13 @@ def hidden_spans(text: str) -> list[Span]:
         if parts:
             new.put(parts)
             changed = True
-    if HAS_DOT.search(new.text):
-        parts = [(m.start() + x.start(), m.start() + x.end(), "@" if x[1] else ".")
-                 for m in DISGUISED.finditer(new.text) for x in AT_OR_DOT.finditer(m[0])]
-        if parts:
-            new.put(parts)
-            changed = True
+    for hint, address, words in ((HAS_FOREIGN, FOREIGN, FOREIGN_AT_OR_DOT), (HAS_DOT, DISGUISED, AT_OR_DOT)):
+        if hint.search(new.text if hint is HAS_DOT else new.text.lower()):
+            parts = [(m.start() + x.start(), m.start() + x.end(), "@" if x[1] else ".")
+                     for m in address.finditer(new.text) for x in words.finditer(m[0])]
+            if parts:
+                new.put(parts)
+                changed = True
     if not changed:
         return []
     return [(new.start[a], kind, new.end[b - 1]) for a, kind, b in plain_spans(new.text)]

@@ -153,6 +153,25 @@ def test_disguised_personal_data_is_found_in_place():
         assert personal_data.find_spans(text) == ([], [])
 
 
+def test_disguises_in_other_languages():
+    # Addresses and numbers made up for the test.
+    for text, found in [
+        ("Kontakt: anna.weber at beispiel punkt de, danke", "anna.weber at beispiel punkt de"),
+        ("Schreib an anna (ät) beispiel (punkt) de", "anna (ät) beispiel (punkt) de"),
+        ("jean point dupont arobase exemple point fr merci", "jean point dupont arobase exemple point fr"),
+        ("escribe a ana arroba ejemplo punto com punto es hoy", "ana arroba ejemplo punto com punto es"),
+        ("Ruf +49 eins fünf eins zwei drei vier fünf sechs sieben acht an",
+         "+49 eins fünf eins zwei drei vier fünf sechs sieben acht"),
+        ("tel +33 six un deux trois quatre cinq six sept huit", "+33 six un deux trois quatre cinq six sept huit"),
+        ("llama al +34 seis uno dos tres cuatro cinco seis siete ocho",
+         "+34 seis uno dos tres cuatro cinco seis siete ocho"),
+    ]:
+        assert [text[a:b] for a, _, b in personal_data.find_spans(text)[1]] == [found], text
+    for text in ("un point de vue, un point final", "at this point it ends", "el punto de vista y un punto final",
+                 "drei Katzen und acht Hunde, null Vögel", "arroba es una medida antigua"):
+        assert personal_data.find_spans(text) == ([], []), text
+
+
 def test_disguised_addresses_of_all_countries_and_a_last_spelled_digit():
     # The names, addresses and the number are made up for the test.
     for found in ("jane at example dot ch", "jane at example dot se", "jane at mail dot example dot mx",
