@@ -92,7 +92,9 @@ SPELLED = {w: str(d) for words in (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ) for d, w in enumerate(words.split())} | {"oh": "0"}
-_WORDS = "|".join(sorted(SPELLED, key=len, reverse=True))
+_WORDS = "|".join(sorted(SPELLED.keys() - {"un"}, key=len, reverse=True))
+# "un" is mostly an article: it counts next to another spelled digit only, not after a plain number.
+_WORDS += rf"|(?<=[a-z] )un|un(?=[ ,-]{{1,2}}(?:{_WORDS}))"
 _DIGIT = rf"(?:{_WORDS}|[0-9]+)"
 SPELLED_RUN = re.compile(rf"(?<![A-Za-z0-9])\+?{_DIGIT}(?:(?:[ ,-]|, )?(?<![a-z](?=[a-z])){_DIGIT}){{5,}}(?![A-Za-z0-9])", re.I)
 SPELLED_WORD = re.compile(_WORDS, re.I)

@@ -170,6 +170,8 @@ def test_disguises_in_other_languages():
     for text in ("un point de vue, un point final", "at this point it ends", "el punto de vista y un punto final",
                  "drei Katzen und acht Hunde, null Vögel", "arroba es una medida antigua"):
         assert personal_data.find_spans(text) == ([], []), text
+    plain, spans = personal_data.find_spans("+1 (848) 555-1373 Un homme attend")
+    assert len(plain) == 1 and spans == plain
 
 
 def test_disguised_addresses_of_all_countries_and_a_last_spelled_digit():
