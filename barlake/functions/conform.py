@@ -21,30 +21,22 @@ TICKER_TOO_LONG = "TICKER_TOO_LONG"
 OUT_OF_RANGE = "OUT_OF_RANGE"
 
 
-def rounded_price(c: Column) -> Column:
-    return F.round(c.cast("double"), 4)
+def _price(name: str) -> str:
+    return f"round(cast({name} as double), 4)"
 
 
-def rounded_volume(c: Column) -> Column:
-    return F.round(c.cast("double"), 0)
+_VOLUME = "round(cast(TRADING_VOLUME as double), 0)"
+# The volume is compared as a double: a cast would turn 2^63 into the largest bigint.
+_REASON = f"""CASE
+    WHEN {" OR ".join(f"{name} IS NULL" for name in FILE_COLUMNS)} THEN '{NULL_VALUE}'
+    WHEN char_length(TICKER) > {MAX_TICKER_LENGTH} THEN '{TICKER_TOO_LONG}'
+    WHEN {" OR ".join(f"NOT abs({_price(name)}) < {PRICE_LIMIT}D" for name in PRICE_COLUMNS)}
+      OR NOT ({_VOLUME} >= {-2.0**63}D AND {_VOLUME} < {2.0**63}D) THEN '{OUT_OF_RANGE}' END"""
 
 
 def reject_reason() -> Column:
     """Why a staged row cannot enter the bar table, or null when it can."""
-    any_null = F.lit(False)
-    for name in FILE_COLUMNS:
-        any_null = any_null | F.col(name).isNull()
-    price_out = F.lit(False)
-    for name in PRICE_COLUMNS:
-        price_out = price_out | ~(F.abs(rounded_price(F.col(name))) < F.lit(PRICE_LIMIT))
-    # Compared as doubles: a cast would turn 2^63 into the largest bigint.
-    volume = rounded_volume(F.col("TRADING_VOLUME"))
-    volume_out = ~((volume >= F.lit(-(2.0**63))) & (volume < F.lit(2.0**63)))
-    return (
-        F.when(any_null, F.lit(NULL_VALUE))
-        .when(F.char_length(F.col("TICKER")) > MAX_TICKER_LENGTH, F.lit(TICKER_TOO_LONG))
-        .when(price_out | volume_out, F.lit(OUT_OF_RANGE))
-    )
+    return F.expr(_REASON)
 
 
 def conform(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -52,24 +44,17 @@ def conform(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Converted values are null on rejected rows. ``keep`` lists extra columns carried through.
     """
-    keep = keep or []
-    reason = reject_reason()
-    ok = reason.isNull()
-    converted = [F.col("TICKER"), F.col("OHLC_DATE").cast("timestamp_ntz").alias("OHLC_DATE")]
-    converted += [
-        F.when(ok, rounded_price(F.col(n)).try_cast(PRICE_TYPE)).alias(n) for n in PRICE_COLUMNS
-    ]
-    converted.append(
-        F.when(ok, rounded_volume(F.col("TRADING_VOLUME")).try_cast("bigint")).alias(
-            "TRADING_VOLUME"
-        )
-    )
-    converted.append(F.col("OHLC_TIMESTAMP").cast("timestamp_ntz").alias("OHLC_TIMESTAMP"))
-    return df.select(
-        *[F.col(k) for k in keep],
-        ok.alias("accepted"),
-        reason.alias("reject_reason"),
-        *converted,
+    ok = f"({_REASON}) IS NULL"
+    return df.selectExpr(
+        *(keep or []),
+        f"{ok} AS accepted",
+        f"{_REASON} AS reject_reason",
+        "TICKER",
+        "cast(OHLC_DATE as timestamp_ntz) AS OHLC_DATE",
+        *[f"CASE WHEN {ok} THEN try_cast({_price(name)} AS {PRICE_TYPE.simpleString()}) END AS {name}"
+          for name in PRICE_COLUMNS],
+        f"CASE WHEN {ok} THEN try_cast({_VOLUME} AS bigint) END AS TRADING_VOLUME",
+        "cast(OHLC_TIMESTAMP as timestamp_ntz) AS OHLC_TIMESTAMP",
     )
 
 

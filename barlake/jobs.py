@@ -571,9 +571,7 @@ def _kept_table(spark, folder, work) -> tuple[str, str]:
     """Table and ledger kept in ``work``; a new table starts with the stored bars."""
     table, ledger = f"{work}/table", f"{work}/ledger"
     if TB.live_loads(spark, ledger).isEmpty():
-        first = TB.new_load_id(spark, ledger)
-        TB.write_load(_t(spark, folder, "daily_bars"), table, first)
-        TB.commit(spark, ledger, first)
+        TB.append(_t(spark, folder, "daily_bars"), table, ledger)
     return table, ledger
 
 

@@ -168,11 +168,11 @@ def footer_verdict(footers: DataFrame) -> DataFrame:
     A file cannot load when a column is typed ``timestamp[ms]`` or any of the eight file
     columns is missing with exact case.
     """
-    names = F.col("column_names")
-    missing = F.size(F.array_except(F.array(*[F.lit(c) for c in FILE_COLUMNS]), names)) > 0
-    millis = F.array_contains(F.col("column_types"), "timestamp[ms]")
-    return footers.select(
-        "object_key", "num_rows", (~(missing | millis)).alias("loadable")
+    wanted = ", ".join(f"'{c}'" for c in FILE_COLUMNS)
+    return footers.selectExpr(
+        "object_key", "num_rows",
+        f"size(array_except(array({wanted}), column_names)) = 0 "
+        "AND NOT array_contains(column_types, 'timestamp[ms]') AS loadable",
     )
 
 
@@ -207,28 +207,17 @@ def file_report(verdict: DataFrame, written: DataFrame) -> DataFrame:
     else rows parsed, loaded and rejected with LOADED or PARTIALLY_LOADED.
     """
     counts = written.groupBy("object_key").agg(
-        F.count(F.lit(1)).alias("_parsed"), F.count_if(F.col("reject_reason").isNull()).alias("_loaded")
-    )
-    return verdict.join(counts, on="object_key", how="left").select(
+        F.expr("count(*)").alias("_parsed"), F.expr("count_if(reject_reason is null)").alias("_loaded"))
+    known = verdict.join(counts, on="object_key", how="left").selectExpr(
+        "object_key", "num_rows", "coalesce(loadable, false) AS loadable",
+        "coalesce(_parsed, 0) AS parsed", "coalesce(_loaded, 0) AS loaded")
+    return known.selectExpr(
         "object_key",
-        F.when(~F.coalesce(F.col("loadable"), F.lit(False)), F.lit(LOAD_FAILED))
-        .when(F.coalesce(F.col("_parsed"), F.lit(0)) == F.coalesce(F.col("_loaded"), F.lit(0)),
-              F.lit(LOADED))
-        .otherwise(F.lit(PARTIALLY_LOADED))
-        .alias("status"),
-        F.when(F.coalesce(F.col("loadable"), F.lit(False)), F.coalesce(F.col("_parsed"), F.lit(0)))
-        .otherwise(F.coalesce(F.col("num_rows"), F.lit(0)))
-        .cast("long")
-        .alias("rows_parsed"),
-        F.when(F.coalesce(F.col("loadable"), F.lit(False)), F.coalesce(F.col("_loaded"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("rows_loaded"),
-        F.when(F.coalesce(F.col("loadable"), F.lit(False)),
-               F.coalesce(F.col("_parsed"), F.lit(0)) - F.coalesce(F.col("_loaded"), F.lit(0)))
-        .otherwise(F.lit(1))
-        .cast("long")
-        .alias("errors_seen"),
+        f"CASE WHEN NOT loadable THEN '{LOAD_FAILED}' WHEN parsed = loaded THEN '{LOADED}' "
+        f"ELSE '{PARTIALLY_LOADED}' END AS status",
+        "CASE WHEN loadable THEN parsed ELSE coalesce(num_rows, 0) END AS rows_parsed",
+        "CASE WHEN loadable THEN loaded ELSE 0L END AS rows_loaded",
+        "CASE WHEN loadable THEN parsed - loaded ELSE 1L END AS errors_seen",
     )
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barlake.operators.loads import RELOADED_ROWS_SQL, file_report, footer_verdict, load_candidates, load_plan
-from barlake.schema import BAR_TABLE, BAR_TABLE_SCHEMA, FILE_COLUMNS, LOAD_RESULT_SCHEMA
+from barlake.schema import BAR_TABLE, BAR_TABLE_SCHEMA, FILE_COLUMNS
 from barlake.sinks import table as TB
 from barlake.sources.stage import read_footers, read_stage_rows
 
@@ -36,6 +36,13 @@ def from_stage(candidates: DataFrame, stage_root: str) -> tuple[DataFrame, DataF
     return footers, read_stage_rows(spark, stage_root, [r["object_key"] for r in loadable.collect()])
 
 
+def key_span(candidates: DataFrame) -> Column | None:
+    """A condition that holds for the candidates' keys and that a scan of a table of staged rows can
+    skip row groups by: between the first key and the last. None without candidates."""
+    first, last = candidates.agg(F.min("object_key"), F.max("object_key")).first()
+    return None if first is None else F.col("object_key").between(first, last)
+
+
 @dataclass
 class LoadResult:
     load_id: int | None
@@ -45,25 +52,25 @@ class LoadResult:
 
 def load_files(candidates: DataFrame, footers: DataFrame | None, staged: DataFrame | None,
                table_root: str, ledger_root: str, target: str, stage_root: str | None,
-               load_id: int | None = None) -> LoadResult:
+               emptied: int | None = None) -> LoadResult:
     """Load the candidate objects under a new load id.
 
     The staged rows are read and converted once; the report is counted from what was written.
+    ``emptied`` is the epoch that a truncation just started, whose first load this is.
     """
     spark = candidates.sparkSession
-    load_id = load_id or TB.new_load_id(spark, ledger_root)
+    epoch = TB.current_epoch(spark, ledger_root) if emptied is None else emptied
+    load_id = TB.new_load_id(spark, ledger_root, epoch) if emptied is None else emptied
     if stage_root is not None:
         footers, staged = from_stage(candidates, stage_root)
     verdict, rows = load_plan(candidates, footers, staged)
-    TB.write_load(rows, table_root, load_id)
-    written = TB.read_load(spark, table_root, load_id)
+    TB.write_load(rows, table_root, load_id, epoch)
+    written = TB.read_load(spark, table_root, load_id, epoch)
     report = file_report(verdict, written)
-    TB.write_ledger(report, ledger_root, load_id, target)
+    TB.write_ledger(report, ledger_root, load_id, target, epoch)
     if stage_root is not None:
         footers.unpersist()
-    ledger = TB.read_folder(spark, f"{ledger_root.rstrip('/')}/files/load_id={load_id}",
-                            StructType(LOAD_RESULT_SCHEMA[1:]))
-    return LoadResult(load_id, ledger.select(*report.columns),
+    return LoadResult(load_id, TB.read_report(spark, ledger_root, load_id, epoch).select(*report.columns),
                       written.where("reject_reason is null").select(*FILE_COLUMNS))
 
 
@@ -80,11 +87,14 @@ def bulk_load(listing: DataFrame, footers: DataFrame | None, staged: DataFrame |
     """
     spark = listing.sparkSession
     candidates = load_candidates(listing, ledger, force, target).persist()
-    if candidates.isEmpty():
+    span = key_span(candidates)
+    if span is None:
         result = LoadResult(None, spark.createDataFrame(
             [], "object_key string, status string, rows_parsed bigint, rows_loaded bigint, "
                 "errors_seen bigint"), spark.createDataFrame([], BAR_TABLE_SCHEMA))
     else:
+        if staged is not None:
+            staged = staged.where(span)
         result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root)
     candidates.unpersist()
     return result
@@ -100,12 +110,12 @@ def truncate_reload(listing: DataFrame, footers: DataFrame | None, staged: DataF
     often the job ran before.
     """
     spark = listing.sparkSession
-    load_id = TB.truncate(spark, ledger_root)
+    emptied = TB.truncate(spark, ledger_root)
     # Nothing is compared with the ledger, so the listing stands in for it.
     candidates = load_candidates(listing, listing, force=True, target=target)
     if stage_root is not None:  # listing a real stage is worth doing once
         candidates.persist()
-    result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root, load_id)
+    result = load_files(candidates, footers, staged, table_root, ledger_root, target, stage_root, emptied)
     candidates.unpersist()
     return result
 

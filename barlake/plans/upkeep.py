@@ -131,9 +131,11 @@ def compact_stage(listing: DataFrame, footers: DataFrame | None, staged: DataFra
         footers, staged = from_stage(load_candidates(listing, ledger, force=True), stage_root)
     merged = _settled(merged_bars(listing, footers, staged), "merged")
     counts = merged.groupBy("object_key").agg(F.count(F.lit(1)).alias("rows_parsed"))
+    spark = listing.sparkSession
+    epoch = TB.current_epoch(spark, ledger_root)
     TB.write_ledger(counts.withColumns({"status": F.lit(LOADED), "rows_loaded": F.lit(0).cast("long"),
                                         "errors_seen": F.lit(0).cast("long")}),
-                    ledger_root, TB.new_load_id(listing.sparkSession, ledger_root), target)
+                    ledger_root, TB.new_load_id(spark, ledger_root, epoch), target, epoch)
     run = write_files(merged, stage_root, order=("modified", "source", "source_row"))
     sources = load_candidates(listing, ledger, force=True).join(
         footer_verdict(footers).where("loadable"), "object_key", "left_semi")

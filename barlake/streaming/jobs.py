@@ -16,7 +16,7 @@ from barlake.functions import logs as L
 from barlake.operators.loads import RELOADED_ROWS_SQL
 from barlake.operators.payloads import BAR_NORMALIZE_SQL, bars_of, labelled
 from barlake.operators.runs import LOG_PARSE_CTE, log_parse
-from barlake.plans.loading import load_files
+from barlake.plans.loading import key_span, load_files
 from barlake.schema import BAR_TABLE
 from barlake.sinks import table as TB
 from barlake.streaming import run_available
@@ -52,7 +52,7 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
     new objects are read on executors, and only the loadable objects are read, by path, so a
     batch costs what its own files cost however large the stage grows (a batch holds at most
     ``maxFilesPerTrigger`` objects). Otherwise ``footers`` and ``staged`` are tables of the
-    stage's footers and rows.
+    stage's footers and rows, and a batch reads the row groups between its first key and its last.
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,8 +60,10 @@ def stream_load(listing_stream: DataFrame, footers: DataFrame | None, staged: Da
         keys = batch.filter(F.col("object_key").endswith(".parquet")).select("object_key").distinct()
         earlier = TB.read_ledger(spark, ledger_root).where(F.col("target_table") == target).select("object_key")
         fresh = keys.join(earlier, on="object_key", how="left_anti").persist()
-        if not fresh.isEmpty():
-            load_files(fresh, footers, staged, table_root, ledger_root, target, stage_root)
+        span = key_span(fresh)
+        if span is not None:
+            rows = None if staged is None else staged.where(span)
+            load_files(fresh, footers, rows, table_root, ledger_root, target, stage_root)
         fresh.unpersist()
 
     builder = listing_stream.writeStream.foreachBatch(load_batch)
