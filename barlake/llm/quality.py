@@ -3,32 +3,28 @@
 Clean prose in one language uses its characters and its most common words at steady rates. The
 rule compares two histograms of a document with references counted over all documents of each
 language: character classes (lower-case letters, capitals, digits, sentence marks, other
-symbols ...) and common function words. The distance is the Jensen-Shannon divergence in bits,
-0 for equal and 1 for disjoint histograms, to the nearest language. Short texts have noisy
-histograms, so each comparison has a minimum length below which it passes.
+symbols ...) and the words that are most common in the languages of the corpus. The distance is the
+Jensen-Shannon divergence in bits, 0 for equal and 1 for disjoint histograms, to the nearest
+language. Short texts have noisy histograms, so each comparison has a minimum length below which it
+passes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import map_batches
+from barlake.llm.tables import map_batches, stored
 from barlake.llm.words import (BYTES, IS_WORD, LETTER_BYTES, WORD_BASE, Words, find_words,
                                range_hashes, text_slices)
 from barlake.session import read_table
 
-# The most common function words of some languages.
-COMMON_WORDS = """
-the of and to in is that for it as was with be by on not he his but at are this have from or
-der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus
-de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se il ce
-el los y las del se con por su al lo como más o pero sus una no es para
-""".split()
+COMMON_WORDS = 25  # most frequent words of each language that have a histogram cell of their own
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -48,31 +44,34 @@ MOST_CHAR_DISTANCE = 0.08
 MOST_WORD_DISTANCE = 0.13
 
 
-def _common_hashes() -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the common words, and which histogram cell each belongs to."""
-    words = sorted(set(COMMON_WORDS))
-    data = np.frombuffer(" ".join(words).encode(), np.uint8)
-    hashes = find_words(data, np.array([0, len(data)]), LETTER_BYTES).hashes
-    order = np.argsort(hashes)
-    return hashes[order], order
+@dataclass
+class References:
+    """Histograms of whole languages as shares, a row each, and the sorted hashes of the common words."""
+
+    common: np.ndarray
+    chars: np.ndarray
+    words: np.ndarray
 
 
 def _per_row(row: np.ndarray, cell: np.ndarray, rows: int, cells: int) -> np.ndarray:
     return np.bincount(row * cells + cell, minlength=rows * cells).reshape(rows, cells)
 
 
-def histograms(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(character classes, common words) per text; the last word cell has all other words.
+def char_histogram(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Characters of each class per text."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return _per_row(owner, CLASS[data], len(offsets) - 1, CLASSES + 1)[:, 1:]
+
 
-    ``words`` has to be hashed by letters only, so case and punctuation at a word don't matter.
+def word_histogram(words: Words, common: np.ndarray) -> np.ndarray:
+    """Occurrences of each common word per text; the last cell has all other words.
+
+    ``words`` has to be hashed by letters only, so case and punctuation after a word don't matter.
     """
-    rows = len(offsets) - 1
-    known, cell = _common_hashes()
-    at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-    which = np.where(known[at] == words.hashes, cell[at], len(known))
-    owner = np.repeat(np.arange(rows), np.diff(offsets))
-    chars = _per_row(owner, CLASS[data], rows, CLASSES + 1)[:, 1:]
-    return chars, _per_row(words.row, which, rows, len(known) + 1)
+    cells = len(common) + 1
+    at = np.searchsorted(common, words.hashes)
+    known = np.append(common, 0)[at] == words.hashes
+    return _per_row(words.row, np.where(known & (at < len(common)), at, len(common)), len(words.counts()), cells)
 
 
 def _divergence(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -89,39 +88,55 @@ def _divergence(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Histogram cells summed over the documents of each language in a batch."""
+    """Characters by class and words by hash, summed over the documents of each language in a slice."""
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
-        code = np.asarray(langs.indices.fill_null(len(langs.dictionary)))
-        sums = None
+        code = np.asarray(langs.indices.fill_null(-1))
         for low, high, data, offsets in text_slices(batch.column(1)):
-            both = np.hstack(histograms(data, offsets, find_words(data, offsets, LETTER_BYTES)))
-            if sums is None:
-                sums = np.zeros((len(langs.dictionary) + 1, both.shape[1]), dtype=np.int64)
-            np.add.at(sums, code[low:high], both)
-        if sums is not None and len(langs.dictionary):
-            at, cell = np.nonzero(sums[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(at)).cast(pa.string()), pa.array(cell.astype(np.int32)),
-                 pa.array(sums[at, cell])], names=["lang", "cell", "n"])
-
-
-def language_references(documents: DataFrame, lang_col: str = "lang", text_col: str = "text"
-                        ) -> tuple[np.ndarray, np.ndarray]:
-    """Reference histograms (character classes, common words), a row per language.
-
-    They are counted over every document with a language; only their sums, about a hundred
-    numbers a language, reach the driver.
+            chars = char_histogram(data, offsets)
+            words = find_words(data, offsets, LETTER_BYTES)
+            owner = code[low:high]
+            for lang in np.unique(owner[owner >= 0]):
+                keys, counts = np.unique(words.hashes[owner[words.row] == lang], return_counts=True)
+                n = CLASSES + len(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([langs.dictionary[int(lang)].as_py()] * n, pa.string()),
+                     pa.array(np.arange(n) >= CLASSES),
+                     pa.array(np.concatenate((np.arange(CLASSES), keys.view(np.int64)))),
+                     pa.array(np.concatenate((chars[owner == lang].sum(axis=0), counts)))],
+                    names=["lang", "is_word", "key", "n"])
+
+
+def language_references(documents: DataFrame, common_words: int = COMMON_WORDS, lang_col: str = "lang",
+                        text_col: str = "text") -> References:
+    """Reference histograms of every language, counted over all its documents.
+
+    The common words are the ``common_words`` most frequent ones of each language (ties: smaller
+    hash), whatever the languages are. Only their counts and the sums reach the driver, so what it
+    holds depends on the number of languages, not on the corpus.
     """
-    cells = CLASSES + len(set(COMMON_WORDS)) + 1
-    sums = documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")) \
-        .transform(map_batches, _counter, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
-    found: dict[str, np.ndarray] = {}
-    for lang, cell, n in sums.collect():
-        found.setdefault(lang, np.zeros(cells))[cell] = n
-    table = np.array([found[k] for k in sorted(found)]).reshape(-1, cells)
-    return tuple(part / np.maximum(part.sum(axis=1, keepdims=True), 1)
-                 for part in (table[:, :CLASSES], table[:, CLASSES:]))
+    counts = stored(
+        documents.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+        .transform(map_batches, _counter, "lang string, is_word boolean, key bigint, n bigint")
+        .groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")), "language-counts")
+    by_use = Window.partitionBy("lang").orderBy(F.desc("n"), "key")
+    common = counts.where("is_word and key <> 0").withColumn("place", F.row_number().over(by_use)) \
+        .where(F.col("place") <= common_words).select("key").distinct()  # 0: no letter or digit
+    keys = np.sort(np.array([r["key"] for r in common.collect()], np.int64).view(np.uint64))
+    # Words that are not common share a cell.
+    cells = counts.join(F.broadcast(common.withColumn("is_common", F.lit(True))), "key", "left").groupBy(
+        "lang", "is_word", F.when(~F.col("is_word") | F.col("is_common"), F.col("key")).alias("key")
+    ).agg(F.sum("n").alias("n")).collect()
+    langs = {lang: row for row, lang in enumerate(sorted({r["lang"] for r in cells}))}
+    chars, words = np.zeros((len(langs), CLASSES)), np.zeros((len(langs), len(keys) + 1))
+    for lang, is_word, key, n in cells:
+        if not is_word:
+            chars[langs[lang], key] = n
+        elif key is None:
+            words[langs[lang], -1] = n
+        else:
+            words[langs[lang], np.searchsorted(keys, np.uint64(key % 2**64))] = n
+    return References(keys, *[part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in (chars, words)])
 
 
 def base_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -168,17 +183,19 @@ def base_figures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _judge(references, most_char: float, most_word: float):
+def _judge(references: References, most_char: float, most_word: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_slices(batch.column(1)):
                 base = base_figures(data, offsets)
-                chars, words = histograms(data, offsets, find_words(data, offsets, LETTER_BYTES))
+                words = word_histogram(find_words(data, offsets, LETTER_BYTES), references.common)
                 distance = [np.zeros(high - low), np.zeros(high - low)]
-                for k, (counts, least) in enumerate(((chars, LEAST_CHARS), (words, LEAST_WORDS))):
+                for k, (counts, least, reference) in enumerate((
+                        (char_histogram(data, offsets), LEAST_CHARS, references.chars),
+                        (words, LEAST_WORDS, references.words))):
                     long = np.flatnonzero(counts.sum(axis=1) >= least)
-                    if len(references[k]) and len(long):
-                        distance[k][long] = _divergence(counts[long], references[k])
+                    if len(reference) and len(long):
+                        distance[k][long] = _divergence(counts[long], reference)
                 failed = (base["n_words"] < 50) | (100 * base["n_repeat_words"] > 50 * base["n_words"])
                 kept = ~failed & (distance[0] <= most_char) & (distance[1] <= most_word)
                 yield pa.RecordBatch.from_arrays(
@@ -195,10 +212,10 @@ def judge_quality(documents: DataFrame, most_char: float = MOST_CHAR_DISTANCE,
 
     A document fails the base rules with fewer than 50 words or when over half of its words lie
     in repeated three-word windows. Others are kept unless a distance exceeds its limit. Null
-    texts count as empty. Documents without a language are judged like all others; with no
+    texts count as empty; repeated rows are each judged. Documents without a language are judged like all others; with no
     language in the table at all, only the base rules decide.
     """
-    references = language_references(documents, lang_col, text_col)
+    references = language_references(documents, lang_col=lang_col, text_col=text_col)
     figures = ", ".join(f"{f} bigint" for f in FIGURES)
     return documents.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).transform(map_batches,
         _judge(references, most_char, most_word),
