@@ -178,8 +178,11 @@ def _ruled_out(parts: DataFrame, sets: DataFrame, n_classes: str, threshold: flo
 
     A part that no other set has holds an n-gram, at least one, in which the set differs from
     every other. Sets have key and n. A set is ruled out when all its size classes are.
+
+    Nearly every part occurs once, so grouping before the shuffle would merge nothing: it would
+    widen the rows and spill. They are dealt out by part first.
     """
-    own = parts.groupBy("part").agg(F.min("owner").alias("owner"), F.max("owner").alias("other")) \
+    own = parts.repartition("part").groupBy("part").agg(F.min("owner").alias("owner"), F.max("owner").alias("other")) \
         .where("owner = other").groupBy("owner").agg(F.count(F.lit(1)).alias("own"))
     may_differ = F.floor(F.col("n") * ((1 - threshold) / threshold) + 1e-9)
     return own.withColumn("key", F.expr("owner & -8")).join(sets, "key").where(F.col("own") > may_differ) \
