@@ -39,12 +39,13 @@ def differences(stored: DataFrame, landed: DataFrame) -> DataFrame:
     answers = conform(latest_feed_bars(landed)).select(*DAY, "accepted", F.struct(*VALUES).alias("bar"))
     days = stored.groupBy(*DAY).agg(F.count(F.lit(1)).alias("stored_rows"), F.min(F.struct(*VALUES)).alias("least"),
                                     F.max(F.struct(*VALUES)).alias("greatest"))
-    both = days.join(answers, DAY, "full")
+    # Packed responses and ranges look small and unfold into very many days: these are never broadcast.
+    both = days.join(answers.hint("merge"), DAY, "full")
     same = F.col("least").eqNullSafe(F.col("bar")) & F.col("greatest").eqNullSafe(F.col("bar"))
     answered = both.where("accepted").withColumn(
         "finding", F.when(F.col("stored_rows").isNull(), MISSING).when(~same, CHANGED)).where("finding is not null")
     refuted = both.where("accepted is null").withColumn("day", F.to_date("OHLC_DATE")).join(
-        asked_days(landed), ["TICKER", "day"], "left_semi").withColumn("finding", F.lit(REFUTED))
+        asked_days(landed).hint("merge"), ["TICKER", "day"], "left_semi").withColumn("finding", F.lit(REFUTED))
     columns = [*DAY, "finding", F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"), "bar"]
     return answered.select(*columns).unionByName(refuted.select(*columns))
 
@@ -64,7 +65,7 @@ def validate_history(landed: DataFrame, table_root: str, ledger_root: str, repor
     if not found.isEmpty():
         refuted = F.col("finding") == REFUTED
         answered = found.where(~refuted).select(*DAY, "bar.*").withColumn("reject_reason", F.lit(None).cast("string"))
-        withdrawn = stored.join(found.where(refuted), DAY, "left_semi").withColumn("reject_reason", F.lit(REFUTED))
+        withdrawn = stored.join(found.where(refuted).hint("merge"), DAY, "left_semi").withColumn("reject_reason", F.lit(REFUTED))
         TB.replace_days(answered.unionByName(withdrawn), found, table_root, ledger_root)
     return found.select(*DAY, "finding", "stored_rows", F.col("bar.CLOSE_PRICE").alias("close"))
 
