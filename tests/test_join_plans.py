@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from barlake.operators.payloads import latest_feed_bars
 from barlake.plans.validation import differences
 from barlake.session import read_table
+from barlake.sources.recorded import recorded_api
 
 
 def plan(df) -> str:
@@ -13,3 +15,9 @@ def plan(df) -> str:
 def test_asked_days_are_not_broadcast(spark, small_dir):
     found = differences(read_table(spark, small_dir, "daily_bars"), read_table(spark, small_dir, "api_responses"))
     assert "Broadcast" not in plan(found)
+
+
+def test_recorded_bars_are_not_broadcast(spark, small_dir):
+    responses = read_table(spark, small_dir, "api_responses")
+    answers = recorded_api(latest_feed_bars(responses))(responses.select("ticker", "start_date", "end_date"))
+    assert "Broadcast" not in plan(answers)
