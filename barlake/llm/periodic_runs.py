@@ -59,16 +59,20 @@ def surviving_segments(codes: np.ndarray, rows: np.ndarray, shortest: int) -> tu
 
 
 class Lags:
-    """Lag scan over several segments laid end to end, the longest first."""
+    """Lag scan over several segments laid end to end, the longest first.
 
-    def __init__(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shortest: int):
+    ``codes`` numbers the different words from 0.
+    """
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shortest: int):
         order = np.argsort(-lengths, kind="stable")
         self.lengths, self.shortest = lengths[order], shortest
         self.ends = np.cumsum(self.lengths + 1)
         within = np.arange(self.ends[-1]) - np.repeat(self.ends - self.lengths - 1, self.lengths + 1)
         self.origin = within + np.repeat(starts[order], self.lengths + 1)
-        values = hashes[np.minimum(self.origin, len(hashes) - 1)]
-        values[self.ends - 1] = mix(np.arange(1, len(order) + 1, dtype=U64))  # equal to nothing else
+        values = codes[np.minimum(self.origin, len(codes) - 1)].astype(U64)
+        values[self.ends - 1] = len(codes) + np.arange(len(order))  # equal to nothing else
+        values = mix(values + U64(1))
         self.total = np.concatenate((np.zeros(1, U64), np.cumsum(values * powers(GRAM_BASE, len(values)), dtype=U64)))
         self.back = powers(pow(GRAM_BASE, -1, 1 << 64), len(self.total))
 
@@ -89,7 +93,7 @@ class Lags:
         return low
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first position in the given hashes, length, period) of every run."""
+        """(first position in the given codes, length, period) of every run."""
         most = int(self.lengths[0]) // PERIODS
         lags = np.arange(1, most + 1)
         # A lag concerns only segments that can hold its runs: the first ones.
@@ -130,7 +134,7 @@ def find_runs(hashes: np.ndarray, rows: np.ndarray, shortest: int) -> tuple[np.n
     starts, lengths = surviving_segments(codes, rows, shortest)
     if not len(starts):
         return (np.empty(0, np.int64),) * 3
-    start, length, period = Lags(hashes, starts, lengths, shortest).runs()
+    start, length, period = Lags(codes, starts, lengths, shortest).runs()
     order = np.lexsort((period, start))
     return start[order], length[order], period[order]
 
