@@ -23,17 +23,15 @@ from barlake.sources.stage import read_footers, read_stage_rows
 def from_stage(candidates: DataFrame, stage_root: str) -> tuple[DataFrame, DataFrame]:
     """(footers, rows) of the candidate objects of a real stage folder.
 
-    Footers are read on executors; rows are read by path from the loadable candidates only,
-    so a file the loader rejects (wrong types, missing columns, not Parquet) is never opened
-    by the row scan. The paths of the loadable candidates are the one list the driver holds:
-    the files this load reads.
+    Footers and rows are read on executors, rows from the loadable candidates only, so a file the
+    loader rejects (wrong types, missing columns, not Parquet) is never opened for its rows. The
+    driver holds no list of files, however many a load takes.
     """
-    spark = candidates.sparkSession
     footers = read_footers(candidates, stage_root).persist()
     loadable = candidates.join(
         footer_verdict(footers).filter("loadable"), on="object_key", how="left_semi"
     )
-    return footers, read_stage_rows(spark, stage_root, [r["object_key"] for r in loadable.collect()])
+    return footers, read_stage_rows(candidates.sparkSession, stage_root, loadable)
 
 
 def key_span(candidates: DataFrame) -> Column | None:

@@ -62,8 +62,7 @@ def write_files(keyed: DataFrame, root: str, **options) -> StagedRun:
     write_named_files(keyed, root, token=token, **options).write.parquet(path)
     remove_leftovers(spark, root, token)
     manifest = spark.read.parquet(path)
-    written = manifest.filter(F.col("status") == WRITTEN).select("object_key").collect()
-    return StagedRun(manifest=manifest, rows=read_stage_rows(spark, root, [r["object_key"] for r in written]))
+    return StagedRun(manifest=manifest, rows=read_stage_rows(spark, root, manifest.where(F.col("status") == WRITTEN)))
 
 
 def stage(bars: DataFrame, root: str, layout: str = "monthly", label: str = "2023_2025",

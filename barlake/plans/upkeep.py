@@ -72,13 +72,12 @@ def repair_stage(listing: DataFrame, footers: DataFrame | None, staged: DataFram
     their order and values, nulls included. A file without OHLC_TIMESTAMP gets it from its dates:
     midnight at the exchange, as UTC wall time.
     """
-    spark = listing.sparkSession
     if footers is None:
         footers = read_footers(listing, stage_root)
     verdict = _settled(repair_verdict(listing, footers), "repair-verdicts")
     good = verdict.where("reason is null")
-    if staged is None:  # Spark matches column names whatever their case
-        staged = read_stage_rows(spark, stage_root, [r["object_key"] for r in good.collect()])
+    if staged is None:  # column names match whatever their case
+        staged = read_stage_rows(listing.sparkSession, stage_root, good)
     midnight = F.convert_timezone(F.lit(EXCHANGE_ZONE), F.lit("UTC"), TM.midnight(F.to_date("OHLC_DATE")))
     rows = staged.join(good, "object_key").withColumn(
         "OHLC_TIMESTAMP", F.when(F.col("timed"), F.col("OHLC_TIMESTAMP")).otherwise(midnight))

@@ -3,9 +3,10 @@
 The listing runs on executors with Arrow's filesystem layer: one task lists the entries at the
 top of the stage, and every subfolder is then listed recursively by its own task. Unlike a
 Spark file scan it keeps zero-byte objects and names starting with '_' or '.', which are
-exactly the broken objects verification must see. Footers are read on executors too: the
-Parquet keys are spread over tasks and each task opens only the footers of its keys, so
-checking every file of a large stage is as parallel as the cluster.
+exactly the broken objects verification must see. Footers and the rows of chosen objects are read
+on executors too: the Parquet keys are spread over tasks and each task opens only the objects of its
+keys, so reading every file of a large stage is as parallel as the cluster, and the driver holds no
+list of them.
 """
 
 from __future__ import annotations
@@ -17,14 +18,6 @@ from pyspark.sql import functions as F
 
 from barlake.session import shared_path
 
-_GLOB_CHARS = re.compile(r"[*?\[\]{}\\]")
-
-
-def _escape_glob(key: str) -> str:
-    """Paths given to a reader are patterns: escape the pattern characters a key may hold."""
-    return _GLOB_CHARS.sub(lambda m: "\\" + m.group(0), key)
-
-
 FOOTER_SCHEMA = (
     "object_key string, num_rows bigint, column_names array<string>, "
     "column_types array<string>, compression string"
@@ -88,6 +81,11 @@ def list_stage(spark: SparkSession, root: str, parallelism: int | None = None) -
     return files.select("object_key", "size_bytes", "last_modified")
 
 
+def _spread(keys: DataFrame) -> DataFrame:
+    """Deal keys out to all cores: a few bytes of keys stand for many files to open."""
+    return keys.select("object_key").repartition(keys.sparkSession.sparkContext.defaultParallelism)
+
+
 def _footer_reader(root: str):
     def read(batches):
         import pyarrow as pa
@@ -126,32 +124,66 @@ def _footer_reader(root: str):
 
 def read_footers(listing: DataFrame, root: str) -> DataFrame:
     """Footers of the readable Parquet objects of a listing of ``root``."""
-    parquet = listing.filter(F.col("object_key").endswith(".parquet")).select("object_key")
-    return parquet.mapInArrow(_footer_reader(shared_path(listing.sparkSession, root)), FOOTER_SCHEMA)
+    parquet = listing.filter(F.col("object_key").endswith(".parquet"))
+    return _spread(parquet).mapInArrow(_footer_reader(shared_path(listing.sparkSession, root)), FOOTER_SCHEMA)
+
+
+def _row_reader(root: str, columns: list[str]):
+    """Per task: the rows of the objects named, in file order, a bounded number at a time."""
+
+    def read(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        if "://" in root:
+            fs, base = pafs.FileSystem.from_uri(root)
+        else:
+            fs, base = pafs.LocalFileSystem(), root
+        base = base.rstrip("/")
+        kinds = {c: pa.float64() for c in columns} | {
+            "TICKER": pa.string(), "OHLC_DATE": pa.timestamp("us"), "OHLC_TIMESTAMP": pa.timestamp("us")}
+        for batch in batches:
+            for key in batch.column("object_key").to_pylist():
+                with fs.open_input_file(f"{base}/{key}") as handle:
+                    file = pq.ParquetFile(handle)
+                    names = file.schema_arrow.names
+                    # The exact name counts first, then the same letters in another case.
+                    found = {n.upper(): n for n in names} | {n: n for n in names}
+                    row = 0
+                    for part in file.iter_batches(1 << 14, columns=[found[c] for c in columns if c in found]):
+                        n = part.num_rows
+                        values = [part.column(found[c]).cast(kinds[c], safe=False) if c in found
+                                  else pa.nulls(n, kinds[c]) for c in columns]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([key] * n, pa.string()), pa.array(range(row, row + n), pa.int32()), *values],
+                            names=["object_key", "file_row", *columns])
+                        row += n
+
+    return read
 
 
-def read_stage_rows(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+def read_stage_rows(spark: SparkSession, root: str, keys: DataFrame | list[str] | None = None) -> DataFrame:
     """Rows of staged Parquet objects below ``root`` as ``object_key, file_row`` plus the eight
     file columns; only the objects named in ``keys`` when given.
 
-    Columns are resolved by name against the bar file schema; callers pass only objects whose
-    footers passed the loader's checks.
+    ``keys`` is a list or a table with ``object_key``. A table's objects are found and opened on
+    executors alone, so a load of very many small files takes no memory on the driver. Columns are
+    resolved by name, whatever the case of its letters, against the bar file schema, and a column
+    that a file lacks is null; callers pass only objects whose footers passed their checks.
     """
     from barlake.schema import BAR_FILE_SCHEMA, FILE_COLUMNS
 
-    root = base = shared_path(spark, root)
-    reader = spark.read.schema(BAR_FILE_SCHEMA)
+    root = shared_path(spark, root)
     if keys is None:
-        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
-            .parquet(base)
-    elif keys:
-        df = reader.parquet(*[f"{base}/{_escape_glob(k)}" for k in keys])
-    else:
-        return spark.createDataFrame(
-            [], "object_key string, file_row int, " + ", ".join(
-                f"{f.name} {f.dataType.simpleString()}" for f in BAR_FILE_SCHEMA))
-    return df.select(
-        _relative(F.col("_metadata.file_path"), root).alias("object_key"),
-        F.col("_metadata.row_index").cast("int").alias("file_row"),
-        *FILE_COLUMNS,
-    )
+        df = spark.read.schema(BAR_FILE_SCHEMA).option("recursiveFileLookup", "true") \
+            .option("pathGlobFilter", "*.parquet").parquet(root)
+        return df.select(
+            _relative(F.col("_metadata.file_path"), root).alias("object_key"),
+            F.col("_metadata.row_index").cast("int").alias("file_row"),
+            *FILE_COLUMNS,
+        )
+    if isinstance(keys, list):
+        keys = spark.createDataFrame([(key,) for key in keys], "object_key string")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_FILE_SCHEMA)
+    return _spread(keys).mapInArrow(_row_reader(root, list(FILE_COLUMNS)), f"object_key string, file_row int, {fields}")

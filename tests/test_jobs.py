@@ -292,6 +292,20 @@ def test_odd_tickers_survive_staging_and_listing(spark, scratch_dir):
         == expected
 
 
+def test_the_driver_lists_none_of_the_staged_files_it_has_read(spark, small_dir, scratch_dir):
+    from barlake.plans.loading import from_stage
+    from barlake.sources.stage import list_stage, read_stage_rows
+
+    root = f"{scratch_dir}/many-files"
+    run = SG.stage(t(spark, small_dir, "staged_bars"), root)
+    every = read_stage_rows(spark, root)
+    assert len(every.inputFiles()) > 1
+    expected = multiset(every)
+    for rows in (run.rows, from_stage(list_stage(spark, root), root)[1]):
+        assert not [path for path in rows.inputFiles() if root in path]
+        assert multiset(rows) == expected
+
+
 def test_stage_progress_stream_counts_each_object_once(spark, small_dir, scratch_dir):
     from barlake.operators.stage import distinct_tickers, file_name_parse
 
