@@ -24,6 +24,7 @@ import os
 import re
 import uuid
 import zlib
+from itertools import chain
 from typing import Iterator
 
 import numpy as np
@@ -42,6 +43,7 @@ PARTS = "part int, documents bigint, ids bigint, width int, ids_path string, doc
 REMEMBERED = 400_000  # pieces whose ids a worker keeps: about 80 MB
 BATCH_BYTES = 4 << 20
 MARK = "\x1f"  # stands where a text is cut
+JOINED = 50  # pieces that are encoded as one text
 # A space that no visible character follows, or the mark itself: such a text is not cut.
 UNCUT = r" [^\x21-\x7E\p{L}\p{N}\p{P}\p{S}]|\x1F"
 
@@ -51,6 +53,8 @@ _encoders: dict[str, "Encoder"] = {}
 class Encoder:
     """Token ids of many texts at once, for a byte-level tokenizer file."""
 
+    between: str | None = None  # a text of one token that parts pieces; by default a special token
+
     def __init__(self, file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -58,6 +62,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.uncut = "|".join([UNCUT, *map(re.escape, special)])
+        if self.between is None:
+            self.between = special[0] if special else ""
+        self.mark = self.tokenizer.encode(self.between, add_special_tokens=False).ids
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
 
@@ -79,16 +86,34 @@ class Encoder:
             else:
                 self._forget()
             new = [p for p in pieces if p not in self.kept]
-        ids, sizes = [], []
-        for k in range(0, len(new), 50_000):
-            for coded in self.tokenizer.encode_batch_fast(new[k: k + 50_000], add_special_tokens=False):
-                sizes.append(len(coded.ids))
-                ids.extend(coded.ids)
+        coded = [self._coded(new[k: k + 50 * JOINED]) for k in range(0, len(new), 50 * JOINED)]
         self.kept.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.ids = np.concatenate((self.ids, np.array(ids, dtype=self.ids.dtype)))
-        self.sizes = np.concatenate((self.sizes, np.array(sizes, dtype=np.int64)))
+        self.ids = np.concatenate((self.ids, *[ids for ids, _ in coded]))
+        self.sizes = np.concatenate((self.sizes, *[sizes for _, sizes in coded]))
         return np.fromiter(map(self.kept.__getitem__, pieces), np.int64, len(pieces))
 
+    def _coded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, number of ids per piece).
+
+        A short text costs the tokenizer more than its few tokens do, so many pieces are joined to one
+        text, each with the parting token after it. Pieces that have this token themselves are found by
+        halves and encoded alone.
+        """
+        alone = len(pieces) == 1 or len(self.mark) != 1
+        texts = pieces if alone else [self.between.join([*pieces[k: k + JOINED], ""])
+                                      for k in range(0, len(pieces), JOINED)]
+        found = [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.array(list(chain.from_iterable(found)), dtype=self.ids.dtype)
+        if alone:
+            return ids, np.array([len(own) for own in found], dtype=np.int64)
+        parting = ids == self.mark[0]
+        ends = np.flatnonzero(parting)
+        if len(ends) == len(pieces):
+            return ids[~parting], np.diff(ends, prepend=-1) - 1
+        half = len(pieces) // 2
+        (first, some), (second, others) = self._coded(pieces[:half]), self._coded(pieces[half:])
+        return np.concatenate((first, second)), np.concatenate((some, others))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids with an end id after each text, number of ids per text)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
