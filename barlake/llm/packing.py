@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.tables import id_and_text, map_batches, stored
-from barlake.llm.token_files import Encoder, bounded, gather
+from barlake.llm.token_files import MARK, Encoder, bounded, gather
 from barlake.session import read_table, scalar
 
 END_ID = 1
@@ -39,6 +39,8 @@ _encoders: dict[str, "WordEncoder"] = {}
 class WordEncoder(Encoder):
     """Token ids for a tokenizer that drops white space: every word is encoded by itself."""
 
+    between = f" {MARK} "
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids with an end id after each text, number of ids per text)."""
         parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")

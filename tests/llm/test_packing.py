@@ -7,9 +7,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barlake.llm import packing
+from barlake.llm import packing, token_files
 
 SCHEMA = "doc_id bigint, text string, part int, open string, sequence_id bigint"
 
@@ -74,3 +75,31 @@ def test_a_document_that_fits_an_open_window_stays_whole():
 def test_no_documents(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), file).count() == 0
+
+
+class Counted:
+    """A tokenizer that counts the texts it is given in batches."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode(self, *args, **options):
+        return self.tokenizer.encode(*args, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("kind, file, end", [(packing.WordEncoder, "word_bpe_49k.json", 1),
+                                             (token_files.Encoder, "byte_bpe_50k.json", 2)])
+def test_many_new_words_are_encoded_as_one_text(kind, file, end):
+    encoder = kind(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    counted = encoder.tokenizer = Counted(encoder.tokenizer)
+    words = [f"{a}{b}{c}" for a in "bcdfghjk" for b in "aeiou" for c in ("nté", "r's", "m,", "ST", "x-y")] * 2
+    for drawn, most in ((words, 20), ([*words[:7], "\x1f", "a\x1fb", "<|endoftext|>", *reversed(words), "new"], 40)):
+        before, text = counted.texts, " ".join(drawn)
+        ids, sizes = encoder.encode(pa.array([text, None]))
+        expected = counted.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == [*expected, end, end] and sizes.tolist() == [len(expected) + 1, 1]
+        assert counted.texts - before <= most
